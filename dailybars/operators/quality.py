@@ -24,7 +24,7 @@ def bar_quality_by_day(bars: DataFrame, cols: BarColumns = BARS,
     """
     distinct_rows = bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
-    trade_day = F.try_to_date(F.col(cols.date), F.lit("yyyy-MM-dd"))
+    trade_day = F.try_to_date(F.col(cols.date), "yyyy-MM-dd")
     late = utc_date(F.col(ingested_col)) > trade_day
 
     def weighted(cond):
