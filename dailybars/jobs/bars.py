@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
+from dailybars.jobs.ledger import AS_OF, FIRST_DATE, RUN_TS
 from dailybars.operators import analytics, cleaning, daily, quality
+from dailybars.plans.job import plan_run, report_for_run, rows_of_dates
 from dailybars.tables import read_table
+from dailybars.workspace import new_run_dir
 
 # Report cutoffs for the bar tables' span (trading from 2025-02-03): the
 # first day itself, and the first day that has a previous day to compare.
@@ -13,6 +18,8 @@ FIRST_DAY_CUTOFF = "2025-02-03"
 SECOND_DAY_CUTOFF = "2025-02-04"
 # Cutoff of the stand-alone cutoff filter.
 FILTER_CUTOFF = "2025-03-03"
+# Dates read by the stand-alone dated scan: ten calendar days, weekends included.
+SCAN_DATES = [(dt.date(2025, 3, 8) + dt.timedelta(days=i)).isoformat() for i in range(10)]
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,3 +123,25 @@ def security_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def security_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.security_day_coverage(cleaning.drop_incomplete(_bars(spark, tables_dir)))
+
+
+def quarantine_incomplete_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the bars the report drops, with their missing columns, to a quarantine table.
+
+    The table goes to a fresh folder under the shared work root; the job
+    returns it as read back.
+    """
+    path = f"{new_run_dir(spark, 'quarantine')}/incomplete_bars"
+    cleaning.quarantine_incomplete(_bars(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def dated_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar row delivered under one of the scan dates' prefixes."""
+    return rows_of_dates(_bars(spark, tables_dir), SCAN_DATES)
+
+
+def incremental_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report one incremental run publishes: pending dates from the ledger, then those dates' bars."""
+    plan = plan_run(spark, read_table(spark, tables_dir, "process_ledger"), FIRST_DATE, AS_OF)
+    return report_for_run(_bars(spark, tables_dir), plan, RUN_TS)
