@@ -19,6 +19,7 @@ def test_daily_report_two_shuffles_no_python(spark, sf001):
     exchanges = re.findall(r"Exchange (hashpartitioning\([^)]*\))", plan)
     assert len(exchanges) == 2, exchanges
     assert "Python" not in plan and "ArrowEval" not in plan
+    plan = plan_text(bars.daily_report(spark, sf001))
     scan = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
     for unused in ("SecurityDesc", "source_key", "ingested_at", "NumberOfTrades"):
         assert unused not in scan
