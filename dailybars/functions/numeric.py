@@ -41,3 +41,13 @@ def is_missing(col: Column, data_type) -> Column:
     if isinstance(data_type, (DoubleType, FloatType)):
         return col.isNull() | F.isnan(col)
     return col.isNull()
+
+
+def round_measures(df, decimals: int = 2):
+    """Round every floating-point column of ``df`` with ``round_half_even``; other columns are unchanged."""
+    from pyspark.sql.types import DoubleType, FloatType
+    return df.select(*[
+        round_half_even(F.col(f"`{f.name}`"), decimals).alias(f.name)
+        if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])

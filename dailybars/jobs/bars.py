@@ -9,6 +9,8 @@ import datetime as dt
 from dailybars.jobs.ledger import AS_OF, FIRST_DATE, RUN_TS
 from dailybars.operators import analytics, cleaning, daily, quality
 from dailybars.plans.job import plan_run, report_for_run, rows_of_dates
+from dailybars.sinks.writers import guarded_write
+from dailybars.sources.files import read_csv
 from dailybars.tables import read_table
 from dailybars.workspace import new_run_dir
 
@@ -145,3 +147,30 @@ def incremental_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report one incremental run publishes: pending dates from the ledger, then those dates' bars."""
     plan = plan_run(spark, read_table(spark, tables_dir, "process_ledger"), FIRST_DATE, AS_OF)
     return report_for_run(_bars(spark, tables_dir), plan, RUN_TS)
+
+
+def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report sorted by security and date, with each row's position in its security."""
+    report = daily.daily_report(_bars(spark, tables_dir), SECOND_DAY_CUTOFF)
+    return daily.ordered_report(daily.with_position(report))
+
+
+def _sink_round_trip(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
+    report = daily.daily_report(_bars(spark, tables_dir), SECOND_DAY_CUTOFF)
+    path = f"{new_run_dir(spark, f'{fmt}-sink')}/report.{fmt}"
+    written = guarded_write(report, path, fmt)
+    if written is None:
+        return report.limit(0)
+    if fmt == "csv":
+        return read_csv(spark, path, schema=report.schema)
+    return spark.read.parquet(path)
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report written as CSV (header, no trimming) and read back with its schema."""
+    return _sink_round_trip(spark, tables_dir, "csv")
+
+
+def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report written as Parquet and read back."""
+    return _sink_round_trip(spark, tables_dir, "parquet")

@@ -156,6 +156,17 @@ def percent_change(bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:
                        pct_change(F.col("open"), F.col("prev_open")).alias("change"))
 
 
+def ordered_report(report: DataFrame, cols: BarColumns = BARS) -> DataFrame:
+    """The report in ascending security and date order (a range-partitioned global sort)."""
+    return report.orderBy(cols.isin, cols.date)
+
+
+def with_position(report: DataFrame, cols: BarColumns = BARS) -> DataFrame:
+    """Each report row's 1-based position within its security, in date order."""
+    w = Window.partitionBy(cols.isin).orderBy(cols.date)
+    return report.withColumn("position", F.row_number().over(w))
+
+
 def report_from_daily(daily: DataFrame, cutoff: str | None, cols: BarColumns = BARS,
                       report: ReportColumns = REPORT, change_basis: str = "open",
                       decimals: int = 2, rename_keys: bool = False) -> DataFrame:

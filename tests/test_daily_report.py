@@ -92,3 +92,9 @@ def test_hourly_rollup_orders_by_clock_minute(spark):
             ("H", "M", "2021-04-19", "09:05", 2.0, 1.0, 1.0, 1.0, 1)]
     out = daily.hourly_bars_rollup(bars_df(spark, rows)).first()
     assert (out["hour"], out["open"], out["close"], out["n_bars"]) == (9, 2.0, 1.0, 2)
+
+
+def test_round_measures_rounds_only_floats(spark):
+    from dailybars.functions.numeric import round_measures
+    df = spark.createDataFrame([("a", 0.125, 1.015, 7, float("inf"))], "k string, x double, y double, n bigint, z double")
+    assert tuple(round_measures(df).first()) == ("a", 0.12, 1.01, 7, float("inf"))
