@@ -120,3 +120,11 @@ def test_storage_root_settings():
     }
     assert StorageRoot("file:///tmp/x").settings() == {}
     assert root.path("/meta/ledger") == "s3a://src-bucket/data/meta/ledger"
+
+
+def test_scale_settings():
+    from dailybars.settings import scale_settings
+    s = scale_settings(100 * 1024 ** 4, 8000)
+    assert s["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert scale_settings(10, 4)["spark.sql.shuffle.partitions"] == "8"
