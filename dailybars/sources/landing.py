@@ -81,9 +81,12 @@ def parse_landing_lines(lines: DataFrame, columns: list[str] | None = None) -> D
     columns = columns or SCAN_COLUMNS
     data = _data_lines(lines).join(_headers(lines), KEY, "left")
     raw = split_fields(F.col("_text"))
-    parsed = data.select(KEY, LINE_NO, LINE, "_names",
-                         F.transform(raw, field_value).alias("_values"),
-                         F.size(raw).alias("_n_fields"))
+    # The parsed fields come out of a one-row generator: later filters on
+    # columns derived from them (such as a validation status) then stay above
+    # it, instead of being rewritten into one copy of the parse per reference.
+    parsed = data.select(KEY, LINE_NO, LINE, "_names", F.inline(F.array(F.struct(
+        F.transform(raw, field_value).alias("_values"),
+        F.size(raw).alias("_n_fields")))))
     mapped = []
     for c in columns:
         pos = F.array_position(F.col("_names"), c)
