@@ -64,7 +64,7 @@ class RunResult:
 
 def plan_run(spark: SparkSession, ledger: DataFrame | None, first_date, as_of,
              lookback_days: int = 1) -> RunPlan:
-    """The run's cutoff and dates; only these calendar-bounded dates reach the driver."""
+    """The run's cutoff and dates; only these calendar-bounded dates reach the Spark driver."""
     pending = pending_range(spark, ledger, first_date, as_of, lookback_days=lookback_days)
     rows = pending.orderBy(LEDGER.source_date).collect()
     if not rows:

@@ -117,7 +117,7 @@ def discover_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
     The first line of a file is the one with the smallest row id among the
     rows read from the file's first block; a partial aggregate reduces the
     scan to one candidate per file and task before the shuffle.  Only the
-    header texts and file paths (metadata) come back to the driver.
+    header texts and file paths (metadata) come back to the Spark driver.
     """
     lines = (spark.read.option("recursiveFileLookup", True).text(pattern)
              .select("value", F.col("_metadata.file_path").alias("file"),
