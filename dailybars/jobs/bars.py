@@ -174,3 +174,14 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report written as Parquet and read back."""
     return _sink_round_trip(spark, tables_dir, "parquet")
+
+
+def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days a security traded over three times its mean volume of the previous twenty traded days."""
+    report = daily.daily_report(_bars(spark, tables_dir), FIRST_DAY_CUTOFF)
+    return analytics.volume_spikes(report)
+
+
+def correction_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report figures that change once redelivered corrections are applied."""
+    return quality.correction_report_changes(_bars(spark, tables_dir), SECOND_DAY_CUTOFF)

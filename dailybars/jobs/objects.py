@@ -41,3 +41,9 @@ def dates_without_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_objects_missed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.late_objects_missed(_objects(spark, tables_dir),
                                    read_table(spark, tables_dir, "process_ledger"))
+
+
+def missed_bars_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar rows and volume that landed after their date was recorded, per date."""
+    return ops.missed_bars_by_date(read_table(spark, tables_dir, "price_bars"),
+                                   read_table(spark, tables_dir, "process_ledger"))

@@ -117,3 +117,31 @@ def late_objects_missed(objects: DataFrame, ledger: DataFrame,
         .where(F.col("first_processed") < F.col(MODIFIED))
         .select(KEY, "source_date", MODIFIED, "first_processed")
     )
+
+
+def missed_bars_by_date(bars: DataFrame, ledger: DataFrame, cols: LedgerColumns = LEDGER,
+                        key_col: str = "source_key", landed_col: str = "ingested_at",
+                        volume_col: str = "TradedVolume", isin_col: str = "ISIN") -> DataFrame:
+    """Per source date the ledger recorded: bar rows (and volume) that landed after it was first processed.
+
+    Those rows never reached a report, because later runs skip recorded
+    dates.  The per-date processing times are one row per calendar day, so
+    adaptive execution broadcasts them against the bars.
+    """
+    first_processed = (
+        ledger.select(F.try_to_date(F.trim(F.col(cols.source_date)), LEDGER_DATE_FORMAT).alias("source_date"),
+                      processing_instant(F.col(cols.processed_at)).alias("_at"))
+        .where(F.col("source_date").isNotNull())
+        .groupBy("source_date").agg(F.min("_at").alias("first_processed"))
+    )
+    missed = F.col(landed_col) > F.col("first_processed")
+    return (
+        bars.select(iso_date_prefix(F.col(key_col)).alias("source_date"), landed_col, volume_col, isin_col)
+        .join(first_processed, "source_date")
+        .groupBy("source_date", "first_processed")
+        .agg(F.count(F.lit(1)).alias("n_rows"),
+             F.count_if(missed).alias("n_missed_rows"),
+             F.sum(F.when(missed, F.col(volume_col))).alias("missed_volume"),
+             F.count_distinct(F.when(missed, F.col(isin_col))).alias("n_isins_missed"))
+        .where(F.col("n_missed_rows") > 0)
+    )

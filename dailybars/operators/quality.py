@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dailybars.columns import BarColumns
 from dailybars.functions.dates import utc_date
-from dailybars.operators.cleaning import incomplete_condition
+from dailybars.operators.cleaning import corrected_bars, incomplete_condition
+from dailybars.operators.daily import daily_report
 
 BARS = BarColumns()
 
@@ -113,3 +114,29 @@ def security_day_coverage(complete: DataFrame, cols: BarColumns = BARS) -> DataF
         .select(cols.isin, "first_date", "last_date", "n_days",
                 (F.col("_p2") - F.col("_p1") + 1 - F.col("n_days")).cast("bigint").alias("n_missed"))
     )
+
+
+def correction_report_changes(bars: DataFrame, cutoff: str | None, cols: BarColumns = BARS) -> DataFrame:
+    """Security-days whose report figures change once redelivered corrections are applied.
+
+    Compares the report over the bars as delivered with the report over the
+    corrected bars; a day present on one side only also counts.
+    """
+    rep = daily_report(bars, cutoff, cols)
+    names = [c for c in rep.columns if c not in (cols.isin, cols.date)]
+    before = rep.select(cols.isin, cols.date, *[F.col(f"`{c}`").alias(f"{i}_b") for i, c in enumerate(names)])
+    after = daily_report(corrected_bars(bars, cols), cutoff, cols).select(
+        cols.isin, cols.date, *[F.col(f"`{c}`").alias(f"{i}_a") for i, c in enumerate(names)])
+    joined = before.join(after, [cols.isin, cols.date], "full_outer")
+    changed = None
+    for i in range(len(names)):
+        d = ~F.col(f"{i}_b").eqNullSafe(F.col(f"{i}_a"))
+        changed = d if changed is None else changed | d
+    opening, closing, volume = names.index("opening_price_eur"), names.index("closing_price_eur"), \
+        names.index("daily_traded_volume")
+    return joined.where(changed).select(
+        cols.isin, cols.date,
+        F.col(f"{opening}_b").alias("open_delivered"), F.col(f"{opening}_a").alias("open_corrected"),
+        F.col(f"{closing}_b").alias("close_delivered"), F.col(f"{closing}_a").alias("close_corrected"),
+        F.col(f"{volume}_b").alias("volume_delivered"), F.col(f"{volume}_a").alias("volume_corrected"),
+    )
