@@ -128,3 +128,10 @@ def test_scale_settings():
     assert s["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert scale_settings(10, 4)["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_dated_scan_lists_only_pending_dates(spark, scratch):
+    write_golden_files(scratch)
+    bars = files.read_dated_bars(spark, scratch, ["2021-04-17", "2021-04-18"], header=HEADER.split(","))
+    listed = {f.rsplit("/", 2)[-2] for f in bars.inputFiles()}
+    assert listed == {"2021-04-17", "2021-04-18"}
