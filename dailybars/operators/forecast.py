@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.columns import BarColumns, ReportColumns
+from dailybars.workspace import materialize
 
 BARS = BarColumns()
 REPORT = ReportColumns()
@@ -46,19 +47,23 @@ def next_day_volume_forecast(report: DataFrame, holdout_days: int = 5, cols: Bar
                              rep: ReportColumns = REPORT) -> DataFrame:
     """Fit on all but the last ``holdout_days`` dates; predict the held-out days and each next day.
 
+    The feature rows (one per security and day) are materialized once, so
+    finding the last date, fitting and predicting do not each recompute the
+    report from the bars.
+
     ``split`` is ``train``, ``holdout`` (next day among the last dates, used
     to measure accuracy) or ``forecast`` (the next day is not known yet).
     """
-    feats = volume_features(report, cols, rep)
-    last = report.agg(F.max(cols.date).alias("d")).first()["d"]
+    feats = materialize(volume_features(report, cols, rep))
+    last = feats.agg(F.max(cols.date).alias("d")).first()["d"]
+    out_cols = [cols.isin, cols.date, rep.volume, "next_date", "actual_next_volume"]
     if last is None:
-        cut = None
-    else:
-        cut = F.date_format(F.date_sub(F.to_date(F.lit(last)), holdout_days), "yyyy-MM-dd")
+        return feats.select(*out_cols, F.lit(None).cast("bigint").alias("forecast_next_volume"),
+                            F.lit("forecast").alias("split"))
+    cut = F.date_format(F.date_sub(F.to_date(F.lit(last)), holdout_days), "yyyy-MM-dd")
     split = (F.when(F.col("next_date").isNull(), F.lit("forecast"))
-             .when(F.col("next_date") > cut, F.lit("holdout")) if cut is not None else F.lit("forecast"))
-    if cut is not None:
-        split = split.otherwise(F.lit("train"))
+             .when(F.col("next_date") > cut, F.lit("holdout"))
+             .otherwise(F.lit("train")))
     labelled = feats.withColumn("split", split)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     model = LinearRegression(featuresCol="features", labelCol="label", solver="normal",
@@ -66,7 +71,7 @@ def next_day_volume_forecast(report: DataFrame, holdout_days: int = 5, cols: Bar
         assembled.where(F.col("split") == "train"))
     predicted = model.transform(assembled)
     return predicted.select(
-        cols.isin, cols.date, rep.volume, "next_date", "actual_next_volume",
+        *out_cols,
         F.round(F.expm1(F.col("prediction"))).cast("bigint").alias("forecast_next_volume"),
         "split",
     )

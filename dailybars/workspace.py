@@ -24,3 +24,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work root for one run's outputs."""
     return f"{work_root(spark)}/dailybars/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the shared folder.
+
+    Later actions read the checkpointed rows instead of recomputing the plan,
+    and a lost executor does not force a recomputation from the source.
+    Without a checkpoint folder the rows are persisted (memory, then disk).
+    """
+    from pyspark import StorageLevel
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -20,3 +20,11 @@ def test_forecast_held_out_accuracy(spark, sf001):
     assert err["model_mae"] < const_mae
     assert err["model_mae"] <= err["last_value_mae"] * 1.05
     assert preds.where(F.col("split") == "forecast").where(F.col("forecast_next_volume").isNull()).count() == 0
+
+
+def test_forecast_on_empty_history(spark):
+    from dailybars.operators.daily import daily_report
+    from dailybars.operators.forecast import next_day_volume_forecast as forecast
+    from tests.bars_fixture import bars_df
+    out = forecast(daily_report(bars_df(spark, []), None))
+    assert out.count() == 0 and "forecast_next_volume" in out.columns
