@@ -20,7 +20,7 @@ from dailybars.columns import LEDGER_DATE_FORMAT, BarColumns, LedgerColumns, Rep
 from dailybars.functions.dates import parse_utc_timestamp
 from dailybars.operators.daily import daily_report
 from dailybars.plans.ledger import append_ledger, pending_range, read_ledger, validate_ledger
-from dailybars.sinks.writers import DEFAULT_STAMP_FORMAT, check_format, write_stamped
+from dailybars.sinks.writers import DEFAULT_STAMP_FORMAT, check_format, write_by_date, write_stamped
 from dailybars.sources.files import read_dated_bars
 from dailybars.sources.roots import StorageRoot
 
@@ -51,6 +51,7 @@ class JobSpec:
     report_columns: ReportColumns = field(default_factory=ReportColumns)
     source_header: tuple[str, ...] | None = None
     source_folder: str = "{date}"
+    output_layout: str = "stamped"
     change_basis: str = "open"
     rename_keys: bool = False
     lookback_days: int = 1
@@ -110,17 +111,27 @@ def _dates_frame(spark: SparkSession, dates: list[str]) -> DataFrame:
 
 def publish_report(spark: SparkSession, report: DataFrame, spec: JobSpec, plan: RunPlan,
                    run_ts: dt.datetime) -> str | None:
-    """Validate the ledger, write the report's stamped output, then append the recorded dates.
+    """Validate the ledger, write the report, then append the recorded dates.
 
-    The ledger advances even when the report is empty (then no output is written).
+    The report goes to a new run-stamped output, or with the ``by_date``
+    layout into one table partitioned by day where the run's days replace
+    their earlier rows.  The ledger advances even when the report is empty
+    (then no output is written).
     """
     check_format(spec.output_format)
     ledger_path = spec.target.path(spec.ledger_key)
     existing = read_ledger(spark, ledger_path)
     if existing is not None:
         validate_ledger(existing)
-    key = write_stamped(report, spec.target.uri, spec.report_prefix, run_ts,
-                        spec.output_format, spec.stamp_format)
+    if spec.output_layout == "by_date":
+        key = spec.report_prefix.rstrip("_/") if write_by_date(
+            report, spec.target.path(spec.report_prefix.rstrip("_/")), spec.output_format,
+            spec.report_columns.date if spec.rename_keys else spec.bar_columns.date) else None
+    elif spec.output_layout == "stamped":
+        key = write_stamped(report, spec.target.uri, spec.report_prefix, run_ts,
+                            spec.output_format, spec.stamp_format)
+    else:
+        raise ValueError("output_layout must be 'stamped' or 'by_date'")
     append_ledger(spark, ledger_path, _dates_frame(spark, plan.record_dates),
                   run_ts.strftime("%Y-%m-%d %H:%M:%S"))
     return key
@@ -168,6 +179,7 @@ def spec_from_config(config: dict) -> JobSpec:
         report_columns=ReportColumns(**report_names),
         source_header=tuple(src["header"]) if src.get("header") else None,
         source_folder=src.get("folder", "{date}"),
+        output_layout=tgt.get("layout", "stamped"),
         change_basis=tgt.get("change_basis", "open"),
         rename_keys=tgt.get("rename_keys", False),
     )

@@ -80,3 +80,34 @@ def list_outputs(spark: SparkSession, root: str, prefix: str, fmt: str = "parque
                            "(" + re.escape(prefix) + r"[^/]*\." + re.escape(fmt) + r")/[^/]+$", 1)
     return df.select(key.alias("report_key")).groupBy("report_key").agg(
         F.count(F.lit(1)).alias("n_rows"))
+
+
+def write_by_date(df: DataFrame, path: str, fmt: str = "parquet", date_col: str = "Date") -> str | None:
+    """Write the report partitioned by day, replacing only the days present in ``df``.
+
+    With dynamic partition overwrite, reprocessing after a gap rewrites the
+    days it covers instead of repeating their rows in another output; days
+    not in ``df`` are left alone.  An empty report writes nothing.
+    """
+    check_format(fmt)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if df.isEmpty():
+            return None
+        writer = (df.repartition(date_col).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).format(fmt))
+        if fmt == "csv":
+            writer = (writer.option("header", True).option("escape", '"')
+                      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+        writer.save(path)
+        return path
+    finally:
+        df.unpersist()
+
+
+def read_by_date(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Read a by-date report back with its schema, so the day stays text rather than an inferred date."""
+    reader = spark.read.schema(schema).format(check_format(fmt))
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"')
+    return reader.load(path)

@@ -63,3 +63,27 @@ def test_spec_from_config():
         "ledger_key": "meta/report1/ledger",
     })
     assert spec.source.bucket == "src" and spec.output_format == "csv" and spec.first_date == "2022-12-30"
+
+
+def test_by_date_layout_replaces_reprocessed_days(spark, scratch):
+    import dataclasses
+    from dailybars.sinks.writers import read_by_date
+    write_golden_files(f"{scratch}/src")
+    spec = dataclasses.replace(make_spec(scratch), output_layout="by_date")
+    run_incremental_job(spark, spec, dt.date(2021, 4, 18), RUN)
+    # A later run after a gap reprocesses 04-18 and adds 04-19.
+    from dailybars.plans.ledger import read_ledger as read
+    path = spec.target.path(spec.ledger_key)
+    kept = read(spark, path).where("source_date <> '2021-04-18'")
+    fresh = f"{scratch}/tgt2"
+    from dailybars.sinks.writers import write_table
+    write_table(kept, f"{fresh}/{spec.ledger_key}", "csv")
+    import shutil
+    shutil.copytree(spec.target.path("report1/daily_report1"), f"{fresh}/report1/daily_report1")
+    spec2 = dataclasses.replace(spec, target=StorageRoot(fresh))
+    run_incremental_job(spark, spec2, dt.date(2021, 4, 20), RUN + dt.timedelta(days=2))
+    schema = ("ISIN string, opening_price_eur double, closing_price_eur double, minimum_price_eur double, "
+              "maximum_price_eur double, daily_traded_volume bigint, `change_prev_closing_%` double, Date string")
+    back = read_by_date(spark, f"{fresh}/report1/daily_report1", schema)
+    rows = sorted((r["Date"], r["opening_price_eur"]) for r in back.collect())
+    assert rows == [("2021-04-17", 20.21), ("2021-04-18", 20.58), ("2021-04-19", 23.58)]
