@@ -8,8 +8,8 @@ WITH complete AS (
     AND MaxPrice IS NOT NULL AND NOT isnan(MaxPrice)
     AND TradedVolume IS NOT NULL
 ), timed AS (
-  SELECT *, CAST(split_part(Time, ':', 1) AS INTEGER) AS hour,
-         CAST(split_part(Time, ':', 1) AS INTEGER) * 60 + CAST(split_part(Time, ':', 2) AS INTEGER) AS minute
+  SELECT *, TRY_CAST(split_part(Time, ':', 1) AS INTEGER) AS hour,
+         TRY_CAST(split_part(Time, ':', 1) AS INTEGER) * 60 + TRY_CAST(split_part(Time, ':', 2) AS INTEGER) AS minute
   FROM complete
 )
 SELECT ISIN, Date, hour,

@@ -93,13 +93,13 @@ def closing_price(bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:
 
 
 def clock_hour(time_text: Column) -> Column:
-    """The integer before the colon of a time of day, so ``9:05`` gives 9."""
-    return F.substring_index(time_text, ":", 1).cast("int")
+    """The integer before the colon of a time of day, so ``9:05`` gives 9 (null if not a number)."""
+    return F.substring_index(time_text, ":", 1).try_cast("int")
 
 
 def clock_minute(time_text: Column) -> Column:
     """Minutes since midnight of an ``H:mm`` or ``HH:mm`` time of day."""
-    return clock_hour(time_text) * 60 + F.substring_index(time_text, ":", -1).cast("int")
+    return clock_hour(time_text) * 60 + F.substring_index(time_text, ":", -1).try_cast("int")
 
 
 def hourly_bars_rollup(bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:

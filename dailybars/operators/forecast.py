@@ -30,7 +30,7 @@ def volume_features(report: DataFrame, cols: BarColumns = BARS, rep: ReportColum
     w = Window.partitionBy(cols.isin).orderBy(cols.date)
     recent = w.rowsBetween(-(HISTORY - 1), 0)
     lv = F.log1p(F.greatest(F.col(rep.volume), F.lit(0)).cast("double"))
-    day = F.to_date(F.col(cols.date), "yyyy-MM-dd")
+    day = F.try_to_date(F.col(cols.date), "yyyy-MM-dd")
     base = report.select(cols.isin, cols.date, rep.volume, lv.alias("lv0"),
                          F.dayofweek(day).cast("double").alias("weekday"))
     return base.select(

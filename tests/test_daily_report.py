@@ -98,3 +98,14 @@ def test_round_measures_rounds_only_floats(spark):
     from dailybars.functions.numeric import round_measures
     df = spark.createDataFrame([("a", 0.125, 1.015, 7, float("inf"))], "k string, x double, y double, n bigint, z double")
     assert tuple(round_measures(df).first()) == ("a", 0.12, 1.01, 7, float("inf"))
+
+
+def test_malformed_time_and_date_do_not_fail_the_job(spark):
+    from dailybars.operators.analytics import weekly_ohlcv
+    # Deliberately malformed texts, made up for the test.
+    rows = [("M", "M", "2021-04-19", "ab:cd", 1.0, 1.0, 1.0, 1.0, 1),
+            ("M", "M", "not-a-date", "09:00", 2.0, 2.0, 2.0, 2.0, 1)]
+    hourly = {r["Date"]: r["hour"] for r in daily.hourly_bars_rollup(bars_df(spark, rows)).collect()}
+    assert hourly == {"2021-04-19": None, "not-a-date": 9}
+    weeks = {r["week_start"] for r in weekly_ohlcv(daily.daily_report(bars_df(spark, rows), None)).collect()}
+    assert None in weeks
