@@ -29,42 +29,52 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with only the nine report columns, in report order."""
     return cleaning.select_columns(_bars(spark, tables_dir))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars the report uses: those with all nine columns present and no NaN price."""
     return cleaning.drop_incomplete(_bars(spark, tables_dir))
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete bars with low, high and volume under their report names."""
     return cleaning.rename_columns(cleaning.drop_incomplete(_bars(spark, tables_dir)))
 
 
 def date_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar dated on or after the cutoff, all columns kept."""
     return cleaning.date_cutoff(_bars(spark, tables_dir), FILTER_CUTOFF)
 
 
 def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security and day: unrounded low, high, volume and bar count of complete bars."""
     return daily.daily_rollup(_bars(spark, tables_dir))
 
 
 def opening_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security and day: the first complete bar's time and StartPrice."""
     return daily.opening_price(_bars(spark, tables_dir))
 
 
 def closing_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security and day: the last complete bar's time and StartPrice."""
     return daily.closing_price(_bars(spark, tables_dir))
 
 
 def previous_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security and day: its opening price and the previous traded day's date and opening price."""
     return daily.previous_open(_bars(spark, tables_dir))
 
 
 def percent_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security and day: unrounded percent change of the open against the previous traded day's open."""
     return daily.percent_change(_bars(spark, tables_dir))
 
 
 def hourly_bars_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security, day and clock hour: open, close, low, high, volume and bar count."""
     return daily.hourly_bars_rollup(_bars(spark, tables_dir))
 
 
@@ -74,56 +84,68 @@ def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report rolled up to Monday-based calendar weeks per security."""
     report = daily.daily_report(_bars(spark, tables_dir), FIRST_DAY_CUTOFF)
     return analytics.weekly_ohlcv(report)
 
 
 def top_movers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the five securities with the largest absolute finite change."""
     report = daily.daily_report(_bars(spark, tables_dir), SECOND_DAY_CUTOFF)
     return analytics.top_movers_by_day(report, k=5)
 
 
 def rolling_volume_5d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security and day, mean volume over the day and up to four previous traded days."""
     report = daily.daily_report(_bars(spark, tables_dir), FIRST_DAY_CUTOFF)
     return analytics.rolling_volume(report, days=5)
 
 
 def daily_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: securities traded, total volume, and advancing, declining, flat and unknown counts."""
     report = daily.daily_report(_bars(spark, tables_dir), SECOND_DAY_CUTOFF)
     return analytics.daily_market_summary(report)
 
 
 def approx_distinct_securities_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, an estimate of distinct securities with complete bars, and the exact row count."""
     return analytics.approx_distinct_securities_per_day(
         cleaning.drop_incomplete(_bars(spark, tables_dir)))
 
 
 def approx_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, approximate median and 90th percentile of finite changes."""
     report = daily.daily_report(_bars(spark, tables_dir), SECOND_DAY_CUTOFF)
     return analytics.approx_change_quantiles(report)
 
 
 def duplicate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar rows delivered more than once, identical in every column, with their copy count."""
     return cleaning.duplicate_bars(_bars(spark, tables_dir))
 
 
 def corrected_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars after redelivered corrections replace their originals and exact repeats are dropped."""
     return cleaning.corrected_bars(_bars(spark, tables_dir))
 
 
 def price_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose prices are non-positive or outside their own low-high range."""
     return cleaning.price_sanity_violations(_bars(spark, tables_dir))
 
 
 def bar_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trading date: total, incomplete, repeated, zero-price, unpadded-time and late rows."""
     return quality.bar_quality_by_day(_bars(spark, tables_dir))
 
 
 def security_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One descriptive record per security from its most frequent attribute values."""
     return quality.security_reference(_bars(spark, tables_dir))
 
 
 def security_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security: first and last traded day, days traded and market days missed between."""
     return quality.security_day_coverage(cleaning.drop_incomplete(_bars(spark, tables_dir)))
 
 

@@ -9,5 +9,6 @@ from dailybars.tables import read_table
 
 
 def next_day_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next traded day volume per security, fitted on the report's history and scored on held-out days."""
     report = daily.daily_report(read_table(spark, tables_dir, "price_bars"), cutoff=None)
     return forecast.next_day_volume_forecast(report)

@@ -16,14 +16,17 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines parsed into text columns aligned by header name."""
     return ops.csv_scan(_lines(spark, tables_dir))
 
 
 def union_files_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines as one typed bar table, whatever each file's header order."""
     return ops.union_files_by_name(_lines(spark, tables_dir))
 
 
 def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct header layouts among landing files, with file counts."""
     return ops.header_layouts(_lines(spark, tables_dir))
 
 

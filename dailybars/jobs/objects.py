@@ -18,27 +18,33 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed objects whose key starts with a prefix."""
     return ops.list_by_prefix(_objects(spark, tables_dir), LIST_PREFIX)
 
 
 def orphan_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed objects no bar came from, with the likely reason."""
     return ops.orphan_objects(_objects(spark, tables_dir), read_table(spark, tables_dir, "price_bars"))
 
 
 def object_inventory_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date: objects, bytes, empty, corrected and late objects, last arrival."""
     return ops.object_inventory_by_date(_objects(spark, tables_dir))
 
 
 def pending_source_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The objects the next run reads: under its dates and landed by its run time."""
     pending = pending_range(spark, read_table(spark, tables_dir, "process_ledger"), FIRST_DATE, AS_OF)
     return ops.pending_source_objects(_objects(spark, tables_dir), pending, RUN_TS)
 
 
 def dates_without_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days with no non-empty CSV object, with their empty-object counts."""
     return ops.dates_without_files(spark, _objects(spark, tables_dir), FIRST_DATE, AS_OF)
 
 
 def late_objects_missed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects that landed after their date was first recorded, so never reported."""
     return ops.late_objects_missed(_objects(spark, tables_dir),
                                    read_table(spark, tables_dir, "process_ledger"))
 
