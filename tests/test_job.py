@@ -87,3 +87,18 @@ def test_by_date_layout_replaces_reprocessed_days(spark, scratch):
     back = read_by_date(spark, f"{fresh}/report1/daily_report1", schema)
     rows = sorted((r["Date"], r["opening_price_eur"]) for r in back.collect())
     assert rows == [("2021-04-17", 20.21), ("2021-04-18", 20.58), ("2021-04-19", 23.58)]
+
+
+def test_command_line_run(spark, scratch):
+    import json
+    from dailybars.__main__ import main
+    write_golden_files(f"{scratch}/src")
+    config = {"source": {"root": f"{scratch}/src", "first_date": "2021-04-17"},
+              "target": {"root": f"{scratch}/tgt"}, "ledger_key": "meta/ledger"}
+    path = f"{scratch}/job.json"
+    with open(path, "w") as f:
+        json.dump(config, f)
+    summary = main([path, "--as-of", "2021-04-20", "--run-ts", "2021-04-20T18:00:00"])
+    assert summary["cutoff"] == "2021-04-17"
+    assert summary["report_key"] == "report1/daily_report1_20210420_180000.parquet"
+    assert summary["recorded_dates"] == ["2021-04-17", "2021-04-18", "2021-04-19", "2021-04-20"]
