@@ -135,3 +135,14 @@ def test_dated_scan_lists_only_pending_dates(spark, scratch):
     bars = files.read_dated_bars(spark, scratch, ["2021-04-17", "2021-04-18"], header=HEADER.split(","))
     listed = {f.rsplit("/", 2)[-2] for f in bars.inputFiles()}
     assert listed == {"2021-04-17", "2021-04-18"}
+
+
+def test_encoding_alias_and_quoted_newlines(spark, scratch):
+    path = f"{scratch}/latin.csv"
+    with open(path, "wb") as f:
+        f.write("ISIN,SecurityDesc\nX1,FÄHR AG\n".encode("latin-1"))
+    rows = files.read_csv(spark, path, encoding="latin-1").collect()
+    assert rows[0]["SecurityDesc"] == "FÄHR AG"
+    write_text(f"{scratch}/multi.csv", 'ISIN,SecurityDesc\nX1,"line one\nline two"\nX2,plain\n')
+    rows = files.read_csv(spark, f"{scratch}/multi.csv", multi_line=True).orderBy("ISIN").collect()
+    assert [r["SecurityDesc"] for r in rows] == ["line one\nline two", "plain"]
