@@ -8,6 +8,13 @@ running such a report needs.  Every operator is a plain function over Spark
 DataFrames and Columns, built from Spark's own functions.
 """
 
-from dailybars.columns import BarColumns, ReportColumns, LedgerColumns
+from dailybars.columns import BarColumns, LedgerColumns, ReportColumns
+from dailybars.operators.daily import daily_report
+from dailybars.plans.job import JobSpec, run_incremental_job, spec_from_config
+from dailybars.sources.roots import StorageRoot
+from dailybars.streaming.daily_report_stream import start_daily_report_stream
 
-__all__ = ["BarColumns", "ReportColumns", "LedgerColumns"]
+__all__ = [
+    "BarColumns", "ReportColumns", "LedgerColumns", "daily_report", "JobSpec",
+    "run_incremental_job", "spec_from_config", "StorageRoot", "start_daily_report_stream",
+]
