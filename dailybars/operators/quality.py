@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailybars.columns import BarColumns
+from dailybars.columns import BarColumns, ReportColumns
 from dailybars.functions.dates import utc_date
 from dailybars.operators.cleaning import corrected_bars, incomplete_condition
 from dailybars.operators.daily import daily_report
 
 BARS = BarColumns()
+REPORT = ReportColumns()
 
 PADDED_TIME = r"^\d{2}:\d{2}$"
 
@@ -116,27 +117,33 @@ def security_day_coverage(complete: DataFrame, cols: BarColumns = BARS) -> DataF
     )
 
 
-def correction_report_changes(bars: DataFrame, cutoff: str | None, cols: BarColumns = BARS) -> DataFrame:
+def correction_report_changes(bars: DataFrame, cutoff: str | None, cols: BarColumns = BARS,
+                              rep: ReportColumns = REPORT) -> DataFrame:
     """Security-days whose report figures change once redelivered corrections are applied.
 
     Compares the report over the bars as delivered with the report over the
-    corrected bars; a day present on one side only also counts.
+    corrected bars; a day present on one side only also counts.  Both reports
+    are one row per security and day, so the full outer join sees bounded rows.
     """
-    rep = daily_report(bars, cutoff, cols)
-    names = [c for c in rep.columns if c not in (cols.isin, cols.date)]
-    before = rep.select(cols.isin, cols.date, *[F.col(f"`{c}`").alias(f"{i}_b") for i, c in enumerate(names)])
-    after = daily_report(corrected_bars(bars, cols), cutoff, cols).select(
-        cols.isin, cols.date, *[F.col(f"`{c}`").alias(f"{i}_a") for i, c in enumerate(names)])
-    joined = before.join(after, [cols.isin, cols.date], "full_outer")
+    keys = [cols.isin, cols.date]
+    values = [rep.opening, rep.closing, rep.minimum, rep.maximum, rep.volume, rep.change]
+
+    def side(report: DataFrame, suffix: str) -> DataFrame:
+        return report.select(*keys, *[F.col(f"`{v}`").alias(f"{v}{suffix}") for v in values])
+
+    delivered = side(daily_report(bars, cutoff, cols, rep), "_delivered")
+    corrected = side(daily_report(corrected_bars(bars, cols), cutoff, cols, rep), "_corrected")
+    joined = delivered.join(corrected, keys, "full_outer")
     changed = None
-    for i in range(len(names)):
-        d = ~F.col(f"{i}_b").eqNullSafe(F.col(f"{i}_a"))
-        changed = d if changed is None else changed | d
-    opening, closing, volume = names.index("opening_price_eur"), names.index("closing_price_eur"), \
-        names.index("daily_traded_volume")
+    for v in values:
+        differs = ~F.col(f"`{v}_delivered`").eqNullSafe(F.col(f"`{v}_corrected`"))
+        changed = differs if changed is None else changed | differs
     return joined.where(changed).select(
-        cols.isin, cols.date,
-        F.col(f"{opening}_b").alias("open_delivered"), F.col(f"{opening}_a").alias("open_corrected"),
-        F.col(f"{closing}_b").alias("close_delivered"), F.col(f"{closing}_a").alias("close_corrected"),
-        F.col(f"{volume}_b").alias("volume_delivered"), F.col(f"{volume}_a").alias("volume_corrected"),
+        *keys,
+        F.col(f"{rep.opening}_delivered").alias("open_delivered"),
+        F.col(f"{rep.opening}_corrected").alias("open_corrected"),
+        F.col(f"{rep.closing}_delivered").alias("close_delivered"),
+        F.col(f"{rep.closing}_corrected").alias("close_corrected"),
+        F.col(f"{rep.volume}_delivered").alias("volume_delivered"),
+        F.col(f"{rep.volume}_corrected").alias("volume_corrected"),
     )
