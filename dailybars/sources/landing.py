@@ -5,9 +5,10 @@ file is its header.  Parsing stays in the JVM: fields are split by a
 quote-aware regular expression, unquoted and trimmed with ``transform``,
 and mapped to columns by the header's names with ``array_position``, so a
 reordered or extended header yields the same values.  Each file's header
-row is joined back to its data lines by key; the header side has one row
-per file, and adaptive execution broadcasts it when its measured size
-allows, or splits a hot file's lines in a skew-aware sort-merge join.
+row is joined back to its data lines by key.  The header side has one row
+per file; it is measured first and broadcast when small, so the data lines
+are never shuffled, and otherwise joined by a shuffle in which adaptive
+execution splits a hot file's lines across tasks.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ TIME_PATTERN = r"^\d{1,2}:\d{2}$"
 
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\\uFEFF", ""), "\r$", "")
+    no_bom = F.when(line.startswith("\ufeff"), F.substring(line, F.lit(2), F.length(line))).otherwise(line)
+    return F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def split_fields(line: Column) -> Column:
@@ -73,13 +75,31 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(LINE_NO) == 1).select(KEY, header_names(F.col(LINE)).alias("_names"))
 
 
-def parse_landing_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+# Header tables up to this many bytes are broadcast to the data lines.
+HEADER_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _headers_for_join(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """Each file's header names, broadcast when their measured size allows.
+
+    One aggregate over the header lines measures them first.  Beyond
+    ``max_bytes`` they are joined by a shuffle instead, where adaptive
+    execution splits an oversized file's lines across tasks.
+    """
+    headers = _headers(lines)
+    size = (lines.where(F.col(LINE_NO) == 1)
+            .agg(F.sum(F.length(LINE) + F.length(KEY) + F.lit(64))).first()[0] or 0)
+    return F.broadcast(headers) if size <= max_bytes else headers
+
+
+def parse_landing_lines(lines: DataFrame, columns: list[str] | None = None,
+                        header_broadcast_bytes: int = HEADER_BROADCAST_BYTES) -> DataFrame:
     """Every non-blank data line with its fields mapped to ``columns`` by header name, as text.
 
     Also keeps ``_n_fields`` and ``_n_names`` (field and header counts) for validation.
     """
     columns = columns or SCAN_COLUMNS
-    data = _data_lines(lines).join(_headers(lines), KEY, "left")
+    data = _data_lines(lines).join(_headers_for_join(lines, header_broadcast_bytes), KEY, "left")
     raw = split_fields(F.col("_text"))
     # The parsed fields come out of a one-row generator: later filters on
     # columns derived from them (such as a validation status) then stay above
@@ -158,7 +178,10 @@ def validate_landing_lines(lines: DataFrame, cols: BarColumns = BARS) -> DataFra
         .when(~F.col(cols.time).rlike(TIME_PATTERN), F.lit("bad_time"))
         .otherwise(F.lit("ok"))
     )
-    return parsed.select(KEY, LINE_NO, LINE, status.alias("status"), *_typed_columns(cols))
+    # Status and typed values come out of a generator too, so a filter on the
+    # status compares one column instead of re-running every check.
+    return parsed.select(KEY, LINE_NO, LINE, F.inline(F.array(F.struct(
+        status.alias("status"), *_typed_columns(cols)))))
 
 
 def header_layouts(lines: DataFrame, cols: BarColumns = BARS) -> DataFrame:
