@@ -47,3 +47,11 @@ def test_header_layouts(spark):
     out = {r["columns"]: r for r in landing.header_layouts(lines).collect()}
     assert out[HEADER]["n_files"] == 2 and out[HEADER]["has_report_columns"]
     assert out["ISIN,Date"]["n_columns"] == 2 and not out["ISIN,Date"]["has_report_columns"]
+
+
+def test_shuffled_header_join_gives_the_same_rows(spark):
+    lines = lines_df(spark, {"a.csv": [HEADER, "X,M,2025-02-03,09:00,1,1,1,1,1", "Y,M,2025-02-03,09:01,2,2,2,2,2"],
+                             "b.csv": ["Time,ISIN", "10:00,Z"]})
+    broadcast = sorted(map(tuple, landing.parse_landing_lines(lines).collect()))
+    shuffled = sorted(map(tuple, landing.parse_landing_lines(lines, header_broadcast_bytes=0).collect()))
+    assert broadcast == shuffled and len(broadcast) == 3

@@ -42,3 +42,10 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_top_movers_limit_per_day_before_shuffle(spark, sf001):
     plan = plan_text(bars.top_movers_by_day(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_landing_lines_are_not_shuffled_for_headers(spark, sf001):
+    from dailybars.jobs import landing
+    plan = plan_text(landing.csv_scan(spark, sf001), "simple")
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning(source_key" not in plan
