@@ -102,3 +102,16 @@ def test_command_line_run(spark, scratch):
     assert summary["cutoff"] == "2021-04-17"
     assert summary["report_key"] == "report1/daily_report1_20210420_180000.parquet"
     assert summary["recorded_dates"] == ["2021-04-17", "2021-04-18", "2021-04-19", "2021-04-20"]
+
+
+def test_command_line_reads_yaml(spark, scratch):
+    import pytest
+    yaml = pytest.importorskip("yaml")
+    from dailybars.__main__ import load_config
+    path = f"{scratch}/job.yaml"
+    with open(path, "w") as f:
+        yaml.safe_dump({"source": {"root": "s3a://src", "first_date": "2025-02-03"},
+                        "target": {"root": "s3a://tgt", "layout": "by_date"}}, f)
+    from dailybars.plans.job import spec_from_config
+    spec = spec_from_config(load_config(path))
+    assert spec.output_layout == "by_date" and spec.source.bucket == "src"
