@@ -53,3 +53,13 @@ def missed_bars_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar rows and volume that landed after their date was recorded, per date."""
     return ops.missed_bars_by_date(read_table(spark, tables_dir, "price_bars"),
                                    read_table(spark, tables_dir, "process_ledger"))
+
+
+def delivery_delay_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery date: minutes from the end of each bar hour until its object landed."""
+    return ops.delivery_delay_by_date(_objects(spark, tables_dir))
+
+
+def ledger_processing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorded date: hours from the end of the day until it was first recorded as processed."""
+    return ops.ledger_processing_delay(read_table(spark, tables_dir, "process_ledger"))

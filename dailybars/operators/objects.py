@@ -145,3 +145,41 @@ def missed_bars_by_date(bars: DataFrame, ledger: DataFrame, cols: LedgerColumns
              F.count_distinct(F.when(missed, F.col(isin_col))).alias("n_isins_missed"))
         .where(F.col("n_missed_rows") > 0)
     )
+
+
+HOUR_IN_KEY = r"_H(\d{2})_"
+
+
+def delivery_delay_by_date(objects: DataFrame) -> DataFrame:
+    """Per delivery date: how long after the end of their bar hour the hourly objects landed.
+
+    Only non-empty ``.csv`` objects under a ``yyyy-MM-dd/`` folder whose key
+    names the hour (``_Hhh_``) count; the hour is read as UTC.  Delays are in
+    minutes; ``n_over_hour`` counts objects landing more than an hour late.
+    """
+    day = iso_date_prefix(F.col(KEY))
+    hour = F.regexp_extract(F.col(KEY), HOUR_IN_KEY, 1)
+    hour_end = F.unix_date(day) * F.lit(86400) + (hour.cast("int") + 1) * F.lit(3600)
+    delay = (F.unix_seconds(F.col(MODIFIED)) - hour_end) / F.lit(60.0)
+    return (
+        objects.where((F.col(SIZE) > 0) & F.col(KEY).endswith(".csv") & day.isNotNull() & (hour != ""))
+        .groupBy(day.alias("source_date"))
+        .agg(F.count(F.lit(1)).alias("n_objects"),
+             F.avg(delay).alias("avg_delay_minutes"),
+             F.max(delay).alias("max_delay_minutes"),
+             F.count_if(delay > 60).alias("n_over_hour"))
+    )
+
+
+def ledger_processing_delay(ledger: DataFrame, cols: LedgerColumns = LEDGER) -> DataFrame:
+    """Per recorded date: hours from the end of that day until the ledger first recorded it, and how often."""
+    day = F.try_to_date(F.trim(F.col(cols.source_date)), LEDGER_DATE_FORMAT)
+    at = processing_instant(F.col(cols.processed_at))
+    return (
+        ledger.select(day.alias("source_date"), at.alias("_at"))
+        .where(F.col("source_date").isNotNull())
+        .groupBy("source_date")
+        .agg(F.min("_at").alias("first_processed"), F.count(F.lit(1)).alias("n_records"))
+        .withColumn("delay_hours", (F.unix_seconds("first_processed")
+                                    - F.unix_date(F.date_add("source_date", 1)) * F.lit(86400)) / F.lit(3600.0))
+    )
