@@ -61,7 +61,7 @@ def stamped_key(prefix: str, run_ts: dt.datetime, fmt: str,
 def write_stamped(df: DataFrame, root: str, prefix: str, run_ts: dt.datetime, fmt: str,
                   stamp_format: str = DEFAULT_STAMP_FORMAT) -> str | None:
     """Write a run's report to its own stamped output under ``root``; returns its key or None."""
-    key = stamped_key(prefix, run_ts, check_format(fmt) if fmt else fmt, stamp_format)
+    key = stamped_key(prefix, run_ts, check_format(fmt), stamp_format)
     written = guarded_write(df, f"{root.rstrip('/')}/{key}", fmt)
     return key if written else None
 
