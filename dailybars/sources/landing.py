@@ -2,8 +2,8 @@
 
 A landing table has ``(source_key, line_no, line)`` rows; line 1 of each
 file is its header.  Parsing stays in the JVM: fields are split by a
-quote-aware regular expression, unquoted and trimmed with ``transform``,
-and mapped to columns by the header's names with ``array_position``, so a
+quote-aware regular expression, mapped to columns by the header's names
+with ``array_position`` and then unquoted and trimmed, so a
 reordered or extended header yields the same values.  Each file's header
 row is joined back to its data lines by key.  The header side has one row
 per file; it is measured first and broadcast when small, so the data lines
@@ -105,12 +105,11 @@ def parse_landing_lines(lines: DataFrame, columns: list[str] | None = None,
     # columns derived from them (such as a validation status) then stay above
     # it, instead of being rewritten into one copy of the parse per reference.
     parsed = data.select(KEY, LINE_NO, LINE, "_names", F.inline(F.array(F.struct(
-        F.transform(raw, field_value).alias("_values"),
-        F.size(raw).alias("_n_fields")))))
+        raw.alias("_fields"), F.size(raw).alias("_n_fields")))))
     mapped = []
     for c in columns:
         pos = F.array_position(F.col("_names"), c)
-        mapped.append(F.when(pos > 0, F.try_element_at(F.col("_values"), pos.cast("int"))).alias(c))
+        mapped.append(field_value(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))).alias(c))
     return parsed.select(KEY, LINE_NO, LINE, *mapped, "_n_fields",
                          F.coalesce(F.size("_names"), F.lit(0)).alias("_n_names"))
 
