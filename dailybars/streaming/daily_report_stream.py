@@ -18,6 +18,7 @@ Only the touched days (bounded by the calendar) reach the Spark driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,14 +48,19 @@ def report_batch(batch: DataFrame, batch_id: int, store: str, cols: BarColumns =
                  report: ReportColumns = REPORT) -> None:
     """Fold one micro-batch of landed bars into the bar, daily and report tables under ``store``."""
     spark = batch.sparkSession
-    complete = drop_incomplete(batch, cols).withColumn(BATCH, F.lit(batch_id))
-    touched = sorted(r[0] for r in complete.select(cols.date).distinct().collect())
-    if not touched:
-        return
-    bars_path, daily_path, report_path = f"{store}/bars", f"{store}/daily", f"{store}/report"
-    _overwrite_partitions(complete, bars_path, cols.date, BATCH)
-
-    bars_schema = complete.schema
+    # One micro-batch (bounded by the files per trigger) is read once for both uses below.
+    complete = drop_incomplete(batch, cols).withColumn(BATCH, F.lit(batch_id)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = sorted(r[0] for r in complete.select(cols.date).distinct().collect())
+        if not touched:
+            return
+        bars_path, daily_path, report_path = f"{store}/bars", f"{store}/daily", f"{store}/report"
+        _overwrite_partitions(complete, bars_path, cols.date, BATCH)
+        bars_schema = complete.schema
+    finally:
+        complete.unpersist()
+
     day_bars = _read(spark, bars_path, bars_schema).where(F.col(cols.date).isin(touched))
     daily = daily_aggregate(day_bars.drop(BATCH), cols)
     _overwrite_partitions(daily, daily_path, cols.date)
