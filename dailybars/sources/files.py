@@ -88,8 +88,12 @@ def null_tokens(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+# Whole-number delivered columns besides the volume, and their types.
+WHOLE_COLUMNS = {"SecurityID": "bigint", "NumberOfTrades": "int"}
+
+
 def type_bars(text_bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:
-    """Type text bars: prices to double and volume to bigint where the text is a clean number."""
+    """Type text bars: prices to double, volume and ids to whole numbers where the text is clean."""
     prices = set(cols.price_columns)
     out = []
     for c in text_bars.columns:
@@ -97,6 +101,8 @@ def type_bars(text_bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:
             out.append(typed_price(F.col(c)).alias(c))
         elif c == cols.volume:
             out.append(typed_volume(F.col(c)).alias(c))
+        elif c in WHOLE_COLUMNS:
+            out.append(typed_volume(F.col(c)).cast(WHOLE_COLUMNS[c]).alias(c))
         else:
             out.append(F.col(c))
     return text_bars.select(*out)
@@ -130,8 +136,9 @@ def discover_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
 
 
 def read_bar_files(spark: SparkSession, pattern: str, header: list[str] | None = None,
-                   cols: BarColumns = BARS, encoding: str = "utf-8") -> DataFrame:
-    """Read bar CSV files into the report's nine columns, typed.
+                   cols: BarColumns = BARS, encoding: str = "utf-8",
+                   columns: list[str] | None = None) -> DataFrame:
+    """Read bar CSV files into ``columns`` (default: the report's nine), typed.
 
     With a declared ``header`` every file must carry it (a differing header
     fails the scan instead of silently shifting values).  Without one, the
@@ -149,26 +156,32 @@ def read_bar_files(spark: SparkSession, pattern: str, header: list[str] | None =
         scan = read_csv(spark, files, encoding=encoding, schema=text_schema(names),
                         check_header=header is not None)
         frames.append(null_tokens(scan))
+    wanted = columns or cols.source_columns
     if not frames:
-        return empty_bars(spark, cols)
+        return empty_bars(spark, cols, wanted)
     combined = frames[0]
     for f in frames[1:]:
         combined = combined.unionByName(f, allowMissingColumns=True)
-    for c in cols.source_columns:
+    for c in wanted:
         if c not in combined.columns:
             combined = combined.withColumn(c, F.lit(None).cast("string"))
-    return type_bars(combined.select(*cols.source_columns), cols)
+    return type_bars(combined.select(*wanted), cols)
 
 
-def empty_bars(spark: SparkSession, cols: BarColumns = BARS) -> DataFrame:
-    schema = ", ".join(
-        f"`{c}` {'double' if c in cols.price_columns else 'bigint' if c == cols.volume else 'string'}"
-        for c in cols.source_columns)
-    return spark.createDataFrame([], schema)
+def empty_bars(spark: SparkSession, cols: BarColumns = BARS, columns: list[str] | None = None) -> DataFrame:
+    """An empty bar table with the typed schema of ``columns`` (default: the report's nine)."""
+    def kind(c):
+        if c in cols.price_columns:
+            return "double"
+        if c == cols.volume:
+            return "bigint"
+        return WHOLE_COLUMNS.get(c, "string")
+    return spark.createDataFrame([], ", ".join(f"`{c}` {kind(c)}" for c in columns or cols.source_columns))
 
 
 def read_dated_bars(spark: SparkSession, root: str, dates: list[str], header: list[str] | None = None,
-                    cols: BarColumns = BARS, encoding: str = "utf-8", folder: str = "{date}") -> DataFrame:
+                    cols: BarColumns = BARS, encoding: str = "utf-8", folder: str = "{date}",
+                    columns: list[str] | None = None) -> DataFrame:
     """All bars of the given dates as one typed table.
 
     Dates without files are skipped; no files at all gives an empty table
@@ -178,12 +191,12 @@ def read_dated_bars(spark: SparkSession, root: str, dates: list[str], header: li
     if not path_exists(spark, root):
         raise SourceRootError(f"source root {root} does not exist")
     if not dates:
-        return empty_bars(spark, cols)
+        return empty_bars(spark, cols, columns)
     try:
-        bars = read_bar_files(spark, date_glob(root, dates, folder), header, cols, encoding)
+        bars = read_bar_files(spark, date_glob(root, dates, folder), header, cols, encoding, columns)
         bars.schema  # resolves the file listing now
         return bars
     except AnalysisException as e:
         if _condition(e) == "PATH_NOT_FOUND":
-            return empty_bars(spark, cols)
+            return empty_bars(spark, cols, columns)
         raise

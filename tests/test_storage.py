@@ -146,3 +146,17 @@ def test_encoding_alias_and_quoted_newlines(spark, scratch):
     write_text(f"{scratch}/multi.csv", 'ISIN,SecurityDesc\nX1,"line one\nline two"\nX2,plain\n')
     rows = files.read_csv(spark, f"{scratch}/multi.csv", multi_line=True).orderBy("ISIN").collect()
     assert [r["SecurityDesc"] for r in rows] == ["line one\nline two", "plain"]
+
+
+def test_dated_scan_keeps_delivered_columns(spark, scratch):
+    from dailybars.columns import FULL_BAR_COLUMNS
+    full = ",".join(FULL_BAR_COLUMNS)
+    write_text(f"{scratch}/2021-04-16/a.csv",
+               full + "\nX1,M,Desc ,Common stock,EUR,123,2021-04-16,9:05,1.5,2,1,1.8,877.0,3\n")
+    bars = files.read_dated_bars(spark, scratch, ["2021-04-16"], columns=FULL_BAR_COLUMNS)
+    row = bars.first()
+    types = dict(bars.dtypes)
+    assert (types["SecurityID"], types["NumberOfTrades"], types["TradedVolume"]) == ("bigint", "int", "bigint")
+    assert (row["SecurityID"], row["NumberOfTrades"], row["SecurityDesc"]) == (123, 3, "Desc")
+    empty = files.read_dated_bars(spark, scratch, [], columns=FULL_BAR_COLUMNS)
+    assert dict(empty.dtypes) == types
