@@ -207,3 +207,8 @@ def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correction_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report figures that change once redelivered corrections are applied."""
     return quality.correction_report_changes(_bars(spark, tables_dir), SECOND_DAY_CUTOFF)
+
+
+def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security and day: the volume-weighted average typical price of complete bars."""
+    return daily.daily_vwap(_bars(spark, tables_dir))

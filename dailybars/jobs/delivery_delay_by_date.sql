@@ -6,9 +6,9 @@ WITH o AS (
   FROM source_objects WHERE size_bytes > 0 AND ends_with(key, '.csv')
 ),
 t AS (
-  SELECT d, (epoch(last_modified) - (epoch(CAST(d AS TIMESTAMP)) + (CAST(h AS INTEGER) + 1) * 3600)) / 60.0 AS delay
+  SELECT d, CAST(floor(epoch(last_modified)) AS BIGINT) - (CAST(epoch(CAST(d AS TIMESTAMP)) AS BIGINT) + (CAST(h AS INTEGER) + 1) * 3600) AS delay
   FROM o WHERE d IS NOT NULL AND h <> ''
 )
-SELECT d AS source_date, count(*) AS n_objects, avg(delay) AS avg_delay_minutes,
-       max(delay) AS max_delay_minutes, count(*) FILTER (WHERE delay > 60) AS n_over_hour
+SELECT d AS source_date, count(*) AS n_objects, avg(delay) / 60.0 AS avg_delay_minutes,
+       max(delay) / 60.0 AS max_delay_minutes, count(*) FILTER (WHERE delay > 3600) AS n_over_hour
 FROM t GROUP BY d

@@ -212,3 +212,21 @@ def daily_report(bars: DataFrame, cutoff: str | None, cols: BarColumns = BARS,
     complete = drop_incomplete(bars, cols)
     daily = daily_aggregate(complete, cols, close_col=close_col)
     return report_from_daily(daily, cutoff, cols, report, change_basis, decimals, rename_keys)
+
+
+def daily_vwap(bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:
+    """Per security and day: volume-weighted average of each complete bar's typical price.
+
+    The typical price is (MaxPrice + MinPrice + EndPrice) / 3.  Days whose
+    bars traded no volume get a null VWAP.  A plain sum aggregate, so it
+    combines map-side like the rollup.
+    """
+    complete = drop_incomplete(bars, cols)
+    typical = (F.col(cols.max_price) + F.col(cols.min_price) + F.col(cols.end_price)) / F.lit(3.0)
+    volume = F.col(cols.volume)
+    return (
+        complete.groupBy(cols.isin, cols.date)
+        .agg(F.sum(typical * volume).alias("_pv"), F.sum(volume).alias("volume"))
+        .select(cols.isin, cols.date,
+                F.when(F.col("volume") != 0, F.col("_pv") / F.col("volume")).alias("vwap"), "volume")
+    )

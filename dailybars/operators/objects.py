@@ -160,14 +160,15 @@ def delivery_delay_by_date(objects: DataFrame) -> DataFrame:
     day = iso_date_prefix(F.col(KEY))
     hour = F.regexp_extract(F.col(KEY), HOUR_IN_KEY, 1)
     hour_end = F.unix_date(day) * F.lit(86400) + (hour.cast("int") + 1) * F.lit(3600)
-    delay = (F.unix_seconds(F.col(MODIFIED)) - hour_end) / F.lit(60.0)
+    # Whole seconds, so the average sums integers exactly in any order.
+    delay = F.unix_seconds(F.col(MODIFIED)) - hour_end
     return (
         objects.where((F.col(SIZE) > 0) & F.col(KEY).endswith(".csv") & day.isNotNull() & (hour != ""))
         .groupBy(day.alias("source_date"))
         .agg(F.count(F.lit(1)).alias("n_objects"),
-             F.avg(delay).alias("avg_delay_minutes"),
-             F.max(delay).alias("max_delay_minutes"),
-             F.count_if(delay > 60).alias("n_over_hour"))
+             (F.avg(delay) / F.lit(60.0)).alias("avg_delay_minutes"),
+             (F.max(delay) / F.lit(60.0)).alias("max_delay_minutes"),
+             F.count_if(delay > 3600).alias("n_over_hour"))
     )
 
 
