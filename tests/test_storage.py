@@ -160,3 +160,11 @@ def test_dated_scan_keeps_delivered_columns(spark, scratch):
     assert (row["SecurityID"], row["NumberOfTrades"], row["SecurityDesc"]) == (123, 3, "Desc")
     empty = files.read_dated_bars(spark, scratch, [], columns=FULL_BAR_COLUMNS)
     assert dict(empty.dtypes) == types
+
+
+def test_byte_order_mark_files(spark, scratch):
+    write_text(f"{scratch}/2021-04-16/a.csv", "\ufeff" + HEADER + "\nX1,M,2021-04-16,09:00,1.5,2,1,3,10\n")
+    write_text(f"{scratch}/2021-04-16/b.csv", HEADER + "\nX2,M,2021-04-16,09:01,1.5,2,1,3,20\n")
+    for header in (None, HEADER.split(",")):
+        bars = files.read_dated_bars(spark, scratch, ["2021-04-16"], header=header)
+        assert sorted((r["ISIN"], r["TradedVolume"]) for r in bars.collect()) == [("X1", 10), ("X2", 20)]
