@@ -21,7 +21,7 @@ from dailybars.functions.dates import parse_utc_timestamp
 from dailybars.operators.daily import daily_report
 from dailybars.plans.ledger import append_ledger, pending_range, read_ledger, validate_ledger
 from dailybars.sinks.writers import DEFAULT_STAMP_FORMAT, check_format, write_by_date, write_stamped
-from dailybars.sources.files import read_dated_bars
+from dailybars.sources.files import read_dated_bars, read_dated_table
 from dailybars.sources.roots import StorageRoot
 
 LEDGER = LedgerColumns()
@@ -51,6 +51,7 @@ class JobSpec:
     report_columns: ReportColumns = field(default_factory=ReportColumns)
     source_header: tuple[str, ...] | None = None
     source_folder: str = "{date}"
+    source_format: str = "csv"
     output_layout: str = "stamped"
     change_basis: str = "open"
     rename_keys: bool = False
@@ -146,9 +147,13 @@ def run_incremental_job(spark: SparkSession, spec: JobSpec, as_of: dt.date,
     plan = plan_run(spark, ledger, spec.first_date, as_of, spec.lookback_days)
     if not plan.read_dates:
         return RunResult(plan, None)
-    header = list(spec.source_header) if spec.source_header else None
-    bars = read_dated_bars(spark, spec.source.uri, plan.read_dates, header, spec.bar_columns,
-                           folder=spec.source_folder)
+    if spec.source_format == "csv":
+        header = list(spec.source_header) if spec.source_header else None
+        bars = read_dated_bars(spark, spec.source.uri, plan.read_dates, header, spec.bar_columns,
+                               folder=spec.source_folder)
+    else:
+        bars = read_dated_table(spark, spec.source.uri, plan.read_dates, spec.bar_columns,
+                                spec.source_format)
     report = daily_report(bars, plan.cutoff, spec.bar_columns, spec.report_columns,
                           change_basis=spec.change_basis, rename_keys=spec.rename_keys)
     return RunResult(plan, publish_report(spark, report, spec, plan, run_ts))
@@ -179,6 +184,7 @@ def spec_from_config(config: dict) -> JobSpec:
         report_columns=ReportColumns(**report_names),
         source_header=tuple(src["header"]) if src.get("header") else None,
         source_folder=src.get("folder", "{date}"),
+        source_format=src.get("format", "csv"),
         output_layout=tgt.get("layout", "stamped"),
         change_basis=tgt.get("change_basis", "open"),
         rename_keys=tgt.get("rename_keys", False),

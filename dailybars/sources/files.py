@@ -200,3 +200,19 @@ def read_dated_bars(spark: SparkSession, root: str, dates: list[str], header: li
         if _condition(e) == "PATH_NOT_FOUND":
             return empty_bars(spark, cols, columns)
         raise
+
+
+def read_dated_table(spark: SparkSession, path: str, dates: list[str], cols: BarColumns = BARS,
+                     fmt: str = "parquet") -> DataFrame:
+    """The bars of the given dates from a columnar bar table.
+
+    When the table is partitioned by the date column only those partitions
+    are listed and read; otherwise the date filter reaches the scan and skips
+    row groups by their statistics.
+    """
+    if not path_exists(spark, path):
+        raise SourceRootError(f"source table {path} does not exist")
+    table = spark.read.format(fmt).load(path)
+    # Partition discovery may read the day as a date; the report keeps it as text.
+    table = table.withColumn(cols.date, F.col(cols.date).cast("string"))
+    return table.where(F.col(cols.date).isin(dates)) if dates else table.limit(0)

@@ -115,3 +115,21 @@ def test_command_line_reads_yaml(spark, scratch):
     from dailybars.plans.job import spec_from_config
     spec = spec_from_config(load_config(path))
     assert spec.output_layout == "by_date" and spec.source.bucket == "src"
+
+
+def test_parquet_source_reads_only_pending_partitions(spark, scratch):
+    import dataclasses
+    from dailybars.sources.files import read_dated_table
+    from tests.bars_fixture import GOLDEN_BARS, bars_df
+    bars_df(spark, GOLDEN_BARS).write.partitionBy("Date").parquet(f"{scratch}/src")
+    scan = read_dated_table(spark, f"{scratch}/src", ["2021-04-17", "2021-04-18"])
+    from pyspark.sql import functions as F
+    read = {r[0].split("Date=")[1].split("/")[0] for r in scan.select(F.col("_metadata.file_path")).distinct().collect()}
+    assert read == {"2021-04-17", "2021-04-18"}
+    from tests.test_plans import plan_text
+    assert "PartitionFilters: [" in plan_text(scan) and " IN (" in plan_text(scan).split("PartitionFilters: [")[1]
+    spec = dataclasses.replace(make_spec(scratch), source_format="parquet")
+    result = run_incremental_job(spark, spec, dt.date(2021, 4, 20), RUN)
+    report = spark.read.parquet(spec.target.path(result.report_key))
+    got = sorted((r["Date"], r["opening_price_eur"], r["change_prev_closing_%"]) for r in report.collect())
+    assert got == [(r[1], r[2], r[7]) for r in GOLDEN_REPORT]
