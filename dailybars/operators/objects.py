@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dailybars.columns import LEDGER_DATE_FORMAT, LedgerColumns
 from dailybars.functions.dates import calendar_days, iso_date_prefix, parse_utc_timestamp, utc_date
-from dailybars.plans.ledger import processing_instant
+from dailybars.plans.ledger import first_processed_by_date
 
 LEDGER = LedgerColumns()
 KEY, SIZE, MODIFIED = "key", "size_bytes", "last_modified"
@@ -104,12 +104,7 @@ def late_objects_missed(objects: DataFrame, ledger: DataFrame,
     Their bars never reached a report, because the ledger already counted
     the date as done.  Dates the ledger never recorded give no rows.
     """
-    first_processed = (
-        ledger.select(F.try_to_date(F.trim(F.col(cols.source_date)), LEDGER_DATE_FORMAT).alias("source_date"),
-                      processing_instant(F.col(cols.processed_at)).alias("_at"))
-        .where(F.col("source_date").isNotNull())
-        .groupBy("source_date").agg(F.min("_at").alias("first_processed"))
-    )
+    first_processed = first_processed_by_date(ledger, cols).drop("n_records")
     return (
         objects.where(F.col(SIZE) > 0)
         .withColumn("source_date", iso_date_prefix(F.col(KEY)))
@@ -128,12 +123,7 @@ def missed_bars_by_date(bars: DataFrame, ledger: DataFrame, cols: LedgerColumns
     dates.  The per-date processing times are one row per calendar day, so
     adaptive execution broadcasts them against the bars.
     """
-    first_processed = (
-        ledger.select(F.try_to_date(F.trim(F.col(cols.source_date)), LEDGER_DATE_FORMAT).alias("source_date"),
-                      processing_instant(F.col(cols.processed_at)).alias("_at"))
-        .where(F.col("source_date").isNotNull())
-        .groupBy("source_date").agg(F.min("_at").alias("first_processed"))
-    )
+    first_processed = first_processed_by_date(ledger, cols).drop("n_records")
     missed = F.col(landed_col) > F.col("first_processed")
     return (
         bars.select(iso_date_prefix(F.col(key_col)).alias("source_date"), landed_col, volume_col, isin_col)
@@ -174,13 +164,6 @@ def delivery_delay_by_date(objects: DataFrame) -> DataFrame:
 
 def ledger_processing_delay(ledger: DataFrame, cols: LedgerColumns = LEDGER) -> DataFrame:
     """Per recorded date: hours from the end of that day until the ledger first recorded it, and how often."""
-    day = F.try_to_date(F.trim(F.col(cols.source_date)), LEDGER_DATE_FORMAT)
-    at = processing_instant(F.col(cols.processed_at))
-    return (
-        ledger.select(day.alias("source_date"), at.alias("_at"))
-        .where(F.col("source_date").isNotNull())
-        .groupBy("source_date")
-        .agg(F.min("_at").alias("first_processed"), F.count(F.lit(1)).alias("n_records"))
-        .withColumn("delay_hours", (F.unix_seconds("first_processed")
-                                    - F.unix_date(F.date_add("source_date", 1)) * F.lit(86400)) / F.lit(3600.0))
-    )
+    return first_processed_by_date(ledger, cols).withColumn(
+        "delay_hours", (F.unix_seconds("first_processed")
+                        - F.unix_date(F.date_add("source_date", 1)) * F.lit(86400)) / F.lit(3600.0))

@@ -123,6 +123,21 @@ def processing_instant(text: Column) -> Column:
     return parse_utc_timestamp(full, "yyyy-MM-dd HH:mm:ss")
 
 
+def first_processed_by_date(ledger: DataFrame, cols: LedgerColumns = LEDGER) -> DataFrame:
+    """Per recorded date: when a run first recorded it (UTC), and how many rows record it.
+
+    Both texts are trimmed; unreadable dates are skipped.  One row per
+    calendar day, so joins against it can broadcast.
+    """
+    day = F.try_to_date(F.trim(F.col(cols.source_date)), LEDGER_DATE_FORMAT)
+    return (
+        ledger.select(day.alias("source_date"), processing_instant(F.col(cols.processed_at)).alias("_at"))
+        .where(F.col("source_date").isNotNull())
+        .groupBy("source_date")
+        .agg(F.min("_at").alias("first_processed"), F.count(F.lit(1)).alias("n_records"))
+    )
+
+
 def date_scalars(ledger: DataFrame, first_date, cols: LedgerColumns = LEDGER) -> DataFrame:
     """Per ledger row: the date, the day before, its offset from ``first_date`` and formatted texts."""
     day = _strict_date(F.trim(F.col(cols.source_date)), "ledger date")
