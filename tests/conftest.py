@@ -38,3 +38,9 @@ def sf0001() -> str:
 def scratch():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="dailybars-test-")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """A table folder: the regular scale, and the small copy with nulls and repeats."""
+    return str(data_root() / request.param)
