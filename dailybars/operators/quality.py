@@ -60,7 +60,9 @@ def security_reference(bars: DataFrame, cols: BarColumns = BARS,
     attributes = attributes or REFERENCE_ATTRIBUTES
     types = {f.name: f.dataType.simpleString() for f in bars.schema.fields}
     numeric = {a for a in attributes if types[a] in ("bigint", "int", "smallint", "tinyint")}
-    combos = bars.groupBy(cols.isin, *attributes).agg(F.count(F.lit(1)).alias("_c"))
+    # Distinct combinations are few per security, so one shuffle by security
+    # serves both later groupings, which each group by security and more.
+    combos = bars.groupBy(cols.isin, *attributes).agg(F.count(F.lit(1)).alias("_c")).repartition(cols.isin)
     entries = F.array(*[
         F.struct(
             F.lit(a).alias("attr"),
