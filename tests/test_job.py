@@ -133,3 +133,17 @@ def test_parquet_source_reads_only_pending_partitions(spark, scratch):
     report = spark.read.parquet(spec.target.path(result.report_key))
     got = sorted((r["Date"], r["opening_price_eur"], r["change_prev_closing_%"]) for r in report.collect())
     assert got == [(r[1], r[2], r[7]) for r in GOLDEN_REPORT]
+
+
+def test_incremental_runs_equal_one_backfill(spark, scratch):
+    write_golden_files(f"{scratch}/src")
+    daily_spec = JobSpec(source=StorageRoot(f"{scratch}/src"), target=StorageRoot(f"{scratch}/daily"),
+                         first_date="2021-04-16")
+    keys = [run_incremental_job(spark, daily_spec, dt.date(2021, 4, d), RUN + dt.timedelta(days=d)).report_key
+            for d in (16, 17, 18, 19)]
+    incremental = [tuple(r) for k in keys for r in spark.read.parquet(daily_spec.target.path(k)).collect()]
+    backfill_spec = JobSpec(source=StorageRoot(f"{scratch}/src"), target=StorageRoot(f"{scratch}/once"),
+                            first_date="2021-04-16")
+    once = run_incremental_job(spark, backfill_spec, dt.date(2021, 4, 19), RUN)
+    backfill = [tuple(r) for r in spark.read.parquet(backfill_spec.target.path(once.report_key)).collect()]
+    assert sorted(incremental) == sorted(backfill) and len(backfill) == 4
