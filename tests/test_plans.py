@@ -28,6 +28,9 @@ def test_daily_report_two_shuffles_no_python(spark, sf001):
 def test_partial_aggregation_before_shuffle(spark, sf001):
     plan = plan_text(bars.daily_rollup(spark, sf001))
     assert "partial_min" in plan and "partial_sum" in plan
+    simple = plan_text(bars.daily_report(spark, sf001), "simple")
+    first_exchange = simple.rindex("Exchange hashpartitioning(ISIN")
+    assert simple.index("partial_min(struct", first_exchange) > first_exchange
 
 
 def test_filters_reach_the_scan(spark, sf001):
