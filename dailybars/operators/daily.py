@@ -92,6 +92,10 @@ def closing_price(bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:
     )
 
 
+# Ordering key for a time of day whose minute cannot be read: after all real minutes.
+UNKNOWN_MINUTE = 10 ** 6
+
+
 def clock_hour(time_text: Column) -> Column:
     """The integer before the colon of a time of day, so ``9:05`` gives 9 (null if not a number)."""
     return F.substring_index(time_text, ":", 1).try_cast("int")
@@ -109,7 +113,8 @@ def hourly_bars_rollup(bars: DataFrame, cols: BarColumns = BARS) -> DataFrame:
     ``9:05`` is minute 545), then StartPrice.  Nothing is rounded.
     """
     complete = drop_incomplete(bars, cols)
-    minute = clock_minute(F.col(cols.time))
+    # An unreadable minute sorts after every real one (nulls last), as in SQL ordering.
+    minute = F.coalesce(clock_minute(F.col(cols.time)), F.lit(UNKNOWN_MINUTE))
     start = F.col(cols.start_price)
     return (
         complete.withColumn("hour", clock_hour(F.col(cols.time)))

@@ -109,3 +109,12 @@ def test_malformed_time_and_date_do_not_fail_the_job(spark):
     assert hourly == {"2021-04-19": None, "not-a-date": 9}
     weeks = {r["week_start"] for r in weekly_ohlcv(daily.daily_report(bars_df(spark, rows), None)).collect()}
     assert None in weeks
+
+
+def test_unreadable_minute_sorts_last_within_the_hour(spark):
+    # A malformed minute, made up for the test.
+    rows = [("H", "M", "2021-04-19", "9:xx", 5.0, 1.0, 1.0, 9.0, 1),
+            ("H", "M", "2021-04-19", "9:30", 2.0, 1.0, 1.0, 9.0, 1),
+            ("H", "M", "2021-04-19", "9:10", 3.0, 1.0, 1.0, 9.0, 1)]
+    out = daily.hourly_bars_rollup(bars_df(spark, rows)).first()
+    assert (out["hour"], out["open"], out["close"]) == (9, 3.0, 5.0)
