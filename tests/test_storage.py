@@ -168,3 +168,17 @@ def test_byte_order_mark_files(spark, scratch):
     for header in (None, HEADER.split(",")):
         bars = files.read_dated_bars(spark, scratch, ["2021-04-16"], header=header)
         assert sorted((r["ISIN"], r["TradedVolume"]) for r in bars.collect()) == [("X1", 10), ("X2", 20)]
+
+
+def test_csv_outputs_by_stamp_and_by_date(spark, scratch):
+    df = spark.createDataFrame([("A", "2021-04-16", 1.5), ("B", "2021-04-17", 2.5)],
+                               "ISIN string, Date string, p double")
+    writers.write_stamped(df, scratch, "out/r_", dt.datetime(2021, 4, 17, 9), "csv")
+    assert [tuple(r) for r in writers.list_outputs(spark, scratch, "out/r_", "csv").collect()] == [
+        ("out/r_20210417_090000.csv", 2)]
+    path = f"{scratch}/by_date"
+    writers.write_by_date(df, path, "csv")
+    writers.write_by_date(df.where("Date = '2021-04-17'").selectExpr("ISIN", "Date", "p * 2 AS p"), path, "csv")
+    back = writers.read_by_date(spark, path, "ISIN string, p double, Date string", "csv")
+    assert sorted(tuple(r) for r in back.collect()) == [("A", 1.5, "2021-04-16"), ("B", 5.0, "2021-04-17")]
+    assert writers.write_by_date(df.limit(0), path, "csv") is None
