@@ -182,3 +182,11 @@ def test_csv_outputs_by_stamp_and_by_date(spark, scratch):
     back = writers.read_by_date(spark, path, "ISIN string, p double, Date string", "csv")
     assert sorted(tuple(r) for r in back.collect()) == [("A", 1.5, "2021-04-16"), ("B", 5.0, "2021-04-17")]
     assert writers.write_by_date(df.limit(0), path, "csv") is None
+
+
+def test_csv_round_trip_keeps_special_doubles(spark, scratch):
+    df = spark.createDataFrame([("A", float("inf")), ("B", float("-inf")), ("C", float("nan")), ("D", None)],
+                               "k string, `change_prev_closing_%` double")
+    path = writers.guarded_write(df, f"{scratch}/special.csv", "csv")
+    back = {r[0]: r[1] for r in files.read_csv(spark, path, schema=df.schema).collect()}
+    assert back["A"] == float("inf") and back["B"] == float("-inf") and back["C"] != back["C"] and back["D"] is None
