@@ -52,3 +52,10 @@ def test_landing_lines_are_not_shuffled_for_headers(spark, sf001):
     plan = plan_text(landing.csv_scan(spark, sf001), "simple")
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning(source_key" not in plan
+
+
+def test_orphan_objects_reads_only_bar_keys(spark, sf001):
+    plan = plan_text(objects.orphan_objects(spark, sf001))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
+    bar_scan = [s for s in schemas if "source_key" in s]
+    assert bar_scan == ["struct<source_key:string>"]
