@@ -147,3 +147,19 @@ def test_incremental_runs_equal_one_backfill(spark, scratch):
     once = run_incremental_job(spark, backfill_spec, dt.date(2021, 4, 19), RUN)
     backfill = [tuple(r) for r in spark.read.parquet(backfill_spec.target.path(once.report_key)).collect()]
     assert sorted(incremental) == sorted(backfill) and len(backfill) == 4
+
+
+def test_report_for_run_reads_landed_pending_objects_only(spark):
+    from dailybars.plans.job import RunPlan, report_for_run
+    utc = dt.timezone.utc
+    schema = ("ISIN string, Mnemonic string, Date string, Time string, StartPrice double, EndPrice double, "
+              "MinPrice double, MaxPrice double, TradedVolume bigint, source_key string, ingested_at timestamp")
+    rows = [  # invented bars: one on time, one landed after the run, one under a date not read
+        ("X", "M", "2025-03-03", "09:00", 10.0, 10.0, 10.0, 10.0, 1, "2025-03-03/a.csv", dt.datetime(2025, 3, 3, 10, tzinfo=utc)),
+        ("X", "M", "2025-03-03", "10:00", 11.0, 11.0, 11.0, 11.0, 2, "2025-03-03/b.csv", dt.datetime(2025, 3, 29, 10, tzinfo=utc)),
+        ("X", "M", "2025-03-02", "09:00", 9.0, 9.0, 9.0, 9.0, 4, "2025-03-02/a.csv", dt.datetime(2025, 3, 2, 10, tzinfo=utc)),
+    ]
+    bars = spark.createDataFrame(rows, schema)
+    plan = RunPlan("2025-03-03", ["2025-03-03"], ["2025-03-03"])
+    out = report_for_run(bars, plan, "2025-03-28 18:00:00").collect()
+    assert [(r["Date"], r["closing_price_eur"], r["daily_traded_volume"]) for r in out] == [("2025-03-03", 10.0, 1)]
