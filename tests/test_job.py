@@ -163,3 +163,15 @@ def test_report_for_run_reads_landed_pending_objects_only(spark):
     plan = RunPlan("2025-03-03", ["2025-03-03"], ["2025-03-03"])
     out = report_for_run(bars, plan, "2025-03-28 18:00:00").collect()
     assert [(r["Date"], r["closing_price_eur"], r["daily_traded_volume"]) for r in out] == [("2025-03-03", 10.0, 1)]
+
+
+def test_example_config_builds_a_spec():
+    import pathlib
+    import pytest
+    pytest.importorskip("yaml")
+    from dailybars.__main__ import load_config
+    path = pathlib.Path(__file__).resolve().parents[1] / "examples" / "job.yaml"
+    spec = spec_from_config(load_config(str(path)))
+    assert spec.source.bucket == "source-bucket" and spec.target.region == "us-east-2"
+    assert spec.source_format == "csv" and spec.output_layout == "stamped"
+    assert spec.source.settings()["fs.s3a.bucket.source-bucket.endpoint.region"] == "eu-central-1"
