@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dailybars.columns import LEDGER_DATE_FORMAT, LedgerColumns
 from dailybars.errors import LedgerFormatError
 from dailybars.functions.dates import as_date_literal, calendar_days, parse_utc_timestamp
+from dailybars.sources.files import is_file
 
 LEDGER = LedgerColumns()
 
@@ -188,6 +189,9 @@ def append_ledger(spark: SparkSession, path: str, dates: DataFrame, run_ts: str,
     header order), a missing ledger is created, and no dates means no write.
     Returns whether anything was written.
     """
+    if is_file(spark, path):
+        raise LedgerFormatError(
+            f"ledger {path} is a single file; move it into a folder of that name to append to it")
     existing = read_ledger(spark, path, cols)
     order = cols.names
     if existing is not None:

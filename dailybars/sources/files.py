@@ -37,6 +37,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def list_by_prefix(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Every file whose path under ``root`` starts with ``prefix``, at any depth; none gives no rows.
 

@@ -130,3 +130,14 @@ def test_duplicate_dates(spark):
     ledger = spark.createDataFrame(rows, "source_date string, datetime_of_processing string")
     out = L.ledger_duplicate_dates(ledger).collect()
     assert [tuple(r) for r in out] == [("2025-02-03", 2, "2025-02-03 18:00:00", "2025-02-10")]
+
+
+def test_single_file_ledger_is_read_but_not_appended(spark, scratch):
+    import os
+    path = f"{scratch}/ledger.csv"
+    with open(path, "w") as f:
+        f.write("source_date,datetime_of_processing\n2021-04-12,2021-04-12 08:00:00\n")
+    assert L.read_ledger(spark, path).count() == 1
+    with pytest.raises(LedgerFormatError):
+        L.append_ledger(spark, path, spark.createDataFrame([(T,)], "source_date date"), "2024-06-12 00:00:00")
+    assert os.path.isfile(path)
