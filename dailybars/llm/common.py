@@ -72,6 +72,15 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
+def row_runs(batch: pa.RecordBatch, max_bytes: int, column: str = "text") -> Iterator[tuple[int, int]]:
+    """Cuts a batch into runs of whole rows of up to ``max_bytes`` of text (one row may be longer): first and end row."""
+    starts, first = text_buffer(batch.column(column))[1], 0
+    while first < batch.num_rows:
+        last = int(np.searchsorted(starts, starts[first] + max_bytes, side="right")) - 1
+        yield first, (last := min(max(last, first + 1), batch.num_rows))
+        first = last
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of whole rows of up to ``max_bytes`` of text (one row may be longer), with their bytes and row starts.
@@ -81,18 +90,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     memory by ``max_bytes`` or the longest text, whichever is larger.
     """
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        data, starts = text_buffer(batch.column(column))
-        first = 0
-        while first < batch.num_rows:
-            last = int(np.searchsorted(starts, starts[first] + max_bytes, side="right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
-            lengths = np.diff(starts[first:last + 1])
-            spaced = np.full(int(lengths.sum()) + last - first, 32, np.uint8)
-            spaced[np.arange(lengths.sum()) + np.repeat(np.arange(last - first), lengths)] = data[starts[first]:starts[last]]
-            yield batch.slice(first, last - first), spaced, starts[first:last + 1] - starts[first] + np.arange(last - first + 1)
-            first = last
+        for first, last in row_runs(batch, max_bytes, column):
+            part = batch.slice(first, last - first)
+            texts = pc.fill_null(part.column(column).cast(pa.large_string()), "")
+            yield part, *text_buffer(pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())))
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,3 +116,56 @@ def gather_ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
 #: Maps A-Z to a-z and leaves other bytes alone.
 LOWER_BYTES = np.arange(256, dtype=np.uint8)
 LOWER_BYTES[65:91] += 32
+
+
+def shared_file_system(path: str):
+    """The Arrow file system of a shared folder and the path within it, for files that tasks write and read."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
+def write_shared(path: str, content: bytes) -> None:
+    """Write a file whole or not at all: a task that is run twice leaves one complete copy."""
+    import uuid
+
+    system, path = shared_file_system(path)
+    system.create_dir(path.rpartition("/")[0], recursive=True)
+    with system.open_output_stream(part := f"{path}.{uuid.uuid4().hex}") as out:
+        out.write(content)
+    system.move(part, path)
+
+
+def read_shared(path: str) -> bytes:
+    """The bytes of a file in a shared folder."""
+    system, path = shared_file_system(path)
+    with system.open_input_stream(path) as source:
+        return source.read()
+
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BYTE_MARKS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, chunk: int = 1 << 17) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, the same on every machine. Spans ascend and do not overlap.
+
+    A span's hash is the sum of its bytes' marks times powers of an odd number, taken from running
+    sums over whole chunks, so no span needs a call of its own.
+    """
+    out, first = np.empty(len(starts), np.uint64), 0
+    longest = max(chunk, int((ends - starts).max(initial=0))) + 1
+    up, down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(longest, step)]), dtype=np.uint64) for step in (_STEP, _STEP_INVERSE))
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + chunk, side="right")))
+        part = data[starts[first]:ends[last - 1]]
+        total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_MARKS[part] * up[:len(part)], dtype=np.uint64)])
+        at = starts[first:last] - starts[first]
+        out[first:last] = (total[ends[first:last] - starts[first]] - total[at]) * down[at]
+        first = last
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))

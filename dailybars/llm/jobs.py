@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailybars.llm import exact_duplicates, language, mixing, quality, toxicity, web_archive
+from dailybars.llm import byte_pairs, exact_duplicates, language, mixing, near_duplicates, nearest_vectors, quality, token_files, toxicity, web_archive
 from dailybars.llm.common import fold
 from dailybars.tables import read_table
 from dailybars.workspace import new_run_dir
@@ -62,3 +65,29 @@ def text_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with sources weighing 5, 2, 1 in turn."""
     return mixing.plan_mix(read_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document to token files, read the files back and report where each document lies."""
+    tokenizer = Path(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    shards = token_files.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer,
+                                           new_run_dir(spark, "token-files"), end_id=2)
+    return token_files.read_token_files(shards).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document by byte-level BPE, decode the ids, and report digests of both."""
+    ranks = byte_pairs.load_ranks(str(Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of documents whose sets of three-word n-grams overlap by nine tenths or more."""
+    return near_duplicates.find_near_duplicates(read_table(spark, tables_dir, "documents"), words=3, similarity=0.9)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ SCRIPT_RANGES = [
     (0x0E00, 0x0E7F), (0x1E00, 0x1EFF), (0x3040, 0x30FF), (0x4E00, 0x9FFF), (0xAC00, 0xD7AF),
 ]
 SLOTS = 1 << 16
-OUT = "doc_id long, lang_pred string, score double, spans array<struct<first_word:int,words:int,lang:string>>"
+SPANS = "array<struct<first_word:int,words:int,lang:string>>"
 
 
 @dataclass(frozen=True)
@@ -141,6 +142,44 @@ def _contested(words: np.ndarray, home: np.ndarray, doc: np.ndarray, first: np.n
     return np.maximum.reduceat(rise.max(axis=1), first) > penalty / 2
 
 
+def _label(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: float,
+           text: str) -> Iterator[tuple[pa.RecordBatch, pa.Array, pa.Array, pa.Array]]:
+    """Runs of rows with their languages, scores and spans; ``__letter`` says which texts hold a letter."""
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+    for batch, data, starts in text_slices(batches, text):
+        begins, _ = word_spans(data)
+        doc = np.searchsorted(starts, begins, side="right") - 1
+        known = np.array(batch.column("__letter").to_pylist(), dtype=bool)
+        begins, doc = begins[known[doc]], doc[known[doc]]  # a word's sum then runs on over letterless texts
+        lang, share = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
+        span_doc, span_first, span_words, span_lang = (np.zeros(0, np.int64) for _ in range(4))
+        if len(begins) and len(names) > 1:
+            words = np.add.reduceat(model.trigrams[_trigram_slots(data)], begins, axis=0)
+            words += model.scripts[_word_scripts(data, begins)]
+            there, first, counts = np.unique(doc, return_index=True, return_counts=True)
+            place = np.repeat(np.arange(len(there)), counts)
+            home = np.add.reduceat(words, first, axis=0).argmax(axis=1)
+            labels = home[place]
+            hard = np.flatnonzero(_contested(words, home, place, first, penalty))
+            if len(hard):
+                for i, path in zip(hard, label_words([words[first[i]:first[i] + counts[i]] for i in hard], penalty), strict=True):
+                    labels[first[i]:first[i] + counts[i]] = path
+            votes = np.bincount(place * (len(names) - 1) + labels, minlength=len(there) * (len(names) - 1)).reshape(len(there), -1)
+            lang[there], share[there] = votes.argmax(axis=1), votes.max(axis=1) / counts
+            cut = np.flatnonzero(np.concatenate([[True], (labels[1:] != labels[:-1]) | (place[1:] != place[:-1])]))
+            span_doc, span_lang = doc[cut], labels[cut]
+            span_first, span_words = cut - first[place[cut]], np.diff(np.append(cut, len(labels)))
+        spans = pa.StructArray.from_arrays(
+            [pa.array(span_first, pa.int32()), pa.array(span_words, pa.int32()), pa.array(names[span_lang.astype(int)], pa.string())],
+            names=["first_word", "words", "lang"])
+        offsets = np.searchsorted(span_doc, np.arange(batch.num_rows + 1)).astype(np.int32)
+        yield batch, pa.array(names[lang], pa.string()), pa.array(share), pa.ListArray.from_arrays(offsets, spans)
+
+
+def _with_letter(docs: DataFrame, text: str) -> DataFrame:
+    return docs.withColumn("__letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 25.0, key: str = "doc_id",
                        text: str = "text") -> DataFrame:
     """The main language of every text: ``doc_id, lang_pred, score, spans``.
@@ -152,38 +191,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch, data, starts in text_slices(batches):
-            begins, _ = word_spans(data)
-            doc = np.searchsorted(starts, begins, side="right") - 1
-            known = np.array(batch.column("has_letter").to_pylist(), dtype=bool)
-            begins, doc = begins[known[doc]], doc[known[doc]]  # a word's sum then runs on over letterless texts
-            lang, share = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-            span_doc, span_first, span_words, span_lang = (np.zeros(0, np.int64) for _ in range(4))
-            if len(begins) and len(names) > 1:
-                words = np.add.reduceat(model.trigrams[_trigram_slots(data)], begins, axis=0)
-                words += model.scripts[_word_scripts(data, begins)]
-                there, first, counts = np.unique(doc, return_index=True, return_counts=True)
-                place = np.repeat(np.arange(len(there)), counts)
-                home = np.add.reduceat(words, first, axis=0).argmax(axis=1)
-                labels = home[place]
-                hard = np.flatnonzero(_contested(words, home, place, first, penalty))
-                if len(hard):
-                    for i, path in zip(hard, label_words([words[first[i]:first[i] + counts[i]] for i in hard], penalty), strict=True):
-                        labels[first[i]:first[i] + counts[i]] = path
-                votes = np.bincount(place * (len(names) - 1) + labels, minlength=len(there) * (len(names) - 1)).reshape(len(there), -1)
-                lang[there], share[there] = votes.argmax(axis=1), votes.max(axis=1) / counts
-                cut = np.flatnonzero(np.concatenate([[True], (labels[1:] != labels[:-1]) | (place[1:] != place[:-1])]))
-                span_doc, span_lang = doc[cut], labels[cut]
-                span_first, span_words = cut - first[place[cut]], np.diff(np.append(cut, len(labels)))
-            spans = pa.StructArray.from_arrays(
-                [pa.array(span_first, pa.int32()), pa.array(span_words, pa.int32()), pa.array(names[span_lang.astype(int)], pa.string())],
-                names=["first_word", "words", "lang"])
-            offsets = np.searchsorted(span_doc, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[lang], pa.string()),
-                                   "score": pa.array(share), "spans": pa.ListArray.from_arrays(offsets, spans)})
-
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                       F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return rows.mapInArrow(predict, OUT)
+        for batch, lang, score, spans in _label(batches, shared.value, penalty, "text"):
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": lang, "score": score, "spans": spans})
+
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return _with_letter(rows, "text").mapInArrow(predict, f"doc_id long, lang_pred string, score double, spans {SPANS}")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_score: float = 0.0,
+                    penalty: float = 25.0, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose main language is one of ``languages`` (any, if not given) with a score of ``min_score`` or more.
+
+    Texts labelled ``und`` always go. Rows pass through unchanged, without a shuffle.
+    """
+    shared, wanted = docs.sparkSession.sparkContext.broadcast(model), pa.array(languages or model.languages, pa.string())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, lang, score, _ in _label(batches, shared.value, penalty, text):
+            chosen = pc.and_(pc.is_in(lang, value_set=wanted), pc.greater_equal(score, min_score))
+            yield batch.select(batch.schema.names[:-1]).filter(chosen)
+
+    return _with_letter(docs, text).mapInArrow(keep, docs.schema)
