@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from dailybars.llm.components import connected_components
 #: Segments beyond the most that can differ: so many equal signatures every match has.
 SPARE = 3
 
+#: Stands for a null key where keys are joined.
+NO_KEY = -(1 << 63)
+
 #: N-grams after which a group closes; one set may be larger.
 GROUP_NGRAMS = 1_000_000
 
@@ -186,25 +190,26 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     visitors = visits.join(parts, "group").select("set_id", "group", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), F.lit(False).alias("member"))
     opened = stored(members.unionByName(visitors), "opened-groups")
 
-    # n-gram sets of active documents only, made anew from one document of each set
-    near, _ = split_by_slots(rows, [F.col("doc_id")], active.select(slot_of(F.col("first_doc")).alias("slot")).distinct())
-
-    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, starts in text_slices(batches):
-            full = [s for s in ngram_sets(data, starts, words) if len(s)]
-            yield pa.record_batch({"set_id": pa.array([_set_id(s) for s in full], pa.int64()), "ngrams": pa.array([s.tobytes() for s in full], pa.binary())})
-
-    sets = near.mapInArrow(rebuild, "set_id long, ngrams binary").join(active.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    # texts of active documents only, one for each set: smaller to move than their n-grams
+    doc_of = active.select("set_id", F.coalesce("first_doc", F.lit(NO_KEY)).alias("doc"))
+    near, _ = split_by_slots(rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_KEY))), [F.col("doc_id")],
+                             doc_of.select(slot_of(F.col("doc")).alias("slot")).distinct())
+    texts = near.join(opened.join(doc_of, "set_id"), F.col("doc_id") == F.col("doc")).select("set_id", "group", "part", "member", "text")
 
     def compare(table: pa.Table) -> pa.Table:
-        member = table.column("member").to_numpy(zero_copy_only=False)
-        ids, ngrams = table.column("set_id").to_numpy(), table.column("ngrams").to_pylist()
-        order = np.concatenate([np.flatnonzero(member), np.flatnonzero(~member)])
-        loaded = [np.frombuffer(ngrams[i], np.uint64) for i in order]
-        links = np.array(link_sets(loaded[:member.sum()], loaded[member.sum():], similarity), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[order[links[:, 0]]], "b": ids[order[links[:, 1]]]})
-
-    links = opened.join(sets, "set_id").groupBy("group", "part").applyInArrow(compare, "a long, b long")
+        found: dict[tuple[bool, int], np.ndarray] = {}
+        for batch, data, starts in text_slices(table.to_batches()):
+            for visitor, wanted, ngrams in zip(pc.invert(batch.column("member")).to_pylist(), batch.column("set_id").to_pylist(),
+                                               ngram_sets(data, starts, words), strict=True):
+                if len(ngrams) and _set_id(ngrams) == wanted:  # a repeated key may bring another text
+                    found[visitor, wanted] = ngrams
+        order = sorted(found)  # members first
+        own = sum(not visitor for visitor, _ in order)
+        loaded, ids = [found[key] for key in order], np.array([key[1] for key in order], np.int64)
+        links = np.array(link_sets(loaded[:own], loaded[own:], similarity), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    links = texts.groupBy("group", "part").applyInArrow(compare, "a long, b long")
     clusters = connected_components(links)
 
     # the smallest key of each cluster, through the sets that have more than one document or a match
