@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from dailybars.llm.common import LOWER_BYTES, hash_spans, slot_of, split_by_slots, stored, text_slices, word_spans
 from dailybars.llm.components import connected_components
 
-#: Segments beyond the most that can differ: so many equal signatures every match has.
-SPARE = 3
+#: Equal signatures that every match has: this many, and this share of all segments. A few segments hold
+#: no n-gram, or only one of a common passage, and are alike in unrelated texts; so few are not enough.
+SPARE, SPARE_SHARE = 4, 0.06
 
 #: Stands for a null key where keys are joined.
 NO_KEY = -(1 << 63)
@@ -40,10 +41,12 @@ def size_class(size: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor(np.log(size) / -math.log(similarity) + 1e-9).astype(np.int64)
 
 
-def segments_of(level: int, similarity: float) -> int:
-    """Segments for comparing sets of class ``level`` or one less."""
+def segments_of(level: int, similarity: float) -> tuple[int, int]:
+    """Segments for comparing sets of class ``level`` or one less, and how many are equal in every match."""
     largest = similarity ** -(level + 1)
-    return int((1 - similarity) / (1 + similarity) * 2 * largest + 1e-6) + SPARE
+    differ = int((1 - similarity) / (1 + similarity) * 2 * largest + 1e-6)
+    count = math.ceil((differ + SPARE) / (1 - SPARE_SHARE))
+    return count, count - differ
 
 
 def ngram_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -65,17 +68,18 @@ def ngram_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.
 
 
 def signatures(ngrams: np.ndarray, similarity: float) -> np.ndarray:
-    """The tokens of a set: one per segment, for its own size class and the next."""
+    """The tokens of a set: one per segment, for its own size class and the next. The low byte names the class."""
     level, out = int(size_class(np.array([len(ngrams)]), similarity)[0]), []
     mixed = ngrams * np.uint64(0xC2B2AE3D27D4EB4F)
     total = np.concatenate([[np.uint64(0)], np.cumsum(mixed ^ (mixed >> np.uint64(31)), dtype=np.uint64)])
     for scheme in (level, level + 1):
-        count = segments_of(scheme, similarity)
+        count, _ = segments_of(scheme, similarity)
         bounds = (np.arange(1, count) * (2.0 ** 64 / count)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(ngrams, bounds), [len(ngrams)]])
         label = (np.arange(count, dtype=np.uint64) + np.uint64(scheme << 32)) * np.uint64(0xD6E8FEB86659FD93)
         token = (total[cuts[1:]] - total[cuts[:-1]]) ^ label
-        out.append((token ^ (token >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15))
+        token = (token ^ (token >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        out.append((token ^ (token >> np.uint64(29))) & ~np.uint64(255) | np.uint64(scheme))
     return np.concatenate(out).view(np.int64)
 
 
@@ -158,7 +162,11 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     shared = stored(rows.select("text").mapInArrow(tokenise, "set_id long, token long")
                     .withColumn("anchor", F.min("set_id").over(holders)).withColumn("top", F.max("set_id").over(holders))
                     .where("anchor != top").drop("top").distinct(), "shared-tokens")
-    active = shared.groupBy("set_id").agg(F.min("anchor").alias("anchor"), F.count("*").alias("n")).where(F.col("n") >= SPARE)
+    level = F.col("token").bitwiseAND(255)
+    largest_level = int(math.log(1 << 40) / -math.log(similarity)) + 2
+    enough = F.col("n") >= F.element_at(F.array(*[F.lit(segments_of(i, similarity)[1]) for i in range(min(largest_level, 256))]), F.col("level").cast("int") + 1)
+    active = (shared.groupBy("set_id", level.alias("level")).agg(F.min("anchor").alias("anchor"), F.count("*").alias("n")).where(enough)
+              .groupBy("set_id").agg(F.min("anchor").alias("anchor")))
 
     # groups: sets in the order of the smallest set they share a token with, cut to a bounded size
     active = stored(active.join(sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("n_shingles").alias("size"), F.min("doc_id").alias("first_doc")), "set_id"), "active-sets")
@@ -180,8 +188,8 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     # the matrix, and the groups whose union of tokens holds enough of a set's
     placed = shared.join(homes, "set_id").select("token", "set_id", "home")
     matrix = placed.select("token", F.col("home").alias("group")).distinct()
-    visits = stored(placed.join(matrix, "token").where("group != home").groupBy("set_id", "group").count()
-                    .where(F.col("count") >= SPARE).join(active.select("set_id", "size"), "set_id").select("set_id", "group", "size"), "visits")
+    visits = stored(placed.join(matrix, "token").where("group != home").groupBy("set_id", "group", level.alias("level"))
+                    .agg(F.count("*").alias("n")).where(enough).select("set_id", "group").distinct().join(active.select("set_id", "size"), "set_id").select("set_id", "group", "size"), "visits")
 
     # a group with many visitors is opened in several places, each with all members and a part of the visitors
     parts = visits.groupBy("group").agg(F.ceil(F.sum("size") / GROUP_NGRAMS).cast("int").alias("parts"))
