@@ -25,7 +25,7 @@ from dailybars.workspace import new_run_dir
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Characters of text after which a block closes; one text may be longer.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

@@ -25,15 +25,17 @@ from pyspark.sql import functions as F
 from dailybars.llm.common import LOWER_BYTES, hash_spans, slot_of, split_by_slots, stored, text_slices, word_spans
 from dailybars.llm.components import connected_components
 
-#: Equal signatures that every match has: this many, and this share of all segments. A few segments hold
-#: no n-gram, or only one of a common passage, and are alike in unrelated texts; so few are not enough.
-SPARE, SPARE_SHARE = 4, 0.06
+#: Equal signatures that every match has beyond those of segments that are alike in unrelated texts.
+SPARE = 4
+
+#: Groups beyond which a token says little about a set.
+WIDE = 8
 
 #: Stands for a null key where keys are joined.
 NO_KEY = -(1 << 63)
 
 #: N-grams after which a group closes; one set may be larger.
-GROUP_NGRAMS = 1_000_000
+GROUP_NGRAMS = 500_000
 
 
 def size_class(size: np.ndarray, similarity: float) -> np.ndarray:
@@ -45,7 +47,9 @@ def segments_of(level: int, similarity: float) -> tuple[int, int]:
     """Segments for comparing sets of class ``level`` or one less, and how many are equal in every match."""
     largest = similarity ** -(level + 1)
     differ = int((1 - similarity) / (1 + similarity) * 2 * largest + 1e-6)
-    count = math.ceil((differ + SPARE) / (1 - SPARE_SHARE))
+    # segments that hold no n-gram are alike in all texts; this share is twice the most expected
+    empty = 2 * math.exp(-similarity ** 2 * (1 + similarity) / (2 * (1 - similarity))) + 0.04
+    count = math.ceil((differ + SPARE) / (1 - empty))
     return count, count - differ
 
 
@@ -99,8 +103,8 @@ def link_sets(members: list[np.ndarray], visitors: list[np.ndarray], similarity:
     sets, own = members + visitors, len(members)
     sizes = np.array([len(s) for s in sets])
     tokens, place = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(place, kind="stable")
+    place, owner = place.astype(np.int32), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    order = np.argsort(place, kind="stable").astype(np.int32)
     bounds = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(tokens)))])
     holders, ends = owner[order], np.cumsum(sizes)
     open_, links = np.ones(len(sets), bool), []
@@ -164,8 +168,8 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
                     .where("anchor != top").drop("top").distinct(), "shared-tokens")
     level = F.col("token").bitwiseAND(255)
     largest_level = int(math.log(1 << 40) / -math.log(similarity)) + 2
-    enough = F.col("n") >= F.element_at(F.array(*[F.lit(segments_of(i, similarity)[1]) for i in range(min(largest_level, 256))]), F.col("level").cast("int") + 1)
-    active = (shared.groupBy("set_id", level.alias("level")).agg(F.min("anchor").alias("anchor"), F.count("*").alias("n")).where(enough)
+    needed = F.element_at(F.array(*[F.lit(segments_of(i, similarity)[1]) for i in range(min(largest_level, 256))]), F.col("level").cast("int") + 1)
+    active = (shared.groupBy("set_id", level.alias("level")).agg(F.min("anchor").alias("anchor"), F.count("*").alias("n")).where(F.col("n") >= needed)
               .groupBy("set_id").agg(F.min("anchor").alias("anchor")))
 
     # groups: sets in the order of the smallest set they share a token with, cut to a bounded size
@@ -185,11 +189,21 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     homes = stored(active.select("anchor", "set_id", "size").repartitionByRange("anchor", "set_id").sortWithinPartitions("anchor", "set_id")
                    .mapInArrow(cut, "set_id long, home long"), "groups")
 
-    # the matrix, and the groups whose union of tokens holds enough of a set's
-    placed = shared.join(homes, "set_id").select("token", "set_id", "home")
+    # The matrix, and the groups whose union of tokens holds enough of a set's. Tokens found in many groups
+    # are left out and the bound is lowered by their number; sets with too many of them ask with all tokens.
+    placed = stored(shared.join(homes, "set_id").select("token", level.alias("level"), "set_id", "home"), "placed-tokens")
     matrix = placed.select("token", F.col("home").alias("group")).distinct()
-    visits = stored(placed.join(matrix, "token").where("group != home").groupBy("set_id", "group", level.alias("level"))
-                    .agg(F.count("*").alias("n")).where(enough).select("set_id", "group").distinct().join(active.select("set_id", "size"), "set_id").select("set_id", "group", "size"), "visits")
+    reach = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
+    asked = placed.join(reach, "token", "left").withColumn("wide", F.coalesce(F.col("groups") > WIDE, F.lit(False)))
+    needs = (asked.groupBy("set_id", "level").agg(F.sum(F.col("wide").cast("int")).alias("wide_tokens"), F.count("*").alias("n"))
+             .where(F.col("n") >= needed)
+             .select("set_id", "level", (needed > F.col("wide_tokens")).alias("narrow"),
+                     F.when(needed > F.col("wide_tokens"), needed - F.col("wide_tokens")).otherwise(needed).alias("need")))
+    asking = (asked.where("groups > 1").join(needs, ["set_id", "level"]).where("not (narrow and wide)")
+              .select("token", "set_id", "level", "home", "need"))
+    visits = stored(asking.join(matrix, "token").where("group != home").groupBy("set_id", "group", "level", "need")
+                    .agg(F.count("*").alias("n")).where("n >= need").select("set_id", "group").distinct()
+                    .join(active.select("set_id", "size"), "set_id"), "visits")
 
     # a group with many visitors is opened in several places, each with all members and a part of the visitors
     parts = visits.groupBy("group").agg(F.ceil(F.sum("size") / GROUP_NGRAMS).cast("int").alias("parts"))
