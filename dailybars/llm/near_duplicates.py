@@ -175,19 +175,18 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     # groups: sets in the order of the smallest set they share a token with, cut to a bounded size
     active = stored(active.join(sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("n_shingles").alias("size"), F.min("doc_id").alias("first_doc")), "set_id"), "active-sets")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, total = TaskContext.get().partitionId() << 32, 0, 0
+    def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            groups = []
-            for size in batch.column("size").to_pylist():
-                if total and total + size > GROUP_NGRAMS:
-                    number, total = number + 1, 0
-                total += size
-                groups.append(part + number)
-            yield pa.record_batch({"set_id": batch.column("set_id"), "home": pa.array(groups, pa.int64())})
-
-    homes = stored(active.select("anchor", "set_id", "size").repartitionByRange("anchor", "set_id").sortWithinPartitions("anchor", "set_id")
-                   .mapInArrow(cut, "set_id long, home long"), "groups")
+            upto = np.cumsum(batch.column("size").to_numpy()) + total
+            total = int(upto[-1]) if len(upto) else total
+            yield pa.record_batch({"set_id": batch.column("set_id"), "task": pa.array(np.full(len(upto), part), pa.int32()), "upto": pa.array(upto)})
+
+    counted = stored(active.select("anchor", "set_id", "size").repartitionByRange("anchor", "set_id").sortWithinPartitions("anchor", "set_id")
+                     .mapInArrow(count_up, "set_id long, task int, upto long"), "set-order")
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
+    offsets = counted.groupBy("task").agg(F.max("upto").alias("all")).select("task", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("before"))
+    homes = stored(counted.join(offsets, "task").select("set_id", F.floor((F.col("before") + F.col("upto")) / GROUP_NGRAMS).alias("home")), "groups")
 
     # The matrix, and the groups whose union of tokens holds enough of a set's. Tokens found in many groups
     # are left out and the bound is lowered by their number; sets with too many of them ask with all tokens.
