@@ -25,7 +25,7 @@ from dailybars.workspace import new_run_dir
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Characters of text after which a block closes; one text may be longer.
-BLOCK_CHARS = 1 << 23
+BLOCK_CHARS = 3 << 22
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -67,12 +67,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
             rank = np.empty(len(places), np.int64)
             rank[order] = np.arange(len(places))
             content = b"".join([len(keys).to_bytes(8, "little"), numbers.tobytes(), _planes(rank[flat])])
-            block = hashlib.sha256(content + "\0".join(places).encode()).hexdigest()[:32]
+            block = int.from_bytes(hashlib.sha256(content + "\0".join(places).encode()).digest()[:8], "little", signed=True)
             write_shared(f"{path}/{block}.positions", content)
             pieces, step = np.array(list(places) or [""], dtype=object)[order if len(places) else [0]], 50_000
             for first in range(0, len(pieces), step):
                 part = pieces[first:first + step]
-                yield pa.record_batch({"block": pa.array([block] * len(part)), "place": pa.array(np.arange(first, first + len(part)), pa.int32()),
+                yield pa.record_batch({"block": pa.array(np.full(len(part), block)), "place": pa.array(np.arange(first, first + len(part)), pa.int32()),
                                        "piece": pa.array([p.encode() for p in part], pa.binary())})
 
         keys, codes, places, size = [], [], {}, 0
@@ -123,9 +123,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
                          "ids": pa.array(found, pa.binary())})
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    pieces = rows.mapInArrow(explode, "block string, place int, piece binary")
+    pieces = rows.mapInArrow(explode, "block long, place int, piece binary")
     encoded = (pieces.repartition("piece").sortWithinPartitions("piece")
-               .mapInArrow(encode, "block string, place int, ids binary"))
+               .mapInArrow(encode, "block long, place int, ids binary"))
     return encoded.groupBy("block").applyInArrow(assemble, "doc_id long, n_tokens long, ids binary")
 
 

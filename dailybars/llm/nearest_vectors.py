@@ -89,9 +89,10 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, curves: int
     number take no part, nor do null keys. Of rows that repeat a key, the least vector counts.
     """
     odd = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    valid = stored(table.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v"))
+    valid = stored(table.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v"),
+                                F.coalesce(is_query, F.lit(False)).alias("query"))
                    .where("vec_id is not null and v is not null").where(~odd & F.exists("v", lambda x: x != 0))
-                   .groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("query", F.coalesce(is_query, F.lit(False))), "vectors")
+                   .groupBy("vec_id").agg(F.min("v").alias("v"), F.max("query").alias("query")), "vectors")
     size = valid.agg(F.max(F.size("v"))).first()[0] or 1
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,7 +59,7 @@ class WaveletMatrix:
         block = end // (8 * BLOCK)
         padded = np.concatenate([plane, np.zeros(2 * BLOCK, np.uint8)])
         rest = np.unpackbits(padded[block[:, None] * BLOCK + np.arange(BLOCK)], axis=1)
-        return self._ranks[level][block] + (rest * (np.arange(8 * BLOCK) < (end % (8 * BLOCK))[:, None])).sum(axis=1)
+        return self._ranks[level][block] + (rest * (np.arange(8 * BLOCK) < (end % (8 * BLOCK))[:, None])).sum(axis=1, dtype=np.int64)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The tokens at ``positions``."""
