@@ -108,7 +108,7 @@ def daily_market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_securities_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day, an estimate of distinct securities with complete bars, and the exact row count."""
+    """Per day, the number of distinct securities with complete bars, and of rows."""
     return analytics.approx_distinct_securities_per_day(
         cleaning.drop_incomplete(_bars(spark, tables_dir)))
 

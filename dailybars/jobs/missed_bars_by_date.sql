@@ -1,8 +1,8 @@
 WITH fp AS (
   SELECT CAST(try_strptime(trim(source_date), '%Y-%m-%d') AS DATE) AS d,
-         min(timezone('UTC', CAST(CASE WHEN length(trim(datetime_of_processing)) = 10
+         max(timezone('UTC', CAST(CASE WHEN length(trim(datetime_of_processing)) = 10
                                        THEN trim(datetime_of_processing) || ' 00:00:00'
-                                       ELSE trim(datetime_of_processing) END AS TIMESTAMP))) AS first_processed
+                                       ELSE trim(datetime_of_processing) END AS TIMESTAMP))) AS last_processed
   FROM process_ledger GROUP BY 1
 ),
 b AS (
@@ -11,10 +11,10 @@ b AS (
          ingested_at, TradedVolume, ISIN
   FROM price_bars
 )
-SELECT b.d AS source_date, first_processed, count(*) AS n_rows,
-       count(*) FILTER (WHERE ingested_at > first_processed) AS n_missed_rows,
-       CAST(sum(TradedVolume) FILTER (WHERE ingested_at > first_processed) AS BIGINT) AS missed_volume,
-       count(DISTINCT ISIN) FILTER (WHERE ingested_at > first_processed) AS n_isins_missed
+SELECT b.d AS source_date, last_processed, count(*) AS n_rows,
+       count(*) FILTER (WHERE ingested_at > last_processed) AS n_missed_rows,
+       CAST(sum(TradedVolume) FILTER (WHERE ingested_at > last_processed) AS BIGINT) AS missed_volume,
+       count(DISTINCT ISIN) FILTER (WHERE ingested_at > last_processed) AS n_isins_missed
 FROM b JOIN fp ON b.d = fp.d
-GROUP BY b.d, first_processed
-HAVING count(*) FILTER (WHERE ingested_at > first_processed) > 0
+GROUP BY b.d, last_processed
+HAVING count(*) FILTER (WHERE ingested_at > last_processed) > 0

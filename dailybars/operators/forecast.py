@@ -65,6 +65,8 @@ def next_day_volume_forecast(report: DataFrame, holdout_days: int = 5, cols: Bar
              .when(F.col("next_date") > cut, F.lit("holdout"))
              .otherwise(F.lit("train")))
     labelled = feats.withColumn("split", split)
+    if not labelled.where("split = 'train' and label is not null").limit(1).count():  # too short a history to fit
+        return labelled.select(*out_cols, F.lit(None).cast("bigint").alias("forecast_next_volume"), "split")
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     model = LinearRegression(featuresCol="features", labelCol="label", solver="normal",
                              regParam=0.01, elasticNetParam=0.0).fit(

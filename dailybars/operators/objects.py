@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dailybars.columns import LEDGER_DATE_FORMAT, LedgerColumns
 from dailybars.functions.dates import calendar_days, iso_date_prefix, parse_utc_timestamp, utc_date
-from dailybars.plans.ledger import first_processed_by_date
+from dailybars.plans.ledger import first_processed_by_date, last_processed_by_date
 
 LEDGER = LedgerColumns()
 KEY, SIZE, MODIFIED = "key", "size_bytes", "last_modified"
@@ -117,18 +117,18 @@ def late_objects_missed(objects: DataFrame, ledger: DataFrame,
 def missed_bars_by_date(bars: DataFrame, ledger: DataFrame, cols: LedgerColumns = LEDGER,
                         key_col: str = "source_key", landed_col: str = "ingested_at",
                         volume_col: str = "TradedVolume", isin_col: str = "ISIN") -> DataFrame:
-    """Per source date the ledger recorded: bar rows (and volume) that landed after it was first processed.
+    """Per source date the ledger recorded: bar rows (and volume) that landed after it was last processed.
 
-    Those rows never reached a report, because later runs skip recorded
-    dates.  The per-date processing times are one row per calendar day, so
+    Those rows never reached a report: a gap in the ledger makes later runs read
+    recorded dates again, but no run came after these rows.  The per-date processing times are one row per calendar day, so
     adaptive execution broadcasts them against the bars.
     """
-    first_processed = first_processed_by_date(ledger, cols).drop("n_records")
-    missed = F.col(landed_col) > F.col("first_processed")
+    last_processed = last_processed_by_date(ledger, cols)
+    missed = F.col(landed_col) > F.col("last_processed")
     return (
         bars.select(iso_date_prefix(F.col(key_col)).alias("source_date"), landed_col, volume_col, isin_col)
-        .join(first_processed, "source_date")
-        .groupBy("source_date", "first_processed")
+        .join(last_processed, "source_date")
+        .groupBy("source_date", "last_processed")
         .agg(F.count(F.lit(1)).alias("n_rows"),
              F.count_if(missed).alias("n_missed_rows"),
              F.sum(F.when(missed, F.col(volume_col))).alias("missed_volume"),

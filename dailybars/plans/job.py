@@ -51,6 +51,9 @@ class JobSpec:
     report_columns: ReportColumns = field(default_factory=ReportColumns)
     source_header: tuple[str, ...] | None = None
     source_folder: str = "{date}"
+    source_encoding: str = "utf-8"
+    source_separator: str = ","
+    source_multi_line: bool = True  # quoted fields may hold line breaks; each file is then read by one task
     source_format: str = "csv"
     output_layout: str = "stamped"
     change_basis: str = "open"
@@ -78,17 +81,16 @@ def plan_run(spark: SparkSession, ledger: DataFrame | None, first_date, as_of,
 
 
 def rows_of_dates(bars: DataFrame, dates: list[str], key_col: str = "source_key") -> DataFrame:
-    """Rows read from objects under any of the given date prefixes (all columns, repeats kept).
+    """Rows read from objects under any of the given ``yyyy-MM-dd`` prefixes (all columns, repeats kept).
 
-    The prefix tests reach the Parquet scan as pushed string filters.
+    The range from the first to the last date reaches the Parquet scan as a
+    pushed filter; a set look-up then keeps the listed dates, however many.
     """
     if not dates:
         return bars.limit(0)
-    cond = None
-    for d in dates:
-        c = F.col(key_col).startswith(d)
-        cond = c if cond is None else cond | c
-    return bars.where(cond)
+    key, last = F.col(key_col), max(dates)
+    after = last[:-1] + chr(ord(last[-1]) + 1)  # the first text after all that start with the last date
+    return bars.where((key >= min(dates)) & (key < after) & F.substring(key, 1, 10).isin(dates))
 
 
 def report_for_run(bars: DataFrame, plan: RunPlan, run_ts: str | None = None,
@@ -150,7 +152,8 @@ def run_incremental_job(spark: SparkSession, spec: JobSpec, as_of: dt.date,
     if spec.source_format == "csv":
         header = list(spec.source_header) if spec.source_header else None
         bars = read_dated_bars(spark, spec.source.uri, plan.read_dates, header, spec.bar_columns,
-                               folder=spec.source_folder)
+                               spec.source_encoding, spec.source_folder, sep=spec.source_separator,
+                               multi_line=spec.source_multi_line)
     else:
         bars = read_dated_table(spark, spec.source.uri, plan.read_dates, spec.bar_columns,
                                 spec.source_format)
@@ -184,6 +187,9 @@ def spec_from_config(config: dict) -> JobSpec:
         report_columns=ReportColumns(**report_names),
         source_header=tuple(src["header"]) if src.get("header") else None,
         source_folder=src.get("folder", "{date}"),
+        source_encoding=src.get("encoding", "utf-8"),
+        source_separator=src.get("separator", ","),
+        source_multi_line=src.get("multi_line", True),
         source_format=src.get("format", "csv"),
         output_layout=tgt.get("layout", "stamped"),
         change_basis=tgt.get("change_basis", "open"),

@@ -139,6 +139,13 @@ def first_processed_by_date(ledger: DataFrame, cols: LedgerColumns = LEDGER) ->
     )
 
 
+def last_processed_by_date(ledger: DataFrame, cols: LedgerColumns = LEDGER) -> DataFrame:
+    """Per recorded date: when a run last recorded it (UTC). Unreadable dates are skipped."""
+    day = F.try_to_date(F.trim(F.col(cols.source_date)), LEDGER_DATE_FORMAT)
+    return (ledger.select(day.alias("source_date"), processing_instant(F.col(cols.processed_at)).alias("_at"))
+            .where(F.col("source_date").isNotNull()).groupBy("source_date").agg(F.max("_at").alias("last_processed")))
+
+
 def date_scalars(ledger: DataFrame, first_date, cols: LedgerColumns = LEDGER) -> DataFrame:
     """Per ledger row: the date, the day before, its offset from ``first_date`` and formatted texts."""
     day = _strict_date(F.trim(F.col(cols.source_date)), "ledger date")

@@ -9,6 +9,10 @@ then typed by the same rules as landing lines.
 
 from __future__ import annotations
 
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +36,29 @@ def _condition(e: AnalysisException) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system behind it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath, fs = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, under the session's settings (a root's endpoint and credentials among them).
+
+    A new instance: the one that Hadoop keeps per bucket may have been made under other settings.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    hpath = hadoop.Path(path)
+    return hpath, hadoop.FileSystem.newInstance(hpath.toUri(), spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    hpath, fs = _file_system(spark, pattern)
+    return bool(fs.globStatus(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a single file rather than a folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
@@ -140,28 +157,34 @@ def discover_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
     firsts = (lines.where(F.col("block") == 0).groupBy("file")
               .agg(F.min_by("value", "rid").alias("header")))
     groups = firsts.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    return {r["header"].rstrip("\r"): r["files"] for r in groups}
+    return {r["header"].rstrip("\r"): [_literal_path(f) for f in r["files"]] for r in groups}
+
+
+def _literal_path(uri: str) -> str:
+    """The path to read for a listed file: its URI decoded, and the characters that globs use escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
 def read_bar_files(spark: SparkSession, pattern: str, header: list[str] | None = None,
                    cols: BarColumns = BARS, encoding: str = "utf-8",
-                   columns: list[str] | None = None) -> DataFrame:
+                   columns: list[str] | None = None, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Read bar CSV files into ``columns`` (default: the report's nine), typed.
 
     With a declared ``header`` every file must carry it (a differing header
     fails the scan instead of silently shifting values).  Without one, the
     files are grouped by their header, each group is scanned with its own
-    columns, and the groups are combined by column name.
+    columns, and the groups are combined by column name.  A report column
+    that no file carries is an error, not a column of nulls.
     """
     if header is not None:
-        groups = {",".join(header): [pattern]}
+        groups = {sep.join(header): [pattern]}
     else:
         groups = discover_headers(spark, pattern)
     frames = []
     for header_text, files in groups.items():
-        names = [n.strip() for n in header_text.lstrip("\ufeff").split(",")]
+        names = [n.strip() for n in next(csv.reader([header_text.lstrip("\ufeff")], delimiter=sep, skipinitialspace=True), [""])]
         # Discovered groups share their exact header text, so binding by position is safe.
-        scan = read_csv(spark, files, encoding=encoding, schema=text_schema(names),
+        scan = read_csv(spark, files, sep=sep, encoding=encoding, multi_line=multi_line, schema=text_schema(names),
                         check_header=header is not None)
         frames.append(null_tokens(scan))
     wanted = columns or cols.source_columns
@@ -170,6 +193,9 @@ def read_bar_files(spark: SparkSession, pattern: str, header: list[str] | None =
     combined = frames[0]
     for f in frames[1:]:
         combined = combined.unionByName(f, allowMissingColumns=True)
+    absent = [c for c in cols.source_columns if c in wanted and c not in combined.columns]
+    if absent:
+        raise SourceRootError(f"no file matching {pattern} has the columns {', '.join(absent)}")
     for c in wanted:
         if c not in combined.columns:
             combined = combined.withColumn(c, F.lit(None).cast("string"))
@@ -189,7 +215,7 @@ def empty_bars(spark: SparkSession, cols: BarColumns = BARS, columns: list[str]
 
 def read_dated_bars(spark: SparkSession, root: str, dates: list[str], header: list[str] | None = None,
                     cols: BarColumns = BARS, encoding: str = "utf-8", folder: str = "{date}",
-                    columns: list[str] | None = None) -> DataFrame:
+                    columns: list[str] | None = None, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """All bars of the given dates as one typed table.
 
     Dates without files are skipped; no files at all gives an empty table
@@ -198,16 +224,9 @@ def read_dated_bars(spark: SparkSession, root: str, dates: list[str], header: li
     """
     if not path_exists(spark, root):
         raise SourceRootError(f"source root {root} does not exist")
-    if not dates:
+    if not dates or not any_match(spark, pattern := date_glob(root, dates, folder)):
         return empty_bars(spark, cols, columns)
-    try:
-        bars = read_bar_files(spark, date_glob(root, dates, folder), header, cols, encoding, columns)
-        bars.schema  # resolves the file listing now
-        return bars
-    except AnalysisException as e:
-        if _condition(e) == "PATH_NOT_FOUND":
-            return empty_bars(spark, cols, columns)
-        raise
+    return read_bar_files(spark, pattern, header, cols, encoding, columns, sep, multi_line)
 
 
 def read_dated_table(spark: SparkSession, path: str, dates: list[str], cols: BarColumns = BARS,

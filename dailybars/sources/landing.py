@@ -28,10 +28,11 @@ MISSING_TOKENS = ["NA", "null", "NaN", "N/A", "None", "#N/A", "-nan", "n/a", "NU
 # Columns a parsed landing line exposes, as text: the delivered bar columns and a venue.
 SCAN_COLUMNS = FULL_BAR_COLUMNS + ["Venue"]
 
-# A comma, then either a double-quoted field (with doubled quotes inside,
-# optionally padded by spaces) or an unquoted run of non-commas.  Matched
-# against the line with a comma in front, so every field is one match.
-FIELD_PATTERN = r',( *"(?:[^"]|"")*" *|[^,]*)'
+# A comma, then a double-quoted part if there is one (doubled quotes inside,
+# optionally padded by spaces), then anything up to the next comma.  Matched
+# against the line with a comma in front, so every field is one match.  The
+# possessive repeats never step back, so fields of any length parse.
+FIELD_PATTERN = r',((?: *"(?:[^"]++|"")*+")?+[^,]*+)'
 
 # A plain decimal number, optionally signed or with an exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -52,18 +53,23 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
-def field_value(raw: Column) -> Column:
-    """A field's value: quotes removed (a doubled quote is one quote), unquoted text trimmed."""
+def unquoted(raw: Column) -> Column:
+    """A field's text: quotes removed (a doubled quote is one quote), unquoted text trimmed."""
     t = F.trim(raw)
     quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
     inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(t)
+    return F.when(quoted, inner).otherwise(t)
+
+
+def field_value(raw: Column) -> Column:
+    """A field's value: its unquoted text, or null where that is empty or stands for a missing value."""
+    value = unquoted(raw)
     return F.when((value == "") | value.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
 def header_names(line: Column) -> Column:
     """A header line's column names in file order."""
-    return F.transform(F.split(clean_line(line), ",", -1), lambda n: F.trim(n))
+    return F.transform(split_fields(clean_line(line)), lambda n: F.trim(unquoted(n)))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def _headers_for_join(lines: DataFrame, max_bytes: int) -> DataFrame:
     """
     headers = _headers(lines)
     size = (lines.where(F.col(LINE_NO) == 1)
-            .agg(F.sum(F.length(LINE) + F.length(KEY) + F.lit(64))).first()[0] or 0)
+            .agg(F.sum(F.octet_length(LINE) + F.octet_length(KEY) + F.lit(64))).first()[0] or 0)
     return F.broadcast(headers) if size <= max_bytes else headers
 
 

@@ -2,8 +2,8 @@
 
 Jobs that must leave a table behind (quarantines, stream sinks, staged
 outputs) write it under the folder the cluster names in
-``spark.checkpoint.dir``, which every executor can reach.  The library never
-falls back to a machine-local folder: without that setting it raises.
+``spark.checkpoint.dir``, which every executor can reach.  Without that setting such jobs
+raise; :func:`materialize` alone then keeps its rows in Spark's storage instead.
 """
 
 from __future__ import annotations

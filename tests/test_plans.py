@@ -37,7 +37,7 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = plan_text(bars.date_cutoff(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(Date,2025-03-03\)", plan)
     plan = plan_text(bars.dated_scan(spark, sf001))
-    assert "StringStartsWith(source_key,2025-03-08)" in plan
+    assert "GreaterThanOrEqual(source_key,2025-03-08)" in plan and "LessThan(source_key," in plan
     plan = plan_text(objects.list_by_prefix(spark, sf001))
     assert "StringStartsWith(key,2025-03-10)" in plan
 
