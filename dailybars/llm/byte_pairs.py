@@ -25,7 +25,7 @@ from dailybars.workspace import new_run_dir
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Characters of text after which a block closes; one text may be longer.
-BLOCK_CHARS = 3 << 22
+BLOCK_CHARS = 1 << 24
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -96,27 +96,45 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
 
         ranks, pattern = shared.value
         encoding = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        last, ids = None, b""
+        last, ids = None, np.zeros(0, np.uint32)
+        blocks, places, found = [], [], []
+
+        def close() -> pa.RecordBatch:
+            """One row per block: how many pieces, their places, their numbers of ids, and the ids."""
+            block, place, sizes = np.concatenate(blocks), np.concatenate(places), np.fromiter(map(len, found), np.int64, len(found))
+            order = np.argsort(block, kind="stable")
+            flat = gather_ragged(np.concatenate(found), (np.cumsum(sizes) - sizes)[order], sizes[order])
+            block, place, sizes = block[order], place[order], sizes[order]
+            cuts, ends = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])), np.concatenate([[0], np.cumsum(sizes)])
+            packs = [np.concatenate([[b - a], place[a:b], sizes[a:b], flat[ends[a]:ends[b]]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            blocks.clear(), places.clear(), found.clear()
+            return pa.record_batch({"block": pa.array(block[cuts[:-1]]), "numbers": pa.array(list(map(len, packs)), pa.int32()),
+                                    "content": pa.array(list(map(_planes, packs)), pa.binary())})
+
         for batch in batches:  # equal pieces follow each other
-            found = []
             for piece in batch.column("piece").to_pylist():
                 if piece != last:
-                    last, ids = piece, np.array(encoding.encode_ordinary(piece.decode()), "<u4").tobytes()
+                    last, ids = piece, np.array(encoding.encode_ordinary(piece.decode()), np.uint32)
                 found.append(ids)
-            yield pa.record_batch({"block": batch.column("block"), "place": batch.column("place"), "ids": pa.array(found, pa.binary())})
+            blocks.append(batch.column("block").to_numpy())
+            places.append(batch.column("place").to_numpy())
+            if len(found) >= 100_000:
+                yield close()
+        if found:
+            yield close()
 
     def assemble(table: pa.Table) -> pa.Table:
         content = read_shared(f"{path}/{table.column('block')[0].as_py()}.positions")
         rows = int.from_bytes(content[:8], "little")
         known, keys, counts = np.frombuffer(content, "<i8", 3 * rows, 8).reshape(3, rows)
         flat = _numbers(content[8 + 24 * rows:], int(counts.sum()))
-        ids = table.column("ids").to_pylist()
-        place = table.column("place").to_numpy()
-        ordered = [b""] * len(ids)
-        for at, found in zip(place.tolist(), ids, strict=True):
-            ordered[at] = found
-        lengths = np.fromiter(map(len, ordered), np.int64, len(ordered)) // 4
-        tokens, begins = np.frombuffer(b"".join(ordered), "<u4"), np.cumsum(lengths) - lengths
+        packs = [_numbers(c, n) for c, n in zip(table.column("content").to_pylist(), table.column("numbers").to_pylist(), strict=True)]
+        pieces = [int(p[0]) for p in packs]
+        place = np.concatenate([p[1:n + 1] for p, n in zip(packs, pieces, strict=True)])
+        sizes = np.concatenate([p[n + 1:2 * n + 1] for p, n in zip(packs, pieces, strict=True)]).astype(np.int64)
+        tokens = np.concatenate([p[2 * n + 1:] for p, n in zip(packs, pieces, strict=True)])
+        begins, lengths = np.empty(len(place), np.int64), np.empty(len(place), np.int64)
+        begins[place], lengths[place] = np.cumsum(sizes) - sizes, sizes
         ends = np.cumsum(counts)
         found = [gather_ragged(tokens, begins[c], lengths[c]).tobytes() for c in (flat[e - n:e] for e, n in zip(ends, counts, strict=True))]
         return pa.table({"doc_id": pa.array(keys, mask=known == 0), "n_tokens": pa.array([len(f) // 4 for f in found], pa.int64()),
@@ -125,7 +143,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     pieces = rows.mapInArrow(explode, "block long, place int, piece binary")
     encoded = (pieces.repartition("piece").sortWithinPartitions("piece")
-               .mapInArrow(encode, "block long, place int, ids binary"))
+               .mapInArrow(encode, "block long, numbers int, content binary"))
     return encoded.groupBy("block").applyInArrow(assemble, "doc_id long, n_tokens long, ids binary")
 
 
