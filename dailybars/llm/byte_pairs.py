@@ -27,6 +27,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Characters of text after which a block closes; one text may be longer.
 BLOCK_CHARS = 1 << 24
 
+#: Bytes of ids after which a block's documents go out, and rows that are decoded together: they bound a task's memory.
+SENT_BYTES, DECODED_ROWS = 1 << 20, 256
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file: base64 and a number per line."""
@@ -36,7 +39,7 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 def _planes(codes: np.ndarray) -> bytes:
     """Whole numbers below 2**32 as four planes of bytes, compressed: high bytes are nearly all alike."""
-    return pa.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+    return pa.compress(codes.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _numbers(content: bytes, count: int) -> np.ndarray:
@@ -64,7 +67,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
             known = np.array([k is not None for k in keys], np.int64)
             numbers = np.concatenate([known, np.array([k or 0 for k in keys], np.int64), counts])
             order = np.argsort(-np.bincount(flat, minlength=len(places)), kind="stable")  # frequent pieces get small numbers
-            rank = np.empty(len(places), np.int64)
+            rank = np.empty(len(places), "<u4")
             rank[order] = np.arange(len(places))
             content = b"".join([len(keys).to_bytes(8, "little"), numbers.tobytes(), _planes(rank[flat])])
             block = int.from_bytes(hashlib.sha256(content + "\0".join(places).encode()).digest()[:8], "little", signed=True)
@@ -123,22 +126,31 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
         if found:
             yield close()
 
-    def assemble(table: pa.Table) -> pa.Table:
-        content = read_shared(f"{path}/{table.column('block')[0].as_py()}.positions")
-        rows = int.from_bytes(content[:8], "little")
-        known, keys, counts = np.frombuffer(content, "<i8", 3 * rows, 8).reshape(3, rows)
-        flat = _numbers(content[8 + 24 * rows:], int(counts.sum()))
-        packs = [_numbers(c, n) for c, n in zip(table.column("content").to_pylist(), table.column("numbers").to_pylist(), strict=True)]
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packs, block = [], None
+        for batch in batches:
+            block = batch.column("block")[0].as_py()
+            packs += [_numbers(c, n) for c, n in zip(batch.column("content").to_pylist(), batch.column("numbers").to_pylist(), strict=True)]
         pieces = [int(p[0]) for p in packs]
         place = np.concatenate([p[1:n + 1] for p, n in zip(packs, pieces, strict=True)])
         sizes = np.concatenate([p[n + 1:2 * n + 1] for p, n in zip(packs, pieces, strict=True)]).astype(np.int64)
         tokens = np.concatenate([p[2 * n + 1:] for p, n in zip(packs, pieces, strict=True)])
         begins, lengths = np.empty(len(place), np.int64), np.empty(len(place), np.int64)
         begins[place], lengths[place] = np.cumsum(sizes) - sizes, sizes
-        ends = np.cumsum(counts)
-        found = [gather_ragged(tokens, begins[c], lengths[c]).tobytes() for c in (flat[e - n:e] for e, n in zip(ends, counts, strict=True))]
-        return pa.table({"doc_id": pa.array(keys, mask=known == 0), "n_tokens": pa.array([len(f) // 4 for f in found], pa.int64()),
-                         "ids": pa.array(found, pa.binary())})
+
+        content = read_shared(f"{path}/{block}.positions")
+        rows = int.from_bytes(content[:8], "little")
+        known, keys, counts = np.frombuffer(content, "<i8", 3 * rows, 8).reshape(3, rows)
+        flat = _numbers(content[8 + 24 * rows:], int(counts.sum()))
+        first, found, size = 0, [], 0
+        for last, (end, count) in enumerate(zip(np.cumsum(counts).tolist(), counts.tolist(), strict=True), 1):
+            own = flat[end - count:end]
+            found.append(gather_ragged(tokens, begins[own], lengths[own]).tobytes())
+            size += len(found[-1])
+            if size >= SENT_BYTES or last == rows:
+                yield pa.record_batch({"doc_id": pa.array(keys[first:last], mask=known[first:last] == 0),
+                                       "n_tokens": pa.array([len(f) // 4 for f in found], pa.int64()), "ids": pa.array(found, pa.binary())})
+                first, found, size = last, [], 0
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     pieces = rows.mapInArrow(explode, "block long, place int, piece binary")
@@ -157,7 +169,9 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = shared.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(look_up, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                texts = [b"".join(map(look_up, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
