@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,31 +29,22 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.header_layouts(_lines(spark, tables_dir))
 
 
-def write_validated_lines(validated: DataFrame, bars_path: str, quarantine_path: str) -> None:
-    """Append accepted lines to a typed bars table and the rest, with status and raw text, to a quarantine."""
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (validated.where(F.col("status") == "ok").drop("status")
-         .write.mode("append").parquet(bars_path))
-        (validated.where(F.col("status") != "ok")
-         .select(ops.KEY, ops.LINE_NO, "status", ops.LINE)
-         .write.mode("append").parquet(quarantine_path))
-    finally:
-        validated.unpersist()
+def write_validated_lines(validated: DataFrame, path: str) -> None:
+    """Append all lines in one pass: accepted ones as typed bars under ``accepted=true``, the rest under ``accepted=false``."""
+    (validated.withColumn("accepted", F.col("status") == "ok")
+     .write.mode("append").partitionBy("accepted").parquet(path))
 
 
 def landing_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every landing line, load good ones as bars and quarantine the rest.
 
-    Returns the status of every non-blank data line, read back from the two
-    written tables, so accepted plus quarantined lines account for them all.
+    Returns the status of every non-blank data line, read back from the written
+    table, whose two parts together account for them all.
     """
-    run = new_run_dir(spark, "landing")
-    bars_path, quarantine_path = f"{run}/bars", f"{run}/quarantine"
-    write_validated_lines(ops.validate_landing_lines(_lines(spark, tables_dir)), bars_path, quarantine_path)
-    accepted = spark.read.parquet(bars_path).select(ops.KEY, ops.LINE_NO, F.lit("ok").alias("status"), ops.LINE)
-    rejected = spark.read.parquet(quarantine_path).select(ops.KEY, ops.LINE_NO, "status", ops.LINE)
-    return accepted.unionByName(rejected)
+    path = f"{new_run_dir(spark, 'landing')}/lines"
+    validated = ops.validate_landing_lines(_lines(spark, tables_dir))
+    write_validated_lines(validated, path)
+    return spark.read.schema(validated.schema).parquet(path).select(ops.KEY, ops.LINE_NO, "status", ops.LINE)
 
 
 def landing_vs_bars_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,16 +90,31 @@ def date_cutoff(df: DataFrame, cutoff: str, date_col: str = BARS.date) -> DataFr
     return df.where(F.col(date_col) >= F.lit(cutoff))
 
 
+def row_digest(bars: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that stand for all columns of a row when rows are compared.
+
+    Rows that grouping treats as equal have equal digests: two nulls, two NaN
+    values, or zeros of either sign.  The hash skips nulls, so which columns
+    are null is hashed as well.  The hashes take the columns in opposite
+    orders; two different rows share both about once in 2**128 pairs.
+    """
+    values = [F.col(f"`{c}`") for c in bars.columns]
+    parts = values + [v.isNull() for v in values]
+    return [F.xxhash64(*parts).alias("_digest_1"), F.xxhash64(*reversed(parts)).alias("_digest_2")]
+
+
 def duplicate_bars(bars: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rows delivered more than once, identical in every column, with their copy count.
 
-    Grouping treats two nulls, and two NaN values, as equal.  The partial
-    aggregate collapses repeats before the shuffle, so a busy security does
-    not concentrate raw rows in one task.
+    Two nulls, and two NaN values, count as equal.  Only the kept columns and
+    a digest of the whole row are shuffled.  The partial aggregate collapses
+    repeats before that, so a busy security does not concentrate raw rows in
+    one task.
     """
     keep = keep or ["ISIN", "Date", "Time", "StartPrice", "TradedVolume", "source_key"]
+    slim = bars.select(*keep, *row_digest(bars))
     return (
-        bars.groupBy(*bars.columns)
+        slim.groupBy(*slim.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(*keep, "copies")
@@ -109,15 +124,16 @@ def duplicate_bars(bars: DataFrame, keep: list[str] | None = None) -> DataFrame:
 CORRECTION_SUFFIX = "_corr.csv"
 
 
-def corrected_bars(bars: DataFrame, cols: BarColumns = BARS,
-                   key_col: str = "source_key") -> DataFrame:
+def corrected_bars(bars: DataFrame, cols: BarColumns = BARS, key_col: str = "source_key",
+                   keep: list[str] | None = None) -> DataFrame:
     """Apply redelivered corrections, then drop exact repeats.
 
     A correction object's key ends in ``_corr.csv``; its original is the same
     key without ``_corr``.  A row of an original object is dropped when its
     correction object holds a row for the same security, date and time.
     Rows identical in every column are then kept once.  Running it twice
-    gives the same rows.
+    gives the same rows.  With ``keep``, only those columns are returned, and
+    only they and a digest of the whole row are shuffled to find repeats.
     """
     key = F.col(key_col)
     is_correction = key.endswith(CORRECTION_SUFFIX)
@@ -130,8 +146,12 @@ def corrected_bars(bars: DataFrame, cols: BarColumns = BARS,
         .select(original_key.alias(key_col), cols.isin, cols.date, cols.time)
         .distinct()
     )
-    kept = bars.join(corrected, on=[key_col, cols.isin, cols.date, cols.time], how="left_anti")
-    return kept.dropDuplicates().select(*bars.columns)
+    join_keys = [key_col, cols.isin, cols.date, cols.time]
+    if keep is None:
+        return bars.join(corrected, on=join_keys, how="left_anti").dropDuplicates().select(*bars.columns)
+    slim = bars.select(*dict.fromkeys([*join_keys, *keep]), *row_digest(bars))
+    kept = slim.join(corrected, on=join_keys, how="left_anti")
+    return kept.select(*keep, "_digest_1", "_digest_2").dropDuplicates().select(*keep)
 
 
 def price_sanity_violations(bars: DataFrame, cols: BarColumns = BARS,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dailybars.columns import BarColumns, ReportColumns
 from dailybars.functions.dates import utc_date
-from dailybars.operators.cleaning import corrected_bars, incomplete_condition
+from dailybars.operators.cleaning import corrected_bars, incomplete_condition, row_digest
 from dailybars.operators.daily import daily_report
 
 BARS = BarColumns()
@@ -20,25 +20,33 @@ def bar_quality_by_day(bars: DataFrame, cols: BarColumns = BARS,
                        ingested_col: str = "ingested_at") -> DataFrame:
     """Per trading date: rows, incomplete, repeated, zero-price, unpadded-time and late rows.
 
-    Identical rows are first collapsed with their count (partial aggregation
-    does most of it before the shuffle); every flag is then weighted by that
+    Each row shrinks to its date, its flags and a digest of all its columns.
+    Identical rows are then collapsed with their count (partial aggregation
+    does most of it before the shuffle); every flag is weighted by that
     count, and the repeats beyond the first copy are ``count - 1``.
     """
-    distinct_rows = bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
     trade_day = F.try_to_date(F.col(cols.date), "yyyy-MM-dd")
-    late = utc_date(F.col(ingested_col)) > trade_day
+    flags = {
+        "n_incomplete": incomplete_condition(bars, cols),
+        "n_zero_price": F.col(cols.start_price) == 0,
+        "n_unpadded_time": ~F.col(cols.time).rlike(PADDED_TIME),
+        "n_late": utc_date(F.col(ingested_col)) > trade_day,
+    }
+    slim = bars.select(cols.date, *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()],
+                       *row_digest(bars))
+    distinct_rows = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
 
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(F.lit(0)))
+    def weighted(name):
+        return F.sum(F.when(F.col(name), n).otherwise(F.lit(0))).alias(name)
 
     return distinct_rows.groupBy(cols.date).agg(
         F.sum(n).alias("n_rows"),
-        weighted(incomplete_condition(bars, cols)).alias("n_incomplete"),
+        weighted("n_incomplete"),
         F.sum(n - 1).alias("n_repeat_extra"),
-        weighted(F.col(cols.start_price) == 0).alias("n_zero_price"),
-        weighted(~F.col(cols.time).rlike(PADDED_TIME)).alias("n_unpadded_time"),
-        weighted(F.coalesce(late, F.lit(False))).alias("n_late"),
+        weighted("n_zero_price"),
+        weighted("n_unpadded_time"),
+        weighted("n_late"),
     )
 
 
@@ -134,7 +142,7 @@ def correction_report_changes(bars: DataFrame, cutoff: str | None, cols: BarColu
         return report.select(*keys, *[F.col(f"`{v}`").alias(f"{v}{suffix}") for v in values])
 
     delivered = side(daily_report(bars, cutoff, cols, rep), "_delivered")
-    corrected = side(daily_report(corrected_bars(bars, cols), cutoff, cols, rep), "_corrected")
+    corrected = side(daily_report(corrected_bars(bars, cols, keep=cols.source_columns), cutoff, cols, rep), "_corrected")
     joined = delivered.join(corrected, keys, "full_outer")
     changed = None
     for v in values:

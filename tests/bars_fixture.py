@@ -1,4 +1,4 @@
-"""Small bar tables built by the tests ; ``GOLDEN_BARS`` and ``GOLDEN_REPORT`` are known input and output of the report."""
+"""Small bar tables built by the tests; ``GOLDEN_BARS`` and ``GOLDEN_REPORT`` are known input and output of the report."""
 
 from pyspark.sql import SparkSession
 
