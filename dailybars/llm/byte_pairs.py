@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -52,7 +54,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     """``doc_id, n_tokens, ids`` for every row; ``ids`` are little-endian 32-bit numbers, without special tokens.
 
     Null texts are empty and have no ids. Rows may repeat. Positions lie in the shared work folder, one
-    file per block, named by its content: a task that runs again writes the same file or a new one.
+    file per block, named by its content and its place in the data: a task that runs again writes the same
+    file or a new one, and blocks of equal content stay apart.
     """
     path = new_run_dir(docs.sparkSession, "pieces")
     shared = docs.sparkSession.sparkContext.broadcast((ranks, pattern))
@@ -61,6 +64,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
         import regex
 
         split = regex.compile(shared.value[1]).findall
+        task, closed = TaskContext.get().partitionId(), itertools.count()
 
         def close(keys: list, codes: list[np.ndarray], places: dict[str, int]) -> Iterator[pa.RecordBatch]:
             counts, flat = np.array([len(c) for c in codes], np.int64), np.concatenate(codes)
@@ -70,7 +74,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
             rank = np.empty(len(places), "<u4")
             rank[order] = np.arange(len(places))
             content = b"".join([len(keys).to_bytes(8, "little"), numbers.tobytes(), _planes(rank[flat])])
-            block = int.from_bytes(hashlib.sha256(content + "\0".join(places).encode()).digest()[:8], "little", signed=True)
+            own = f"{task} {next(closed)} ".encode()
+            block = int.from_bytes(hashlib.sha256(own + content + "\0".join(places).encode()).digest()[:8], "little", signed=True)
             write_shared(f"{path}/{block}.positions", content)
             pieces, step = np.array(list(places) or [""], dtype=object)[order if len(places) else [0]], 50_000
             for first in range(0, len(pieces), step):

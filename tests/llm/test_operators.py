@@ -132,6 +132,14 @@ def test_byte_pairs_match_the_library_and_decode(docs, nothing):
     assert byte_pairs.encode_texts(nothing, ranks).count() == 0
 
 
+def test_byte_pairs_keep_blocks_of_equal_content(spark, docs):
+    ranks = byte_pairs.load_ranks(str(folder() / "byte_bpe_50k.tiktoken"))
+    assert byte_pairs.encode_texts(docs.union(docs), ranks).count() == 2 * len(TEXTS)
+    word = "x" * 999 + " "  # each of the three rows fills a block
+    long = spark.range(1).selectExpr("1L as doc_id", f"repeat('{word}', {byte_pairs.BLOCK_CHARS // 1000 + 1}) as text", "explode(sequence(1, 3)) as copy")
+    assert [r.doc_id for r in byte_pairs.encode_texts(long, ranks).select("doc_id").collect()] == [1, 1, 1]
+
+
 def test_archive_round_trip(spark):
     pages = spark.createDataFrame([(3, "u3", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "a\r\nb", None), (4, "u4", ""), (5, "u", "x")],
                                   "page_id long, url string, html string")
