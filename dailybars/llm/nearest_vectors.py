@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,26 +86,35 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, curves: int
     """``query_id, rank, vec_id, score``: each query's ``k`` vectors of largest inner product, nearest first.
 
     ``is_query`` picks the queries from ``table`` by their ``vec_id``; every other vector is a candidate.
-    Vectors that are null, all zero, of another length than the longest, or hold a null or non-finite
-    number take no part, nor do null keys. Of rows that repeat a key, the least vector counts.
+    Vectors that are null, all zero, or hold a null or non-finite number take no part, nor do null keys.
+    A query is compared with the vectors of its own length. Of rows that repeat a key, the least vector counts.
     """
     odd = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = stored(table.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("v"),
                                 F.coalesce(is_query, F.lit(False)).alias("query"))
                    .where("vec_id is not null and v is not null").where(~odd & F.exists("v", lambda x: x != 0))
                    .groupBy("vec_id").agg(F.min("v").alias("v"), F.max("query").alias("query")), "vectors")
-    size = valid.agg(F.max(F.size("v"))).first()[0] or 1
 
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(5)
-        axes = [np.linalg.qr(random.standard_normal((size, min(DIMS, size))))[0] for _ in range(curves)]
-        shifts = random.random((curves, min(DIMS, size)))
+    def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
         for batch in batches:
-            x = batch.column("v").flatten().to_numpy().reshape(-1, size)
+            sizes = pc.list_value_length(batch.column("v"))
+            for size in pc.unique(sizes).to_pylist():
+                part = batch.filter(pc.equal(sizes, size))
+                yield size, part, part.column("v").flatten().to_numpy().reshape(-1, size)
+
+    # every length has curves of its own, numbered from length * curves
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        projections = {}
+        for size, batch, x in by_length(batches):
+            if size not in projections:
+                random = np.random.default_rng(5)
+                projections[size] = ([np.linalg.qr(random.standard_normal((size, min(DIMS, size))))[0] for _ in range(curves)],
+                                     random.random((curves, min(DIMS, size))))
+            axes, shifts = projections[size]
             unit = x / np.linalg.norm(x, axis=1, keepdims=True) * np.sqrt(size) / 8  # most projections fall within a cell of width 1
             for curve in range(curves):
                 cells = np.clip((unit @ axes[curve] + 0.5 + shifts[curve] / 4) * (1 << BITS) / 1.25, 0, (1 << BITS) - 1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(x), curve), pa.int32()), pa.array(hilbert_keys(cells, BITS))],
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(x), size * curves + curve), pa.int32()), pa.array(hilbert_keys(cells, BITS))],
                                                  names=[*batch.schema.names, "curve", "place"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +125,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, curves: int
                 rows = np.flatnonzero(curve == own)  # ascending runs
                 for first in range(rows[0], rows[-1] + 1, BLOCK_ROWS):
                     block = batch.slice(first, min(BLOCK_ROWS, rows[-1] + 1 - first))
-                    x = block.column("v").flatten().to_numpy().reshape(-1, size)
+                    x = block.column("v").flatten().to_numpy().reshape(block.num_rows, -1)
                     centre = x.mean(axis=0)
                     yield pa.record_batch({
                         "curve": pa.array([own], pa.int32()), "block": [part + number], "ids": [block.column("vec_id").to_numpy().tobytes()],
@@ -123,12 +133,13 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, curves: int
                         "centre": [centre.tobytes()], "radius": [float(np.linalg.norm(x - centre, axis=1).max())]})
                     number += 1
 
-    keyed = valid.where(F.size("v") == size).mapInArrow(order, "vec_id long, v array<double>, query boolean, curve int, place long")
+    keyed = valid.mapInArrow(order, "vec_id long, v array<double>, query boolean, curve int, place long")
     blocks = stored(keyed.repartitionByRange("curve", "place", "vec_id").sortWithinPartitions("curve", "place", "vec_id")
                     .mapInArrow(cut, "curve int, block long, ids binary, vectors binary, queries binary, centre binary, radius double"), "curve-blocks")
 
     def load(row: dict, which: str = "") -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(row[which + "ids"], np.int64), np.frombuffer(row[which + "vectors"]).reshape(-1, size)
+        ids = np.frombuffer(row[which + "ids"], np.int64)
+        return ids, np.frombuffer(row[which + "vectors"]).reshape(len(ids), -1)
 
     # every block with queries meets itself and the blocks before and after it on its curve
     numbers = blocks.select("curve", "block").withColumn("at", F.row_number().over(Window.partitionBy("curve").orderBy("block")))
@@ -150,17 +161,18 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, curves: int
 
     # what the last score on each list does not rule out
     limits = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).otherwise(float("-inf")).alias("least"))
-    queries = valid.where(F.col("query") & (F.size("v") == size)).join(limits, valid.vec_id == limits.query_id, "left")
+    queries = valid.where("query").join(limits, valid.vec_id == limits.query_id, "left")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for size, batch, x in by_length(batches):
             for start in range(0, batch.num_rows, QUERY_ROWS):
                 part = batch.slice(start, QUERY_ROWS)
-                yield pa.record_batch({"q_ids": [part.column("vec_id").to_numpy().tobytes()], "q_vectors": [part.column("v").flatten().to_numpy().tobytes()],
+                yield pa.record_batch({"size": pa.array([size], pa.int32()), "q_ids": [part.column("vec_id").to_numpy().tobytes()],
+                                       "q_vectors": [x[start:start + QUERY_ROWS].tobytes()],
                                        "least": [part.column("least").to_numpy().tobytes()]})
 
     packed = stored(queries.select("vec_id", "v", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
-                    .mapInArrow(pack, "q_ids binary, q_vectors binary, least binary"), "query-blocks")
+                    .mapInArrow(pack, "size int, q_ids binary, q_vectors binary, least binary"), "query-blocks")
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,6 +185,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 20, curves: int
                     yield _table(best(queries[may], q_ids[may], vectors, ids, k, least[may]))
 
     spread = packed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    rest = (blocks.where("curve = 0").withColumn("share", F.pmod(F.xxhash64("block"), F.lit(SPREAD)).cast("int"))
-            .join(spread, "share").select("ids", "vectors", "centre", "radius", "q_ids", "q_vectors", "least").mapInArrow(complete, FOUND))
+    rest = (blocks.where(F.col("curve") % curves == 0).withColumn("size", (F.col("curve") / curves).cast("int"))
+            .withColumn("share", F.pmod(F.xxhash64("block"), F.lit(SPREAD)).cast("int"))
+            .join(spread, ["size", "share"]).select("ids", "vectors", "centre", "radius", "q_ids", "q_vectors", "least").mapInArrow(complete, FOUND))
     return _top(first.select("query_id", "vec_id", "score").unionByName(rest), k).select("query_id", "rank", "vec_id", "score")

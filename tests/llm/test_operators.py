@@ -169,6 +169,18 @@ def test_nearest_vectors_against_brute_force(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), table.vec_id == 0).count() == 0
 
 
+def test_nearest_vectors_of_several_lengths(spark):
+    x = np.random.default_rng(6).standard_normal((40, 8))
+    rows = [*((i, v.tolist()) for i, v in enumerate(x)), (100, [1.0] * 9), (110, [2.0] * 3), (111, [1.0] * 3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest_vectors.nearest_vectors(table, table.vec_id % 10 == 0, k=2).collect()}
+    want = {(110, 1): 111}
+    for query in range(0, 40, 10):
+        order = [int(i) for i in np.argsort(-(x @ x[query])) if i != query]
+        want |= {(query, 1): order[0], (query, 2): order[1]}
+    assert found == want
+
+
 # invented sentences in three languages and two scripts
 SAMPLES = {"en": "the cat and the dog were walking through the old town ", "ru": "кошка и собака гуляли по старому городу вчера ",
            "es": "el gato y la perra caminaban por las calles de la ciudad "}
