@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dailybars.llm.common import LOWER_BYTES, hash_spans, slot_of, split_by_slots, stored, text_slices, word_spans
 from dailybars.llm.components import connected_components
@@ -140,6 +141,14 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     links. Texts without words, and null texts, link with nothing. Rows may repeat; a row with a null key
     links like any other but names no component unless all its keys are null.
     """
+    return _cluster(docs, words, similarity, key, text).select("doc_id", "n_shingles", "component_id")
+
+
+def _cluster(docs: DataFrame, words: int, similarity: float, key: str, text: str) -> DataFrame:
+    """The rows of :func:`find_near_duplicates` with their ``set_id`` and ``stays``.
+
+    ``stays`` is null where a row is alone; else it is true for the key and set that stand for the cluster.
+    """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,18 +246,37 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     first = sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
     joined = (first.join(clusters.withColumnRenamed("node", "set_id"), "set_id", "left").where("docs > 1 or component is not null")
               .select("set_id", "first", F.coalesce("component", "set_id").alias("component")))
-    names = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(joined.join(names, "component").select("set_id", "component_id"), "set-clusters")
-    return sizes.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    names = joined.groupBy("component").agg(F.min(F.struct(F.col("first").isNull().alias("no_key"), "first", "set_id")).alias("least"))
+    named = stored(joined.join(names, "component").select(joined.set_id, F.col("least.first").alias("component_id"),
+                                                          (joined.set_id == F.col("least.set_id")).alias("chosen")), "set-clusters")
+    return sizes.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "set_id",
+                                                      F.when(F.col("chosen").isNotNull(), F.col("chosen") & F.col("doc_id").eqNullSafe(named.component_id)).alias("stays"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each cluster of :func:`find_near_duplicates`: the one with the smallest key.
+    """``docs`` with one row of each cluster of :func:`find_near_duplicates`: one with the smallest key, null coming last.
 
-    Rows that repeat a key stay or go together, and rows with a null key stay. Only rows that may go are
-    shuffled.
+    Rows are told apart by key and n-gram set, so other texts that share a key with a copy stay, as do all
+    texts without words. Only rows that may go are shuffled.
     """
-    clusters = find_near_duplicates(docs, words, similarity, key, text)
-    gone = stored(clusters.where("component_id != doc_id").select(F.col("doc_id").alias("__gone")).distinct(), "near-copies")
-    maybe, rest = split_by_slots(docs, [F.col(key).cast("long")], gone.select(slot_of(F.col("__gone")).alias("slot")).distinct())
-    return maybe.join(gone, F.col(key) == F.col("__gone"), "left_anti").unionByName(rest)
+    whole_key = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY))
+    clustered = stored(_cluster(docs, words, similarity, key, text).where("stays is not null")
+                       .select(F.coalesce("doc_id", F.lit(NO_KEY)).alias("__key"), F.col("set_id").alias("__set"), "stays").distinct(), "near-copies")
+    maybe, rest = split_by_slots(docs, [whole_key], clustered.select(slot_of(F.col("__key")).alias("slot")).distinct())
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, wordless = TaskContext.get().partitionId() << 32, 0
+        for batch, data, starts in text_slices(batches, text):
+            ids = [_set_id(s) if len(s) else None for s in ngram_sets(data, starts, words)]
+            single = np.zeros(len(ids), np.int64)  # a number of its own for each text without words
+            bare = np.flatnonzero([i is None for i in ids])
+            single[bare] = part + wordless + 1 + np.arange(len(bare))
+            wordless += len(bare)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.int64()), pa.array(single)],
+                                             names=[*batch.schema.names, "__set", "__single"])
+
+    marks = [StructField(name, LongType()) for name in ("__key", "__set", "__single")]
+    marked = maybe.withColumn("__key", whole_key).mapInArrow(mark, StructType([*docs.schema.fields, *marks]))
+    kept = (marked.dropDuplicates(["__key", "__set", "__single"])
+            .join(clustered.where("not stays"), ["__key", "__set"], "left_anti").select(docs.columns))
+    return kept.unionByName(rest)

@@ -52,10 +52,21 @@ def test_near_duplicates(docs, nothing):
     assert (rows[1].n_shingles, rows[2].component_id, rows[3].component_id) == (98, 1, 1)
     assert (rows[4].n_shingles, rows[5].n_shingles, rows[5].component_id, rows[9].n_shingles, rows[10].component_id) == (0, 0, 5, 1, 9)
     kept = near_duplicates.drop_near_duplicates(docs, words=3, similarity=0.9)
-    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 9, 9]
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 9]
     assert near_duplicates.find_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_with_shared_and_missing_keys(spark):
+    # invented texts: key 2 is both a copy of key 1 and a text of its own, key 3 has two copies of one text, and two rows have no key
+    other, third, fourth = (BASE.replace("alpha", name) for name in ("beta", "gamma", "delta"))
+    texts = [(1, BASE), (2, BASE.upper()), (2, other), (3, third), (3, third.replace("gamma50", "x")), (None, fourth), (None, fourth.upper()),
+             (None, ""), (None, ""), (2, None)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(rows, words=3, similarity=0.9).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()[:5]) for r in kept) == [
+        (0, ""), (0, ""), (0, "delta"), (1, "alpha"), (2, ""), (2, "beta0"), (3, "gamma")]
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.9])
 def test_matching_sets_share_enough_signatures(similarity):
     rng = np.random.default_rng(3)
