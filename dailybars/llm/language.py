@@ -38,16 +38,17 @@ class LanguageModel:
     scripts: np.ndarray
 
 
-def _trigram_slots(data: np.ndarray) -> np.ndarray:
-    """For each byte, the slot of the trigram around it, in lower case."""
+def _trigram_slots(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each byte, the slot of the trigram around it, in lower case. A space follows the last byte of each text."""
     low = LOWER_BYTES[data].astype(np.uint32)
-    padded = np.concatenate([[np.uint32(32)], low, [np.uint32(32)]])
-    code = padded[:-2] | (padded[1:-1] << np.uint32(8)) | (padded[2:] << np.uint32(16))
+    before, after = np.concatenate([[np.uint32(32)], low[:-1]]), np.concatenate([low[1:], [np.uint32(32)]])
+    after[starts[1:] - 1] = 32
+    code = before | (low << np.uint32(8)) | (after << np.uint32(16))
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
 def _word_scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The script of each word: 0 without letters, else 1 plus the place in SCRIPT_RANGES of its latest-listed letter."""
+    """The script of each run of bytes that begins at ``starts``: 0 without letters, else 1 plus the place in SCRIPT_RANGES of its latest-listed letter."""
     script = np.zeros(len(data), np.uint8)
     low = LOWER_BYTES[data]
     script[(low >= 97) & (low <= 122)] = 1
@@ -67,7 +68,7 @@ def train_languages(labelled: DataFrame, max_docs: int = 8000, key: str = "doc_i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, starts in text_slices(batches):
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
-            slots = _trigram_slots(data)
+            slots = _trigram_slots(data, starts)
             begins, _ = word_spans(data)
             scripts, row = _word_scripts(data, begins), np.searchsorted(starts, begins, side="right") - 1
             for lang in set(langs):
@@ -150,12 +151,14 @@ def _label(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: flo
         begins, _ = word_spans(data)
         doc = np.searchsorted(starts, begins, side="right") - 1
         known = np.array(batch.column("__letter").to_pylist(), dtype=bool)
-        begins, doc = begins[known[doc]], doc[known[doc]]  # a word's sum then runs on over letterless texts
+        begins, doc = begins[known[doc]], doc[known[doc]]
         lang, share = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
         span_doc, span_first, span_words, span_lang = (np.zeros(0, np.int64) for _ in range(4))
         if len(begins) and len(names) > 1:
-            words = np.add.reduceat(model.trigrams[_trigram_slots(data)], begins, axis=0)
-            words += model.scripts[_word_scripts(data, begins)]
+            bounds = np.union1d(begins, starts[:-1])  # a text's last word ends with its text
+            own = np.searchsorted(bounds, begins)
+            words = np.add.reduceat(model.trigrams[_trigram_slots(data, starts)], bounds, axis=0)[own]
+            words += model.scripts[_word_scripts(data, bounds)[own]]
             there, first, counts = np.unique(doc, return_index=True, return_counts=True)
             place = np.repeat(np.arange(len(there)), counts)
             home = np.add.reduceat(words, first, axis=0).argmax(axis=1)

@@ -210,6 +210,16 @@ def test_languages_and_spans(spark, nothing):
     assert language.identify_languages(texts, language.train_languages(nothing)).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_do_not_depend_on_the_next_text(spark):
+    labelled = spark.createDataFrame([(i, t * (1 if l == "es" else 40), l) for i, (l, t) in enumerate(SAMPLES.items())],
+                                     "doc_id long, text string, lang string")
+    model = language.train_languages(labelled)
+    numbers = " ".join(str(i * 7919) + "%" for i in range(300))  # invented table of numbers
+    texts = spark.createDataFrame([(1, "walking"), (2, numbers), (3, "walking"), (4, " " * 500 + "the dog")], "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r.lang_pred for r in language.identify_languages(texts, model).collect()}
+    assert rows == {1: "en", 2: "und", 3: "en", 4: "en"}
+
+
 def test_best_path_matches_plain_viterbi():
     rng = np.random.default_rng(4)
     texts = [rng.normal(size=(n, 3)) * 3 for n in (1, 2, 30, 75)]
