@@ -117,6 +117,24 @@ def gather_ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
 LOWER_BYTES = np.arange(256, dtype=np.uint8)
 LOWER_BYTES[65:91] += 32
 
+#: Bytes of an n-gram.
+GRAM = 5
+
+
+def byte_grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The code of the n-gram that starts at each byte; spaces follow each text. White space counts as a space."""
+    low = LOWER_BYTES[data]
+    low = np.where((low >= 9) & (low <= 13), np.uint8(32), low)
+    padded = np.concatenate([low, np.full(GRAM - 1, 32, np.uint8)]).astype(np.uint64)
+    code = padded[:len(data)].copy()
+    for i in range(1, GRAM):
+        byte = padded[i:len(data) + i].copy()
+        for back in range(1, i + 1):
+            ends = starts[1:] - back
+            byte[ends[ends >= 0]] = 32
+        code = code << np.uint64(8) | byte
+    return code
+
 
 def shared_file_system(path: str):
     """The Arrow file system of a shared folder and the path within it, for files that tasks write and read."""

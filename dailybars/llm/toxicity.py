@@ -1,7 +1,8 @@
 """Toxicity: a linear classifier on character n-grams, each scaled by its naive Bayes log-count ratio.
 
 A feature says whether a five-byte run occurs in the lower-cased text. Its value is the log ratio of
-how often toxic and other texts hold it; a logistic regression on these values makes the score.
+how often toxic and other texts hold it; a logistic regression on these values makes the score. Its
+absolute penalty spares the n-grams that explain labels, common or rare, from the noise of all others.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from dailybars.llm.common import LOWER_BYTES, bounded_sample, stored, text_slices
-
-GRAM = 5
-SIFT_BITS = 20
+from dailybars.llm.common import GRAM, bounded_sample, byte_grams, stored, text_slices
+from dailybars.workspace import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -29,59 +31,23 @@ class ToxicityModel:
     intercept: float
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The code of the n-gram that starts at each byte; spaces follow the last. White space counts as a space."""
-    low = LOWER_BYTES[data]
-    low = np.where((low >= 9) & (low <= 13), np.uint8(32), low)
-    padded = np.concatenate([low, np.full(GRAM - 1, 32, np.uint8)]).astype(np.uint64)
-    code = padded[:len(data)].copy()
-    for i in range(1, GRAM):
-        code <<= np.uint64(8)
-        code |= padded[i:len(data) + i]
-    return code
-
-
-def _sift(codes: np.ndarray) -> np.ndarray:
-    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SIFT_BITS)
-
-
-def _features(data: np.ndarray, starts: np.ndarray, codes: np.ndarray, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (text, feature) of the n-grams in ``codes`` that each text holds, each pair once."""
-    grams = _grams(data)
-    at = np.flatnonzero(maybe[_sift(grams)])
-    place = np.minimum(np.searchsorted(codes, grams[at]), len(codes) - 1)
-    at, place = at[found := codes[place] == grams[at]], place[found]
-    pairs = np.unique((np.searchsorted(starts, at, side="right") - 1) * len(codes) + place)
-    return pairs // len(codes), pairs % len(codes)
+def _features(data: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (text, feature) of the n-grams in ``codes`` that each text holds, each pair once, by feature."""
+    doc = np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts))  # up to 2**24 texts a slice
+    seen = np.unique(byte_grams(data, starts) << np.uint64(24) | doc)
+    grams = seen >> np.uint64(24)
+    place = np.minimum(np.searchsorted(codes, grams), len(codes) - 1)
+    found = codes[place] == grams
+    return (seen[found] & np.uint64((1 << 24) - 1)).astype(np.int64), place[found]
 
 
-def _sifter(codes: np.ndarray) -> np.ndarray:
-    maybe = np.zeros(1 << SIFT_BITS, bool)
-    maybe[_sift(codes)] = True
-    return maybe
-
-
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge logistic regression, by Newton's method."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    w, keep = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
-    keep[-1] = 1e-6
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + keep * w
-        step = np.linalg.solve((x * np.maximum(p * (1 - p), 1e-6)[:, None].astype(x.dtype)).T @ x + np.diag(keep), slope)
-        w -= step
-        if np.abs(step).max() < 1e-4:
-            break
-    return w[:-1], float(w[-1])
-
-
-def train_toxicity(labelled: DataFrame, label: str = "toxic", max_docs: int = 16000, features: int = 512,
-                   key: str = "doc_id") -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, label: str = "toxic", max_docs: int = 16000, min_docs: int = 2,
+                   key: str = "doc_id", penalty: float = 3.0) -> ToxicityModel:
     """Learn from the ``text`` and 0/1 ``label`` of at most about ``max_docs`` rows; null labels are left out.
 
-    The driver sees the best ``features`` n-grams (by the log ratio over its standard error) and, for
-    each sampled text, which of them it holds. With one class only, the score is that class's share.
+    Every n-gram that ``min_docs`` or more of them hold is a feature, so rare words count too. The driver
+    sees a code and a ratio for each; the texts' features stay with the executors. With one class only,
+    the score is that class's share.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(key, "text", F.col(label).cast("int").alias("label"))
     sample = stored(bounded_sample(rows, key, max_docs), "toxicity-sample")
@@ -90,7 +56,7 @@ def train_toxicity(labelled: DataFrame, label: str = "toxic", max_docs: int = 16
         for batch, data, starts in text_slices(batches, max_bytes=1 << 22):
             label = batch.column("label").to_numpy(zero_copy_only=False).astype(bool)
             doc = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(starts))
-            seen = np.unique(_grams(data) | doc << np.uint64(8 * GRAM))  # up to 2**24 texts a slice
+            seen = np.unique(byte_grams(data, starts) | doc << np.uint64(8 * GRAM))  # up to 2**24 texts a slice
             gram, toxic = seen & np.uint64((1 << 8 * GRAM) - 1), label[(seen >> np.uint64(8 * GRAM)).astype(np.int64)]
             codes, place = np.unique(gram, return_inverse=True)
             yield pa.record_batch({"gram": pa.array(codes.astype(np.int64)),
@@ -104,27 +70,35 @@ def train_toxicity(labelled: DataFrame, label: str = "toxic", max_docs: int = 16
         return constant
     toxic, other = F.col("toxic") + 0.5, F.col("n") - F.col("toxic") + 0.5
     ratio = F.log(toxic / (totals["toxic"] + 1)) - F.log(other / (totals["n"] - totals["toxic"] + 1))
-    best = (sample.mapInArrow(count, "gram long, toxic long, n long").groupBy("gram")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).withColumn("ratio", ratio)
-            .orderBy(F.desc(F.abs("ratio") / F.sqrt(1 / toxic + 1 / other)), "gram").limit(features).select("gram", "ratio").collect())
-    best = sorted(best)
-    codes, ratios = np.array([r.gram for r in best], np.uint64), np.array([r.ratio for r in best])
+    known = (sample.mapInArrow(count, "gram long, toxic long, n long").groupBy("gram")
+             .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+             .select("gram", ratio.alias("ratio")).toArrow().sort_by("gram"))
+    codes, ratios = known.column("gram").to_numpy().astype(np.uint64), known.column("ratio").to_numpy()
     if not len(codes):
         return constant
+    shared = labelled.sparkSession.sparkContext.broadcast((codes, ratios))
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe = _sifter(codes)
+        codes, ratios = shared.value
         for batch, data, starts in text_slices(batches):
-            held = np.zeros((batch.num_rows, len(codes)), bool)
-            held[_features(data, starts, codes, maybe)] = True
-            yield pa.record_batch({"label": batch.column("label"),
-                                   "held": pa.array([row.tobytes() for row in np.packbits(held, axis=1)], pa.binary())})
-
-    table = sample.mapInArrow(hold, "label int, held binary").toArrow()
-    held = np.frombuffer(b"".join(table.column("held").to_pylist()), np.uint8).reshape(table.num_rows, -1)
-    x = np.unpackbits(held, axis=1, count=len(codes)).astype(np.float32) * ratios.astype(np.float32)
-    weights, intercept = fit_logistic(x, table.column("label").to_numpy().astype(np.float32))
-    return ToxicityModel(codes, weights * ratios, intercept)
+            doc, feature = _features(data, starts, codes)
+            order = np.argsort(doc, kind="stable")
+            ends, feature, rows = np.searchsorted(doc[order], np.arange(batch.num_rows + 1)).astype(np.int32), feature[order], batch.num_rows
+            vectors = pa.StructArray.from_arrays(
+                [pa.array(np.zeros(rows, np.int8)), pa.array(np.full(rows, len(codes), np.int32)),
+                 pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32))), pa.ListArray.from_arrays(ends, pa.array(ratios[feature]))],
+                names=["type", "size", "indices", "values"])
+            yield pa.record_batch({"label": batch.column("label").cast(pa.float64()), "features": vectors})
+
+    # the columns of a sparse vector; read back, they are one
+    path = new_run_dir(labelled.sparkSession, "toxicity-features")
+    sample.mapInArrow(hold, f"label double, features {VectorUDT.sqlType().simpleString()}").write.parquet(path)
+    vectors = labelled.sparkSession.read.schema(StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])).parquet(path)
+    fitted = LogisticRegression(regParam=penalty / totals["n"], elasticNetParam=1.0, standardization=False, maxIter=100).fit(vectors)
+    weights = fitted.coefficients.toArray() * ratios
+    used = weights != 0
+    used[0] = True
+    return ToxicityModel(codes[used], weights[used], float(fitted.intercept))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,9 +107,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        maybe = _sifter(model.codes)
         for batch, data, starts in text_slices(batches):
-            doc, feature = _features(data, starts, model.codes, maybe)
+            doc, feature = _features(data, starts, model.codes)
             total = np.bincount(doc, model.weights[feature], batch.num_rows) + model.intercept
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))})
 

@@ -244,3 +244,20 @@ def test_classifiers_on_invented_labels(spark, docs, nothing):
     plain = nothing.selectExpr("doc_id", "text", "slot as quality", "slot as toxic")
     assert quality.score_quality(docs, quality.train_quality(plain)).count() == len(TEXTS)
     assert toxicity.score_toxicity(docs, toxicity.train_toxicity(plain)).count() == len(TEXTS)
+
+
+def _invented_words(seed: int, n: int) -> list[str]:
+    """Random letters that stand for words."""
+    letters = np.random.default_rng(seed).integers(97, 123, (n, 9), dtype=np.uint8)
+    return [bytes(row).decode() for row in letters]
+
+
+def test_toxicity_knows_a_broad_vocabulary(spark):
+    # invented insults, each in four texts only
+    rude, plain, rng = _invented_words(1, 150), _invented_words(2, 300), np.random.default_rng(3)
+    say = lambda *extra: " ".join([*rng.choice(plain, 12), *extra, *rng.choice(plain, 12)])
+    labelled = spark.createDataFrame([(i, say(rude[i % 150]), 1) for i in range(600)] + [(i, say(), 0) for i in range(600, 3000)],
+                                     "doc_id long, text string, toxic int")
+    texts = spark.createDataFrame([(i, say(word)) for i, word in enumerate(rude)] + [(i, say()) for i in range(150, 300)], "doc_id long, text string")
+    rows = toxicity.score_toxicity(texts, toxicity.train_toxicity(labelled)).collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id < 150) for r in rows]) > 0.95
