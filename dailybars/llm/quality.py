@@ -1,7 +1,8 @@
 """Text quality by nearest-neighbour voting over latent-semantic vectors.
 
-A text's terms are pairs of adjacent character kinds and repeated words: they tell prose from symbol
-runs, shouting, tables and stuttering in any language. A truncated singular value decomposition of
+A text's terms are its character n-grams, hashed, which hold what it says, and beside them pairs of
+adjacent character kinds and repeated words, which tell prose from symbol runs, shouting, tables and
+stuttering in any language. Both parts weigh the same. A truncated singular value decomposition of
 labelled texts gives short vectors. Every text is compared with all labelled vectors, in blocks, and
 the nearest vote with their cosine as weight.
 """
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.common import bounded_sample, text_slices, word_spans
+from dailybars.llm.common import GRAM, bounded_sample, byte_grams, text_slices, word_spans
 
 
 def _kinds() -> np.ndarray:
@@ -33,6 +34,9 @@ KINDS = _kinds()
 PAIRS = int(KINDS.max() + 1) ** 2
 TERMS = PAIRS + 2
 
+#: Bits of an n-gram's slot; the slots follow the layout terms.
+SLOT_BITS = 17
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -62,6 +66,33 @@ def term_counts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.bincount(pairs, minlength=rows * TERMS).reshape(rows, TERMS)
 
 
+def gram_counts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slots of each text's n-grams and their counts, end to end, and where each text's begin (one more entry than texts)."""
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    inside = np.flatnonzero(text[GRAM - 1:] == text[:len(text) - GRAM + 1]) if len(text) >= GRAM else np.zeros(0, np.int64)
+    slots = ((byte_grams(data, starts)[inside] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    seen, counts = np.unique(text[inside] << SLOT_BITS | slots, return_counts=True)
+    return seen & (1 << SLOT_BITS) - 1, counts, np.searchsorted(seen, np.arange(len(starts)) << SLOT_BITS)
+
+
+def _gram_values(slots: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    x = (np.sqrt(counts) * weights[TERMS + slots]).astype(np.float32)
+    return x / max(float(np.linalg.norm(x)), 1e-12)
+
+
+def _axes(layout: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], size: int, passes: int = 5) -> np.ndarray:
+    """The first right singular vectors of the texts' terms, by subspace iteration: the n-gram part stays sparse."""
+    axes = np.random.default_rng(3).standard_normal((TERMS + (1 << SLOT_BITS), size + 16)).astype(np.float32)
+    for _ in range(passes):
+        left, _ = np.linalg.qr(layout @ axes[:TERMS] + np.stack([x @ axes[TERMS + slots] for slots, x in grams]))
+        axes = np.zeros((len(axes), left.shape[1]), np.float32)
+        axes[:TERMS] = layout.T @ left
+        for (slots, x), row in zip(grams, left, strict=True):
+            axes[TERMS + slots] += x[:, None] * row
+    values, turn = np.linalg.eigh(axes.T @ axes)
+    return np.ascontiguousarray((axes @ (turn / np.sqrt(np.maximum(values, 1e-9))))[:, ::-1][:, :size])
+
+
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Square roots of the terms' shares, times their weights, at unit length."""
     total = counts.sum(axis=1, keepdims=True)
@@ -69,29 +100,37 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
 
-def train_quality(labelled: DataFrame, label: str = "quality", max_docs: int = 6000, size: int = 32,
+def train_quality(labelled: DataFrame, label: str = "quality", max_docs: int = 6000, size: int = 64,
                   key: str = "doc_id") -> QualityModel:
     """Learn from the ``text`` and 0/1 ``label`` of at most about ``max_docs`` rows; null labels are left out.
 
-    The sample's term counts (about 1,400 numbers a text) pass through the driver, so ``max_docs`` bounds them.
+    The sample's term counts (about 1,400 numbers a text, and two for each of its n-grams) pass through the
+    driver, so ``max_docs`` bounds them.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(key, "text", F.col(label).cast("int").alias("label"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, starts in text_slices(batches):
             counts = np.minimum(term_counts(data, starts), 0xFFFFFFFF).astype(np.uint32)
-            yield pa.record_batch({"label": batch.column("label"), "counts": pa.array([c.tobytes() for c in counts], pa.binary())})
+            slots, n, ends = gram_counts(data, starts)
+            grams = [np.stack([slots[a:b], n[a:b]]).astype(np.uint32).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.record_batch({"label": batch.column("label"), "counts": pa.array([c.tobytes() for c in counts], pa.binary()),
+                                   "grams": pa.array(grams, pa.binary())})
 
-    table = bounded_sample(rows, key, max_docs).mapInArrow(count, "label int, counts binary").toArrow()
+    table = bounded_sample(rows, key, max_docs).mapInArrow(count, "label int, counts binary, grams binary").toArrow()
     if not table.num_rows:
-        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
+        return QualityModel(np.ones(TERMS + (1 << SLOT_BITS), np.float32), np.zeros((TERMS + (1 << SLOT_BITS), 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, TERMS).astype(np.float32)
     labels = table.column("label").to_numpy().astype(np.float32)
-    weights = (np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)) + 1).astype(np.float32)
-    x = _weighted(counts, weights)
-    _, axes = np.linalg.eigh(x.T @ x)
-    axes = np.ascontiguousarray(axes[:, ::-1][:, :size], dtype=np.float32)
-    return QualityModel(weights, axes, _unit(x @ axes), labels, float(labels.mean()))
+    grams = [np.frombuffer(g.as_py(), np.uint32).reshape(2, -1).astype(np.int32) for g in table.column("grams")]
+    held = np.zeros(1 << SLOT_BITS, np.int64)
+    for slots, _ in grams:
+        held[slots] += 1
+    weights = (np.log((len(counts) + 1) / (np.concatenate([(counts > 0).sum(axis=0), held]) + 1)) + 1).astype(np.float32)
+    layout, grams = _weighted(counts, weights[:TERMS]), [(slots, _gram_values(slots, n, weights)) for slots, n in grams]
+    axes = _axes(layout, grams, size)
+    x = layout @ axes[:TERMS] + np.stack([x @ axes[TERMS + slots] for slots, x in grams])
+    return QualityModel(weights, axes, _unit(x), labels, float(labels.mean()))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -123,8 +162,12 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, ke
             scores = np.empty(batch.num_rows)
             for first in range(0, batch.num_rows, 1024):  # very short texts make many rows
                 last = min(first + 1024, batch.num_rows)
-                counts = term_counts(data[starts[first]:starts[last]], starts[first:last + 1] - starts[first])
-                scores[first:last] = vote(_unit(_weighted(counts, model.weights) @ model.axes), model, neighbours)
+                part, begins = data[starts[first]:starts[last]], starts[first:last + 1] - starts[first]
+                x = _weighted(term_counts(part, begins), model.weights[:TERMS]) @ model.axes[:TERMS]
+                slots, n, ends = gram_counts(part, begins)
+                for row, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+                    x[row] += _gram_values(slots[a:b], n[a:b], model.weights) @ model.axes[TERMS + slots[a:b]]
+                scores[first:last] = vote(_unit(x), model, neighbours)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(np.clip(scores, 0, 1))})
 
     return (docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))

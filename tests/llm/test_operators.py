@@ -261,3 +261,12 @@ def test_toxicity_knows_a_broad_vocabulary(spark):
     texts = spark.createDataFrame([(i, say(word)) for i, word in enumerate(rude)] + [(i, say()) for i in range(150, 300)], "doc_id long, text string")
     rows = toxicity.score_toxicity(texts, toxicity.train_toxicity(labelled)).collect()
     assert np.mean([(r.score >= 0.5) == (r.doc_id < 150) for r in rows]) > 0.95
+
+
+def test_quality_depends_on_what_a_text_says(spark):
+    # invented words of one length, so good and bad texts have the same layout
+    good, bad, rng = _invented_words(4, 60), _invented_words(5, 60), np.random.default_rng(6)
+    texts = [(i, " ".join(rng.choice(good if i % 2 else bad, 30)), i % 2) for i in range(500)]
+    model = quality.train_quality(spark.createDataFrame(texts[:400], "doc_id long, text string, quality int"))
+    rows = quality.score_quality(spark.createDataFrame(texts[400:], "doc_id long, text string, quality int"), model).collect()
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in rows)
