@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailybars.llm import byte_pairs, exact_duplicates, language, mixing, near_duplicates, nearest_vectors, quality, token_files, toxicity, web_archive
+from dailybars.llm import byte_pairs, exact_duplicates, language, language_model, mixing, near_duplicates, nearest_vectors, quality, token_files, toxicity, web_archive
 from dailybars.llm.common import fold
 from dailybars.tables import read_table
 from dailybars.workspace import new_run_dir
@@ -91,3 +91,9 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by word counts and by a recurrent network, learned outside the held-out tenth."""
+    scores = language_model.text_likelihoods(read_table(spark, tables_dir, "documents"), fold("doc_id", 10) != 0)
+    return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
