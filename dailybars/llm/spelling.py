@@ -12,6 +12,7 @@ words share a block of words that agree in two parts; there, only words of equal
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -73,27 +74,50 @@ def one_edit_apart(short: np.ndarray, long: np.ndarray) -> bool:
     return np.array_equal(short[first:], long[first + 1:])
 
 
-def near_pairs(codes: np.ndarray, starts: np.ndarray, counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Words:
+    """Words as letter codes, with their letter counts and the codes of their first and last three letters."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    heads: np.ndarray
+    tails: np.ndarray
+
+    @classmethod
+    def read(cls, words: pa.Array) -> Words:
+        codes, starts = letter_codes(words)
+        at = lambda place: codes[np.clip(place, 0, len(codes) - 1)].astype(np.int32) if len(codes) else np.zeros(len(place), np.int32)
+        heads, tails = (sum(at(edge + i) << 8 * i for i in range(3)) for edge in (starts[:-1], starts[1:] - 3))
+        return cls(codes, starts, letter_counts(codes, starts).astype(np.float32), heads, tails)
+
+
+def near_pairs(words: Words, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of near words, one from ``left`` and one from ``right``; within one tile every pair once."""
-    a, b = counts[left], counts[right]
-    square = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2 * (a @ b.T)
-    i, j = np.nonzero(square < 2.5)
+    codes, starts = words.codes, words.starts
+    a, b = words.counts[left], words.counts[right]
+    square = a @ (b.T * np.float32(-2))
+    square += (a * a).sum(axis=1)[:, None]
+    square += (b * b).sum(axis=1)
+    i, j = np.divmod(np.flatnonzero(square < 2.5), len(right))
     if left is right:
         i, j = i[i < j], j[i < j]
     i, j = left[i], right[j]
     sizes = np.diff(starts)
     swap = sizes[i] > sizes[j]
     i, j = np.where(swap, j, i), np.where(swap, i, j)
-    fit = sizes[j] - sizes[i] <= 1
+    # in words of seven letters or more, one edit leaves the first or the last three as they are
+    fit = (sizes[j] - sizes[i] <= 1) & ((words.heads[i] == words.heads[j]) | (words.tails[i] == words.tails[j]) | (sizes[j] < 7))
     i, j = i[fit], j[fit]
     ok = np.zeros(len(i), bool)
     usual = sizes[j] <= 64
     if usual.any():  # all pairs at once: where they first differ, and where they last differ if the longer skips a letter
-        at = np.arange(65)
+        width = int(sizes[j[usual]].max()) + 1
+        at = np.arange(width)
         pick = lambda w, skip: np.where(at + skip < sizes[w][:, None], codes[np.minimum(starts[w][:, None] + at + skip, len(codes) - 1)], 255)
         x, y = i[usual], j[usual]
         plain, shifted = pick(x, 0) != pick(y, 0), pick(x, 0) != pick(y, 1)
-        last = np.where(shifted.any(axis=1), 64 - shifted[:, ::-1].argmax(axis=1), -1)
+        last = np.where(shifted.any(axis=1), width - 1 - shifted[:, ::-1].argmax(axis=1), -1)
         ok[usual] = np.where(sizes[x] == sizes[y], plain.sum(axis=1) == 1, last < plain.argmax(axis=1))
     for p in np.flatnonzero(~usual):
         ok[p] = one_edit_apart(codes[starts[i[p]]:starts[i[p] + 1]], codes[starts[j[p]]:starts[j[p] + 1]])
@@ -134,19 +158,18 @@ def near_words(words: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_blocks(batches):
             text = table.column("word").combine_chunks()
-            codes, starts = letter_codes(text)
+            words = Words.read(text)
             read = lambda name: table.column(name).to_numpy()
             block, kept, letters, own, low, high = (read(c) for c in ("block", "kept", "letters", "own", "low", "high"))
-            counts = letter_counts(codes, starts).astype(np.float32)
             parts = None
             for left, right in _tiles(block, low, high, letters):
-                i, j = near_pairs(codes, starts, counts, left, right)
+                i, j = near_pairs(words, left, right)
                 fit = (block[i] == block[j]) & (low[i] == low[j]) & (high[i] == high[j]) & ((low[i] == high[i]) | (own[i] != own[j]))
                 i, j = i[fit], j[fit]
                 if not len(i):
                     continue
                 # a pair can share several blocks: the first two parts that agree say which one counts
-                parts = part_marks(counts.astype(np.int64)) if parts is None else parts
+                parts = part_marks(words.counts.astype(np.int64)) if parts is None else parts
                 same = parts[i] == parts[j]
                 first = np.select([same[:, a] & same[:, b] for a, b in KEPT], list(range(len(KEPT))), -1)
                 i, j = i[first == kept[i]], j[first == kept[i]]
