@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -94,6 +95,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             part = batch.slice(first, last - first)
             texts = pc.fill_null(part.column(column).cast(pa.large_string()), "")
             yield part, *text_buffer(pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())))
+    free_memory()
+
+
+def free_memory() -> None:
+    """Give memory that finished work no longer uses back to the system.
+
+    Python workers serve one stage after another; without this, each keeps the most it ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
 
 
 def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

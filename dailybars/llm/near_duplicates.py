@@ -7,7 +7,9 @@ groups are opened and compared set by set. No matching pair is lost.
 The matrix's tokens are signatures of segments. Two sets with Jaccard similarity t or more differ in at
 most ``(1 - t) / (1 + t) * (|A| + |B|)`` n-grams. Cutting the range of n-gram hashes into a few more
 segments than that leaves some segments equal, and their signatures are equal tokens. A segment holds
-several n-grams, so a passage that thousands of texts share makes no common tokens.
+several n-grams, so a passage that thousands of texts share makes no common tokens. Below a similarity of
+``LEAST_FOR_SEGMENTS`` too few segments would be equal. There, and at 1, the tokens are a set's first n-grams in
+the order of their hashes: so many that two matching sets share at least one.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dailybars.llm.common import LOWER_BYTES, hash_spans, slot_of, split_by_slots, stored, text_slices, word_spans
+from dailybars.llm.common import LOWER_BYTES, free_memory, hash_spans, slot_of, split_by_slots, stored, text_slices, word_spans
 from dailybars.llm.components import connected_components
 
 #: Equal signatures that every match has beyond those of segments that are alike in unrelated texts.
@@ -36,7 +38,10 @@ WIDE = 8
 NO_KEY = -(1 << 63)
 
 #: N-grams after which a group closes; one set may be larger.
-GROUP_NGRAMS = 500_000
+GROUP_NGRAMS = 250_000
+
+#: Similarity from which tokens stand for segments.
+LEAST_FOR_SEGMENTS = 0.75
 
 
 def size_class(size: np.ndarray, similarity: float) -> np.ndarray:
@@ -44,6 +49,10 @@ def size_class(size: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor(np.log(size) / -math.log(similarity) + 1e-9).astype(np.int64)
 
 
+def uses_segments(similarity: float) -> bool:
+    return LEAST_FOR_SEGMENTS <= similarity < 1
+
+
 def segments_of(level: int, similarity: float) -> tuple[int, int]:
     """Segments for comparing sets of class ``level`` or one less, and how many are equal in every match."""
     largest = similarity ** -(level + 1)
@@ -73,7 +82,13 @@ def ngram_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.
 
 
 def signatures(ngrams: np.ndarray, similarity: float) -> np.ndarray:
-    """The tokens of a set: one per segment, for its own size class and the next. The low byte names the class."""
+    """The tokens of a set: one per segment, for its own size class and the next. The low byte names the class.
+
+    Without segments the tokens are n-grams, and the low byte is 0.
+    """
+    if not uses_segments(similarity):
+        first = ngrams[:len(ngrams) - math.ceil(similarity * len(ngrams) - 1e-9) + 1]
+        return np.unique((first * np.uint64(0xC2B2AE3D27D4EB4F)) & ~np.uint64(255)).view(np.int64)
     level, out = int(size_class(np.array([len(ngrams)]), similarity)[0]), []
     mixed = ngrams * np.uint64(0xC2B2AE3D27D4EB4F)
     total = np.concatenate([[np.uint64(0)], np.cumsum(mixed ^ (mixed >> np.uint64(31)), dtype=np.uint64)])
@@ -139,8 +154,11 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     Texts are compared by their sets of ``words``-word n-grams, A-Z in lower case; two link when their
     Jaccard similarity is at least ``similarity``. ``component_id`` is the smallest key reachable by
     links. Texts without words, and null texts, link with nothing. Rows may repeat; a row with a null key
-    links like any other but names no component unless all its keys are null.
+    links like any other but names no component unless all its keys are null. ``similarity`` is above 0 and
+    at most 1; all links are found at any, but common n-grams cost more below ``LEAST_FOR_SEGMENTS``.
     """
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
     return _cluster(docs, words, similarity, key, text).select("doc_id", "n_shingles", "component_id")
 
 
@@ -176,8 +194,8 @@ def _cluster(docs: DataFrame, words: int, similarity: float, key: str, text: str
                     .withColumn("anchor", F.min("set_id").over(holders)).withColumn("top", F.max("set_id").over(holders))
                     .where("anchor != top").drop("top").distinct(), "shared-tokens")
     level = F.col("token").bitwiseAND(255)
-    largest_level = int(math.log(1 << 40) / -math.log(similarity)) + 2
-    needed = F.element_at(F.array(*[F.lit(segments_of(i, similarity)[1]) for i in range(min(largest_level, 256))]), F.col("level").cast("int") + 1)
+    levels = min(int(math.log(1 << 40) / -math.log(similarity)) + 2, 256) if uses_segments(similarity) else 0
+    needed = F.element_at(F.array(*[F.lit(segments_of(i, similarity)[1]) for i in range(levels)]), F.col("level").cast("int") + 1) if levels else F.lit(1)
     active = (shared.groupBy("set_id", level.alias("level")).agg(F.min("anchor").alias("anchor"), F.count("*").alias("n")).where(F.col("n") >= needed)
               .groupBy("set_id").agg(F.min("anchor").alias("anchor")))
 
@@ -236,7 +254,9 @@ def _cluster(docs: DataFrame, words: int, similarity: float, key: str, text: str
         order = sorted(found)  # members first
         own = sum(not visitor for visitor, _ in order)
         loaded, ids = [found[key] for key in order], np.array([key[1] for key in order], np.int64)
+        found.clear()
         links = np.array(link_sets(loaded[:own], loaded[own:], similarity), np.int64).reshape(-1, 2)
+        free_memory()
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     links = texts.groupBy("group", "part").applyInArrow(compare, "a long, b long")

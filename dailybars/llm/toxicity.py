@@ -22,6 +22,10 @@ from dailybars.llm.common import GRAM, bounded_sample, byte_grams, stored, text_
 from dailybars.workspace import new_run_dir
 
 
+#: Bits of an n-gram's slot in the filter of features.
+SLOT_BITS = 22
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Sorted n-gram codes with one weight each, and the intercept."""
@@ -31,10 +35,26 @@ class ToxicityModel:
     intercept: float
 
 
-def _features(data: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (text, feature) of the n-grams in ``codes`` that each text holds, each pair once, by feature."""
-    doc = np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts))  # up to 2**24 texts a slice
-    seen = np.unique(byte_grams(data, starts) << np.uint64(24) | doc)
+def _gram_slots(codes: np.ndarray) -> np.ndarray:
+    return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+def gram_filter(codes: np.ndarray) -> np.ndarray:
+    """A table that is true at the slot of every code: most n-grams that are no feature fall on other slots."""
+    held = np.zeros(1 << SLOT_BITS, bool)
+    held[_gram_slots(codes)] = True
+    return held
+
+
+def _features(data: np.ndarray, starts: np.ndarray, codes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (text, feature) of the n-grams in ``codes`` that each text holds, each pair once, by feature.
+
+    ``held`` is the :func:`gram_filter` of ``codes``, so only n-grams that may be features are sorted.
+    """
+    grams = byte_grams(data, starts)
+    may = np.flatnonzero(held[_gram_slots(grams)])
+    doc = (np.searchsorted(starts, may, side="right") - 1).astype(np.uint64)  # up to 2**24 texts a slice
+    seen = np.unique(grams[may] << np.uint64(24) | doc)
     grams = seen >> np.uint64(24)
     place = np.minimum(np.searchsorted(codes, grams), len(codes) - 1)
     found = codes[place] == grams
@@ -80,8 +100,9 @@ def train_toxicity(labelled: DataFrame, label: str = "toxic", max_docs: int = 16
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, ratios = shared.value
+        held = gram_filter(codes)
         for batch, data, starts in text_slices(batches):
-            doc, feature = _features(data, starts, codes)
+            doc, feature = _features(data, starts, codes, held)
             order = np.argsort(doc, kind="stable")
             ends, feature, rows = np.searchsorted(doc[order], np.arange(batch.num_rows + 1)).astype(np.int32), feature[order], batch.num_rows
             vectors = pa.StructArray.from_arrays(
@@ -107,8 +128,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        held = gram_filter(model.codes)
         for batch, data, starts in text_slices(batches):
-            doc, feature = _features(data, starts, model.codes)
+            doc, feature = _features(data, starts, model.codes, held)
             total = np.bincount(doc, model.weights[feature], batch.num_rows) + model.intercept
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))})
 
