@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 
 from dailybars.jobs.ledger import AS_OF, FIRST_DATE, RUN_TS
-from dailybars.operators import analytics, cleaning, daily, quality
+from dailybars.operators import analytics, cleaning, daily, prices, quality, risk
 from dailybars.plans.job import plan_run, report_for_run, rows_of_dates
 from dailybars.sinks.writers import guarded_write
 from dailybars.sources.files import read_csv
@@ -212,3 +212,28 @@ def correction_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per security and day: the volume-weighted average typical price of complete bars."""
     return daily.daily_vwap(_bars(spark, tables_dir))
+
+
+def filled_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gapless daily price series per security, the last close carried over untraded market days."""
+    return prices.filled_daily_prices(daily.daily_report(_bars(spark, tables_dir), FIRST_DAY_CUTOFF))
+
+
+def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What 100 becomes if each day the tenth of securities that rose most over five days is held."""
+    return prices.momentum_backtest(filled_daily_prices(spark, tables_dir))
+
+
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security, volatility and sensitivity to the whole market."""
+    return risk.market_beta(daily.daily_report(_bars(spark, tables_dir), SECOND_DAY_CUTOFF))
+
+
+def correlated_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security, the five others whose daily changes move most closely with its own."""
+    return risk.correlated_securities(daily.daily_report(_bars(spark, tables_dir), SECOND_DAY_CUTOFF))
+
+
+def intraday_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per security, the mean share of a day's volume traded in each half hour."""
+    return analytics.intraday_volume_profile(cleaning.drop_incomplete(_bars(spark, tables_dir)))

@@ -14,7 +14,8 @@ p AS (
          list_transform(fields, lambda x: CASE
              WHEN (CASE WHEN starts_with(trim(x), '"') AND ends_with(trim(x), '"') AND length(trim(x)) >= 2
                         THEN replace(substr(trim(x), 2, length(trim(x)) - 2), '""', '"') ELSE trim(x) END)
-                  IN ('', 'NA', 'null', 'NaN', 'N/A', 'None', '#N/A', '-nan', 'n/a', 'NULL') THEN NULL
+                  IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
+                      '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL
              ELSE (CASE WHEN starts_with(trim(x), '"') AND ends_with(trim(x), '"') AND length(trim(x)) >= 2
                         THEN replace(substr(trim(x), 2, length(trim(x)) - 2), '""', '"') ELSE trim(x) END)
              END) AS vals

@@ -23,7 +23,8 @@ BARS = BarColumns()
 KEY, LINE_NO, LINE = "source_key", "line_no", "line"
 
 # Field texts read as missing values (compared exactly, case as written).
-MISSING_TOKENS = ["NA", "null", "NaN", "N/A", "None", "#N/A", "-nan", "n/a", "NULL"]
+MISSING_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                  "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 # Columns a parsed landing line exposes, as text: the delivered bar columns and a venue.
 SCAN_COLUMNS = FULL_BAR_COLUMNS + ["Venue"]

@@ -7,7 +7,8 @@ from dailybars.sources import landing
 
 NAMES = ["ISIN", "Mnemonic", "Date", "Time", "StartPrice"]
 HEADER = ",".join(NAMES)
-TOKENS = ["NA", "null", "NaN", "N/A", "None", "#N/A", "-nan", "n/a", "NULL"]
+TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+          "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 text = st.text(alphabet='ab ,"x', min_size=0, max_size=6)
 field = st.one_of(text, st.sampled_from(TOKENS))
