@@ -32,11 +32,12 @@ def market_beta(report: DataFrame, cols: BarColumns = BARS, rep: ReportColumns =
     market = moves.groupBy(cols.date).agg(F.avg("r").alias("m"))
     figures = moves.join(market, cols.date).groupBy(cols.isin).agg(
         F.count("*").alias("n_days"), F.stddev_samp("r").alias("volatility"), F.covar_samp("r", "m").alias("together"),
-        F.var_samp("m").alias("market"), F.corr("r", "m").alias("correlation"),
+        F.var_samp("m").alias("market"),
         (F.min("m") < F.max("m")).alias("market_varies"), (F.min("r") < F.max("r")).alias("varies"))
+    correlation = F.try_divide(F.col("together"), F.col("volatility") * F.sqrt("market"))
     return figures.select(
         cols.isin, "n_days", "volatility", F.when(F.col("market_varies"), F.try_divide("together", "market")).alias("beta"),
-        F.when(F.col("market_varies") & F.col("varies"), F.col("correlation")).alias("correlation"))
+        F.when(F.col("market_varies") & F.col("varies"), correlation).alias("correlation"))
 
 
 def _correlations(x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:

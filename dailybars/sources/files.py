@@ -157,10 +157,10 @@ def discover_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
     firsts = (lines.where(F.col("block") == 0).groupBy("file")
               .agg(F.min_by("value", "rid").alias("header")))
     groups = firsts.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    return {r["header"].rstrip("\r"): [_literal_path(f) for f in r["files"]] for r in groups}
+    return {r["header"].rstrip("\r"): [literal_path(f) for f in r["files"]] for r in groups}
 
 
-def _literal_path(uri: str) -> str:
+def literal_path(uri: str) -> str:
     """The path to read for a listed file: its URI decoded, and the characters that globs use escaped."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
