@@ -51,8 +51,8 @@ def next_day_volume_forecast(report: DataFrame, holdout_days: int = 5, cols: Bar
     finding the last date, fitting and predicting do not each recompute the
     report from the bars.
 
-    ``split`` is ``train``, ``holdout`` (next day among the last dates, used
-    to measure accuracy) or ``forecast`` (the next day is not known yet).
+    ``split`` is ``train``, ``holdout`` (next day within the last
+    ``holdout_days`` calendar days, used to measure accuracy) or ``forecast`` (the next day is not known yet).
     """
     feats = materialize(volume_features(report, cols, rep))
     last = feats.agg(F.max(cols.date).alias("d")).first()["d"]
@@ -74,7 +74,7 @@ def next_day_volume_forecast(report: DataFrame, holdout_days: int = 5, cols: Bar
     predicted = model.transform(assembled)
     return predicted.select(
         *out_cols,
-        F.round(F.expm1(F.col("prediction"))).cast("bigint").alias("forecast_next_volume"),
+        F.greatest(F.round(F.expm1(F.col("prediction"))), F.lit(0.0)).cast("bigint").alias("forecast_next_volume"),
         "split",
     )
 

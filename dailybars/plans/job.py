@@ -11,18 +11,21 @@ overwrites its own output.  One writer per ledger is assumed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.columns import LEDGER_DATE_FORMAT, BarColumns, LedgerColumns, ReportColumns
 from dailybars.functions.dates import parse_utc_timestamp
-from dailybars.operators.daily import daily_report
+from dailybars.operators.cleaning import drop_incomplete
+from dailybars.operators.daily import daily_aggregate, daily_report, report_from_daily
+from dailybars.plans.last_prices import StoredPrices, days_between, find_last_prices, store_last_prices, with_last_prices
 from dailybars.plans.ledger import append_ledger, pending_range, read_ledger, validate_ledger
 from dailybars.sinks.writers import DEFAULT_STAMP_FORMAT, check_format, write_by_date, write_stamped
 from dailybars.sources.files import read_dated_bars, read_dated_table
 from dailybars.sources.roots import StorageRoot
+from dailybars.workspace import materialize
 
 LEDGER = LedgerColumns()
 
@@ -38,7 +41,11 @@ class RunPlan:
 
 @dataclass(frozen=True)
 class JobSpec:
-    """A configured report job: locations, first date, column roles, output naming and format."""
+    """A configured report job: locations, first date, column roles, output naming and format.
+
+    With ``carry_prices``, changes are right however long a security did not trade before the run's
+    cutoff: each run keeps every security's last prices for the next one, beside the ledger.
+    """
 
     source: StorageRoot
     target: StorageRoot
@@ -59,6 +66,7 @@ class JobSpec:
     change_basis: str = "open"
     rename_keys: bool = False
     lookback_days: int = 1
+    carry_prices: bool = False
 
 
 @dataclass(frozen=True)
@@ -149,6 +157,13 @@ def run_incremental_job(spark: SparkSession, spec: JobSpec, as_of: dt.date,
     plan = plan_run(spark, ledger, spec.first_date, as_of, spec.lookback_days)
     if not plan.read_dates:
         return RunResult(plan, None)
+    prices_folder, last = spec.target.path(f"{spec.ledger_key}.last-prices"), None
+    if spec.carry_prices:
+        last = find_last_prices(spark, prices_folder, plan.read_dates[0])
+        lookback = dt.timedelta(days=spec.lookback_days)
+        start = (dt.date.fromisoformat(last.through) + dt.timedelta(days=1) if last
+                 else dt.date.fromisoformat(spec.first_date) - lookback).isoformat()
+        plan = replace(plan, read_dates=days_between(min(start, plan.read_dates[0]), plan.read_dates[-1]))
     if spec.source_format == "csv":
         header = list(spec.source_header) if spec.source_header else None
         bars = read_dated_bars(spark, spec.source.uri, plan.read_dates, header, spec.bar_columns,
@@ -157,9 +172,19 @@ def run_incremental_job(spark: SparkSession, spec: JobSpec, as_of: dt.date,
     else:
         bars = read_dated_table(spark, spec.source.uri, plan.read_dates, spec.bar_columns,
                                 spec.source_format)
-    report = daily_report(bars, plan.cutoff, spec.bar_columns, spec.report_columns,
-                          change_basis=spec.change_basis, rename_keys=spec.rename_keys)
-    return RunResult(plan, publish_report(spark, report, spec, plan, run_ts))
+    if not spec.carry_prices:
+        report = daily_report(bars, plan.cutoff, spec.bar_columns, spec.report_columns,
+                              change_basis=spec.change_basis, rename_keys=spec.rename_keys)
+        return RunResult(plan, publish_report(spark, report, spec, plan, run_ts))
+    daily = daily_aggregate(drop_incomplete(bars, spec.bar_columns), spec.bar_columns)
+    daily = materialize(with_last_prices(daily, prices_folder, last, spec.bar_columns))
+    report = report_from_daily(daily, plan.cutoff, spec.bar_columns, spec.report_columns, spec.change_basis,
+                               rename_keys=spec.rename_keys)
+    key = publish_report(spark, report, spec, plan, run_ts)
+    through = dt.date.fromisoformat(plan.read_dates[-1]) - lookback  # the next run reads the days after it again
+    store_last_prices(daily, prices_folder, StoredPrices(run_ts.strftime("%Y%m%d%H%M%S"), plan.cutoff, through.isoformat()),
+                      spec.bar_columns)
+    return RunResult(plan, key)
 
 
 def spec_from_config(config: dict) -> JobSpec:
@@ -194,4 +219,5 @@ def spec_from_config(config: dict) -> JobSpec:
         output_layout=tgt.get("layout", "stamped"),
         change_basis=tgt.get("change_basis", "open"),
         rename_keys=tgt.get("rename_keys", False),
+        carry_prices=tgt.get("carry_prices", False),
     )

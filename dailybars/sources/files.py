@@ -20,7 +20,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dailybars.columns import BarColumns
 from dailybars.errors import SourceRootError
-from dailybars.sources.landing import MISSING_TOKENS, typed_price, typed_volume
+from dailybars.sources.landing import HEADER_BROADCAST_BYTES, MISSING_TOKENS, typed_price, typed_volume
+from dailybars.workspace import materialize
 
 BARS = BarColumns()
 
@@ -56,6 +57,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(hpath))
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob. For a few files, such as markers; data files are listed by :func:`list_by_prefix`."""
+    hpath, fs = _file_system(spark, pattern)
+    return [f.getPath().toString() for f in fs.globStatus(hpath) or []]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a single file rather than a folder."""
     hpath, fs = _file_system(spark, path)
@@ -80,15 +87,15 @@ def list_by_prefix(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path, sep: str = ",", encoding: str = "utf-8",
              schema: StructType | str | None = None, infer_schema: bool = False,
-             multi_line: bool = False, check_header: bool = True) -> DataFrame:
-    """Read CSV with a header: doubled quotes escape, values are not trimmed.
+             multi_line: bool = False, check_header: bool = True, header: bool = True) -> DataFrame:
+    """Read CSV, by default with a header: doubled quotes escape, values are not trimmed.
 
     Without a schema every column is text, unless ``infer_schema`` is set.
     With a schema and ``check_header``, each file's header must name the
     schema's columns in order, so a reordered file fails instead of
     silently binding values to the wrong columns.
     """
-    reader = (spark.read.option("header", True).option("sep", sep)
+    reader = (spark.read.option("header", header).option("sep", sep)
               .option("recursiveFileLookup", True)
               .option("encoding", ENCODING_ALIASES.get(encoding.lower(), encoding))
               .option("escape", '"').option("multiLine", multi_line))
@@ -142,22 +149,41 @@ def date_glob(root: str, dates: list[str], folder: str = "{date}") -> str:
     return f"{root.rstrip('/')}/" + folder.format(date="{" + ",".join(dates) + "}") + "*"
 
 
-def discover_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
-    """Map each distinct header line to the files that carry it.
+def first_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """``file, header``: the first line of every file that has one.
 
-    The first line of a file is the one with the smallest row id among the
-    rows read from the file's first block; a partial aggregate reduces the
-    scan to one candidate per file and task before the shuffle.  Only the
-    header texts and file paths (metadata) come back to the Spark driver.
+    It is the line with the smallest row id among those of the file's first
+    block; a partial aggregate reduces the scan to one candidate per file
+    and task before the shuffle.
     """
     lines = (spark.read.option("recursiveFileLookup", True).text(pattern)
              .select("value", F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("rid")))
-    firsts = (lines.where(F.col("block") == 0).groupBy("file")
-              .agg(F.min_by("value", "rid").alias("header")))
-    groups = firsts.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    return {r["header"].rstrip("\r"): [literal_path(f) for f in r["files"]] for r in groups}
+    return (lines.where(F.col("block") == 0).groupBy("file")
+            .agg(F.rtrim(F.min_by("value", "rid"), F.lit("\r")).alias("header")))
+
+
+def header_names(header: str, sep: str) -> list[str]:
+    """Column names of a header line."""
+    return [n.strip() for n in next(csv.reader([header.lstrip("\ufeff")], delimiter=sep, skipinitialspace=True), [""])]
+
+
+def _read_mixed(spark: SparkSession, pattern: str, headers: DataFrame, layouts: dict[str, list[str]], columns: list[str],
+                sep: str, encoding: str, multi_line: bool) -> DataFrame:
+    """Text ``columns`` of files with differing headers: each record finds its file's column names by a join."""
+    fields = [f"_{i}" for i in range(max(map(len, layouts.values())))]
+    scan = read_csv(spark, pattern, sep=sep, encoding=encoding, multi_line=multi_line, schema=text_schema(fields), header=False)
+    names = spark.createDataFrame(list(layouts.items()), "header string, names array<string>")
+    by_file = headers.join(F.broadcast(names), "header").select("file", "names")
+    size = headers.agg(F.sum(F.octet_length("file") + 2 * F.octet_length("header") + 64)).first()[0]
+    if size <= HEADER_BROADCAST_BYTES:
+        by_file = F.broadcast(by_file)
+    records = scan.select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("file")).join(by_file, "file")
+    plain = lambda c: F.trim(F.regexp_replace(F.coalesce(c, F.lit("")), '["\ufeff]', ""))
+    is_header = F.transform(F.slice("fields", 1, F.size("names")), plain) == F.transform("names", plain)
+    place = lambda c: F.array_position("names", F.lit(c)).cast("int")
+    return records.where(~is_header).select(*[F.when(place(c) > 0, F.try_element_at("fields", place(c))).alias(c) for c in columns])
 
 
 def literal_path(uri: str) -> str:
@@ -172,34 +198,32 @@ def read_bar_files(spark: SparkSession, pattern: str, header: list[str] | None =
 
     With a declared ``header`` every file must carry it (a differing header
     fails the scan instead of silently shifting values).  Without one, the
-    files are grouped by their header, each group is scanned with its own
-    columns, and the groups are combined by column name.  A report column
-    that no file carries is an error, not a column of nulls.
+    distinct header lines are looked up first, and columns are aligned by
+    name.  A report column that no file carries is an error, not a column
+    of nulls.
     """
+    wanted = columns or cols.source_columns
+    headers = None
     if header is not None:
-        groups = {sep.join(header): [pattern]}
+        layouts = {sep.join(header): header_names(sep.join(header), sep)}
     else:
-        groups = discover_headers(spark, pattern)
-    frames = []
-    for header_text, files in groups.items():
-        names = [n.strip() for n in next(csv.reader([header_text.lstrip("\ufeff")], delimiter=sep, skipinitialspace=True), [""])]
-        # Discovered groups share their exact header text, so binding by position is safe.
-        scan = read_csv(spark, files, sep=sep, encoding=encoding, multi_line=multi_line, schema=text_schema(names),
-                        check_header=header is not None)
-        frames.append(null_tokens(scan))
-    wanted = columns or cols.source_columns
-    if not frames:
+        headers = materialize(first_lines(spark, pattern))
+        layouts = {r["header"]: header_names(r["header"], sep) for r in headers.select("header").distinct().collect()}
+    if not layouts:
         return empty_bars(spark, cols, wanted)
-    combined = frames[0]
-    for f in frames[1:]:
-        combined = combined.unionByName(f, allowMissingColumns=True)
-    absent = [c for c in cols.source_columns if c in wanted and c not in combined.columns]
+    present = {n for names in layouts.values() for n in names}
+    absent = [c for c in cols.source_columns if c in wanted and c not in present]
     if absent:
         raise SourceRootError(f"no file matching {pattern} has the columns {', '.join(absent)}")
-    for c in wanted:
-        if c not in combined.columns:
-            combined = combined.withColumn(c, F.lit(None).cast("string"))
-    return type_bars(combined.select(*wanted), cols)
+    found = [c for c in wanted if c in present]
+    if len(layouts) == 1:
+        names = next(iter(layouts.values()))
+        text = read_csv(spark, pattern, sep=sep, encoding=encoding, multi_line=multi_line, schema=text_schema(names),
+                        check_header=header is not None).select(*found)
+    else:
+        text = _read_mixed(spark, pattern, headers, layouts, found, sep, encoding, multi_line)
+    text = null_tokens(text)
+    return type_bars(text.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in wanted]), cols)
 
 
 def empty_bars(spark: SparkSession, cols: BarColumns = BARS, columns: list[str] | None = None) -> DataFrame:

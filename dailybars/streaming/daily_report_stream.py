@@ -8,18 +8,18 @@ part of the processed-dates ledger.  Each micro-batch:
    the same files again instead of adding rows);
 2. recomputes the daily aggregate of every day the batch touched, reading
    only those days' partitions, and replaces those days in the daily table;
-3. rewrites the report from the earliest touched day on, using each
-   security's last earlier daily row for the change, and replaces those
-   days in the report table.
+3. rewrites the report of the touched days, and of each touched security's
+   next traded day, whose change is measured against a touched one.
 
-Late bars for an old day therefore restate that day and the days after it.
-Only the touched days (bounded by the calendar) reach the Spark driver.
+Late bars for an old day therefore restate that day and the next ones its
+securities traded on; the files of all other days stay as they are.
+Only these days (bounded by the calendar) reach the Spark driver.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -67,12 +67,17 @@ def report_batch(batch: DataFrame, batch_id: int, store: str, cols: BarColumns =
 
     daily_schema = daily.schema
     all_daily = _read(spark, daily_path, daily_schema)
-    first = touched[0]
-    earlier = (all_daily.where(F.col(cols.date) < first)
-               .groupBy(cols.isin).agg(F.max_by(F.struct(*all_daily.columns), F.col(cols.date)).alias("_r"))
+    first, day = touched[0], F.col(cols.date)
+    changed = day_bars.where(F.col(BATCH) == batch_id).select(cols.isin, cols.date).distinct().withColumn("_changed", F.lit(True))
+    before = F.lag("_changed").over(Window.partitionBy(cols.isin).orderBy(cols.date))
+    restated = sorted(r[0] for r in all_daily.where(day >= first).select(cols.isin, cols.date)
+                      .join(changed, [cols.isin, cols.date], "left").withColumn("_before", before)
+                      .where("_changed or _before").select(cols.date).distinct().collect())
+    earlier = (all_daily.where(day < first)
+               .groupBy(cols.isin).agg(F.max_by(F.struct(*all_daily.columns), day).alias("_r"))
                .select("_r.*"))
-    window_rows = all_daily.where(F.col(cols.date) >= first).unionByName(earlier)
-    rows = report_from_daily(window_rows, first, cols, report)
+    window_rows = all_daily.where((day >= first) & (day <= restated[-1])).unionByName(earlier)
+    rows = report_from_daily(window_rows, first, cols, report).where(day.isin(restated))
     _overwrite_partitions(rows, report_path, cols.date)
 
 

@@ -24,3 +24,20 @@ def test_stream_matches_batch_report(spark, scratch):
         start_daily_report_stream(spark, src, all_bars.schema, store, ckpt, files_per_batch=1).awaitTermination()
     expected = daily_report(all_bars.unionByName(late), None)
     assert rows(read_streamed_report(spark, store)) == rows(expected)
+
+
+def test_late_bars_leave_other_days_alone(spark, scratch):
+    import glob
+    # invented bars: A trades daily, B skips a day
+    bar = lambda isin, day, price: (isin, isin, f"2021-04-{day}", "09:00", price, price, price, price, 5)
+    src, store, ckpt = f"{scratch}/landed", f"{scratch}/store", f"{scratch}/ckpt"
+    on_time = bars_df(spark, [bar("A", d, float(d)) for d in range(12, 18)] + [bar("B", d, float(d)) for d in (12, 13, 15, 16)])
+    late = bars_df(spark, [bar("B", 13, 99.0), bar("C", 13, 1.0)])
+    files = lambda: {f for f in glob.glob(f"{store}/report/*/*.parquet")}
+    for landed in (on_time, late):
+        before = files()
+        landed.write.mode("append").parquet(src)
+        start_daily_report_stream(spark, src, on_time.schema, store, ckpt).awaitTermination()
+    kept = {f.split("Date=")[1][:10] for f in before & files()}
+    assert kept == {f"2021-04-{d}" for d in (12, 14, 16, 17)}
+    assert rows(read_streamed_report(spark, store)) == rows(daily_report(on_time.unionByName(late), None))

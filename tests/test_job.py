@@ -149,6 +149,45 @@ def test_incremental_runs_equal_one_backfill(spark, scratch):
     assert sorted(incremental) == sorted(backfill) and len(backfill) == 4
 
 
+def test_carried_prices_equal_one_backfill(spark, scratch):
+    """Daily runs over a weekend give the changes of one run over all days."""
+    import dataclasses
+    from dailybars.sinks.writers import write_table
+    from tests.test_storage import HEADER, write_text
+    # invented bars: one security trades every weekday, one on the first and last day only
+    days = ["2021-04-15", "2021-04-16", "2021-04-19", "2021-04-20", "2021-04-21"]
+    for i, d in enumerate(days):
+        lines = [f"A,A,{d},09:00,{10 + i},1,1,1,5"] + ([f"B,B,{d},09:00,{20 + i},1,1,1,5"] if i in (0, 4) else [])
+        write_text(f"{scratch}/src/{d}/bars.csv", "\n".join([HEADER, *lines, ""]))
+    spec = dataclasses.replace(make_spec(scratch, "2021-04-15"), carry_prices=True)
+    results = [run_incremental_job(spark, spec, dt.date(2021, 4, d), dt.datetime(2021, 4, d, 18)) for d in range(15, 22)]
+    assert results[-1].plan.read_dates == ["2021-04-20", "2021-04-21"]  # no more than without carried prices
+    changes = {(r.ISIN, r.Date): r["change_prev_closing_%"] for x in results if x.report_key
+               for r in spark.read.parquet(spec.target.path(x.report_key)).collect()}
+    once = dataclasses.replace(make_spec(scratch, "2021-04-15"), target=StorageRoot(f"{scratch}/once"))
+    whole = run_incremental_job(spark, once, dt.date(2021, 4, 21), RUN)
+    expected = {(r.ISIN, r.Date): r["change_prev_closing_%"] for r in spark.read.parquet(once.target.path(whole.report_key)).collect()}
+    assert changes == expected and expected["B", "2021-04-21"] == 20.0
+    # the option is switched on late: without a stored set the run reads all days, and reports from the cutoff on
+    late = dataclasses.replace(spec, target=StorageRoot(f"{scratch}/late"))
+    kept = read_ledger(spark, once.target.path(once.ledger_key)).where("source_date < '2021-04-21'")
+    write_table(kept, late.target.path(late.ledger_key), "csv")
+    last = run_incremental_job(spark, late, dt.date(2021, 4, 21), dt.datetime(2021, 4, 21, 19))
+    rows = {(r.ISIN, r.Date): r["change_prev_closing_%"] for r in spark.read.parquet(late.target.path(last.report_key)).collect()}
+    assert rows == {k: v for k, v in expected.items() if k[1] == "2021-04-21"}
+
+
+def test_prices_found_anew_replace_stored_ones(spark, scratch):
+    from dailybars.plans.last_prices import StoredPrices, find_last_prices
+    from dailybars.sinks.markers import create_marker
+    first, second, again = (StoredPrices(*x) for x in (("1", "2021-04-01", "2021-04-05"), ("2", "2021-04-07", "2021-04-09"), ("3", "2021-04-08", "2021-04-12")))
+    for s in (first, second, again):
+        create_marker(spark, f"{scratch}/{s.name}", "")
+    assert find_last_prices(spark, scratch, "2021-04-13") == again
+    assert find_last_prices(spark, scratch, "2021-04-12") == first  # the third run started within the days of the second set
+    assert find_last_prices(spark, scratch, "2021-04-05") is None
+
+
 def test_report_for_run_reads_landed_pending_objects_only(spark):
     from dailybars.plans.job import RunPlan, report_for_run
     utc = dt.timezone.utc
