@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,14 @@ from dailybars.workspace import new_run_dir
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-#: Slots of the filter that :func:`split_by_slots` broadcasts; its size never exceeds this many integers.
-FILTER_SLOTS = 1 << 20
+#: Most slots of a :class:`KeyFilter`, one bit each: what it broadcasts never exceeds 64 MB.
+MAX_SLOTS = 1 << 29
+
+#: Slots for each expected key, so that about 3% of the other keys pass until ``MAX_SLOTS`` is reached.
+SLOTS_PER_KEY = 32
+
+#: Bits that one row of a filter holds: those of a bitmap of ``bitmap_construct_agg``.
+ROW_BITS = 1 << 15
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -35,22 +42,46 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def slot_of(*columns: Column) -> Column:
-    """The filter slot of a key."""
-    return F.pmod(F.xxhash64(*columns), F.lit(FILTER_SLOTS)).cast("int")
+@dataclass(frozen=True)
+class KeyFilter:
+    """A bitmap of hashed keys: ``bits`` has the columns ``__row`` and ``__bits``, one row for each ``ROW_BITS`` slots."""
+
+    slots: int
+    bits: DataFrame
+
+    def split(self, df: DataFrame, key: list[Column]) -> tuple[DataFrame, DataFrame]:
+        """``df`` parted into rows whose key may be in the filter and rows whose key surely is not, without a shuffle.
+
+        The first part may hold rows whose key only shares a slot with a wanted key; a join or a
+        grouping by the key itself settles those.
+        """
+        slot = _slot_of(key, self.slots)
+        at = slot % ROW_BITS
+        byte = F.conv(F.hex(F.substring("__bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        marked = (df.withColumn("__row", F.floor(slot / ROW_BITS).cast("int")).join(F.broadcast(self.bits), "__row", "left")
+                  .withColumn("__held", F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))))
+        return marked.where("__held").select(_names(df)), marked.where("not __held").select(_names(df))
+
+
+def _names(df: DataFrame) -> list[Column]:
+    return [F.col(f"`{name}`") for name in df.columns]
+
+
+def _slot_of(key: list[Column], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int")
 
 
-def split_by_slots(df: DataFrame, key: list[Column], slots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``df`` parted into rows whose key falls in one of ``slots`` and the rest, without a shuffle.
+def key_filter(df: DataFrame, key: list[Column], expected: int, repeated: bool = False) -> KeyFilter:
+    """A filter of the keys of ``df``, sized for ``expected`` rows; with ``repeated``, of keys that several rows may share.
 
-    ``slots`` has one int column ``slot`` of distinct values of :func:`slot_of`, so at most
-    ``FILTER_SLOTS`` integers are broadcast, whatever the size of the data. The first part may hold
-    rows whose key only shares a slot with a wanted key; a join on the key itself settles those.
+    Equal slots collapse before each shuffle, and slots rather than bitmaps are moved.
     """
-    marked = df.withColumn("__slot", slot_of(*key))
-    wanted = F.broadcast(slots.select(F.col("slot").alias("__slot")))
-    return (marked.join(wanted, "__slot", "left_semi").select(df.columns),
-            marked.join(wanted, "__slot", "left_anti").select(df.columns))
+    slots = min(max(1 << 20, 1 << (SLOTS_PER_KEY * expected).bit_length()), MAX_SLOTS)
+    taken = df.select(_slot_of(key, slots).alias("slot")).groupBy("slot").count()
+    if repeated:
+        taken = taken.where("count > 1")
+    rows = taken.select(F.floor(F.col("slot") / ROW_BITS).cast("int").alias("__row"), (F.col("slot") % ROW_BITS).cast("long").alias("bit"))
+    return KeyFilter(slots, stored(rows.repartition("__row").groupBy("__row").agg(F.bitmap_construct_agg("bit").alias("__bits")), "key-filter"))
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

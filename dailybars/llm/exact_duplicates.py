@@ -2,7 +2,7 @@
 
 Each level looks only at rows that the cheaper level before could not tell apart. Whole texts are
 hashed for the survivors alone, and text is never shuffled to find them: a level hands the next
-one a filter of fixed size.
+one a filter of bounded size.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.common import slot_of, split_by_slots, stored
+from dailybars.llm.common import key_filter, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -28,17 +28,12 @@ def _levels(text: str) -> tuple[list[Column], list[Column]]:
     return [length], [length, F.xxhash64(normalised(F.substring(F.col(text), 1, PREFIX_CHARS)))]
 
 
-def _shared(df: DataFrame, key: list[Column]) -> DataFrame:
-    """The slots into which more than one row of ``df`` falls."""
-    return df.select(slot_of(*key).alias("slot")).groupBy("slot").count().where("count > 1").select("slot")
-
-
 def split_candidates(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
     """``docs`` parted into rows that may have an equal text elsewhere, and rows that surely have none."""
     by_length, by_prefix = _levels(text)
-    same_length, alone = split_by_slots(docs, by_length, _shared(docs, by_length))
-    slots = stored(_shared(same_length, by_prefix), "shared-prefixes")
-    same_prefix, alone_too = split_by_slots(same_length, by_prefix, slots)
+    rows = docs.count()
+    same_length, alone = key_filter(docs, by_length, rows, repeated=True).split(docs, by_length)
+    same_prefix, alone_too = key_filter(same_length, by_prefix, rows, repeated=True).split(same_length, by_prefix)
     return same_prefix, alone.unionByName(alone_too)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dailybars.llm.common import LOWER_BYTES, free_memory, hash_spans, slot_of, split_by_slots, stored, text_slices, word_spans
+from dailybars.llm.common import LOWER_BYTES, free_memory, hash_spans, key_filter, stored, text_slices, word_spans
 from dailybars.llm.components import connected_components
 
 #: Equal signatures that every match has beyond those of segments that are alike in unrelated texts.
@@ -240,8 +240,8 @@ def _cluster(docs: DataFrame, words: int, similarity: float, key: str, text: str
 
     # texts of active documents only, one for each set: smaller to move than their n-grams
     doc_of = active.select("set_id", F.coalesce("first_doc", F.lit(NO_KEY)).alias("doc"))
-    near, _ = split_by_slots(rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_KEY))), [F.col("doc_id")],
-                             doc_of.select(slot_of(F.col("doc")).alias("slot")).distinct())
+    wanted = key_filter(doc_of, [F.col("doc")], doc_of.count())
+    near, _ = wanted.split(rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_KEY))), [F.col("doc_id")])
     texts = near.join(opened.join(doc_of, "set_id"), F.col("doc_id") == F.col("doc")).select("set_id", "group", "part", "member", "text")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -282,7 +282,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.
     whole_key = F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY))
     clustered = stored(_cluster(docs, words, similarity, key, text).where("stays is not null")
                        .select(F.coalesce("doc_id", F.lit(NO_KEY)).alias("__key"), F.col("set_id").alias("__set"), "stays").distinct(), "near-copies")
-    maybe, rest = split_by_slots(docs, [whole_key], clustered.select(slot_of(F.col("__key")).alias("slot")).distinct())
+    maybe, rest = key_filter(clustered, [F.col("__key")], clustered.count()).split(docs, [whole_key])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, wordless = TaskContext.get().partitionId() << 32, 0
