@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailybars.llm.common import key_filter
+
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -34,8 +36,9 @@ def record_headers(pages: DataFrame, revisit_from: int = 0, key: str = "page_id"
     """
     body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
     rows = pages.select(F.col(key).alias("page_id"), F.regexp_replace(F.col(url), r"[\x00-\x1f\x7f]", " ").alias("url"),
-                        body.alias("payload")).withColumn("sha256", F.sha2("payload", 256))
-    first = (rows.where(F.octet_length("payload") >= revisit_from).groupBy("sha256")
+                        body.alias("payload")).withColumns({
+        "sha256": F.sha2("payload", 256), "sha1": base32_sha1(F.col("payload")), "size": F.octet_length("payload")})
+    first = (rows.where(F.col("size") >= revisit_from).groupBy("sha256")
              .agg(F.min("page_id").alias("first_id"), F.count("*").alias("uses")).where("uses > 1").drop("uses"))
     rows = rows.join(first, "sha256", "left")
     again = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
@@ -46,11 +49,11 @@ def record_headers(pages: DataFrame, revisit_from: int = 0, key: str = "page_id"
         F.concat(F.lit("WARC-Record-ID: "), record_id(F.col("page_id"))),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_sha1(F.col("payload"))),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.concat(F.lit("WARC-Refers-To: "), F.when(again, record_id(F.col("first_id")))),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit("Content-Type: text/html"),
-        F.concat(F.lit("Content-Length: "), F.when(again, F.lit(0)).otherwise(F.octet_length("payload")).cast("string")),
+        F.concat(F.lit("Content-Length: "), F.when(again, F.lit(0)).otherwise(F.col("size")).cast("string")),
         F.lit("\r\n"),
     ]
     return rows.select("page_id", F.when(again, "revisit").otherwise("response").alias("record_type"), "sha256",
@@ -60,12 +63,16 @@ def record_headers(pages: DataFrame, revisit_from: int = 0, key: str = "page_id"
 def write_archive(records: DataFrame, path: str) -> None:
     """Store ``records`` (from :func:`record_headers`) under ``path``, each distinct payload once.
 
-    Copies collapse before the shuffle. Payloads sharing an address must be equal: the writer compares
-    the least and the greatest of each group and fails on a difference.
+    Payloads that no other record has are written where they are. The others are grouped by address,
+    copies collapsing before the shuffle. Payloads sharing an address must be equal: the writer compares
+    a second hash within each group and fails on a difference.
     """
-    same = F.when(F.min("payload") == F.max("payload"), F.min("payload")).otherwise(
+    payloads = records.select("sha256", "payload")
+    shared, single = key_filter(payloads, [F.col("sha256")], records.count(), repeated=True).split(payloads, [F.col("sha256")])
+    second = F.xxhash64("payload")
+    same = F.when(F.min(second) == F.max(second), F.min("payload")).otherwise(
         F.raise_error(F.lit("different payloads share one digest")))
-    records.groupBy("sha256").agg(same.alias("payload")).write.parquet(f"{path}/payloads")
+    single.unionByName(shared.groupBy("sha256").agg(same.alias("payload"))).write.parquet(f"{path}/payloads")
     records.select("page_id", "record_type", "sha256", "header").write.parquet(f"{path}/records")
 
 
