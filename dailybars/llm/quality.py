@@ -9,7 +9,7 @@ the nearest vote with their cosine as weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.llm.common import GRAM, bounded_sample, byte_grams, text_slices, word_spans
+from dailybars.llm.common import GRAM, bounded_sample, byte_grams, stored, text_slices, word_spans
 
 
 def _kinds() -> np.ndarray:
@@ -34,13 +34,22 @@ KINDS = _kinds()
 PAIRS = int(KINDS.max() + 1) ** 2
 TERMS = PAIRS + 2
 
-#: Bits of an n-gram's slot; the slots follow the layout terms.
+#: Bits of an n-gram's slot, by which its weight is found.
 SLOT_BITS = 17
 
+#: Numbers that stand for a text's n-grams. Each slot adds to one of them or takes from it, which keeps
+#: the products of two texts nearly as they were, however many n-grams the texts have.
+SKETCH = 2048
+SKETCH_PLACES = np.random.default_rng(11).integers(0, SKETCH, 1 << SLOT_BITS)
+SKETCH_SIGNS = np.random.default_rng(12).choice([-1.0, 1.0], 1 << SLOT_BITS)
+
+#: Texts handled at once: very short ones make many rows.
+ROWS = 1024
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Term weights and axes that make a vector, the labelled vectors, their labels and the share of label 1."""
+    """Weights of layout terms and slots, axes that make a vector of both, the labelled vectors, their labels and the share of label 1."""
 
     weights: np.ndarray
     axes: np.ndarray
@@ -75,24 +84,34 @@ def gram_counts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return seen & (1 << SLOT_BITS) - 1, counts, np.searchsorted(seen, np.arange(len(starts)) << SLOT_BITS)
 
 
-def _gram_values(slots: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    x = (np.sqrt(counts) * weights[TERMS + slots]).astype(np.float32)
-    return x / max(float(np.linalg.norm(x)), 1e-12)
+def gram_sketches(data: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``SKETCH`` numbers for each text's n-grams: square roots of their counts, times their slots' weights, at unit length."""
+    slots, counts, ends = gram_counts(data, starts)
+    text, values = np.repeat(np.arange(len(starts) - 1), np.diff(ends)), np.sqrt(counts) * weights[slots]
+    length = np.sqrt(np.bincount(text, values * values, len(starts) - 1))
+    values *= SKETCH_SIGNS[slots] / np.maximum(length, 1e-12)[text]
+    return np.bincount(text * SKETCH + SKETCH_PLACES[slots], values, (len(starts) - 1) * SKETCH).reshape(-1, SKETCH).astype(np.float32)
 
 
-def _axes(layout: np.ndarray, grams: list[tuple[np.ndarray, np.ndarray]], size: int, passes: int = 5) -> np.ndarray:
-    """The first right singular vectors of the texts' terms, by subspace iteration: the n-gram part stays sparse."""
-    axes = np.random.default_rng(3).standard_normal((TERMS + (1 << SLOT_BITS), size + 16)).astype(np.float32)
+def _axes(terms: np.ndarray, size: int, passes: int = 5) -> np.ndarray:
+    """The first right singular vectors of ``terms``, by subspace iteration."""
+    axes = np.random.default_rng(3).standard_normal((terms.shape[1], size + 16)).astype(np.float32)
     for _ in range(passes):
-        left, _ = np.linalg.qr(layout @ axes[:TERMS] + np.stack([x @ axes[TERMS + slots] for slots, x in grams]))
-        axes = np.zeros((len(axes), left.shape[1]), np.float32)
-        axes[:TERMS] = layout.T @ left
-        for (slots, x), row in zip(grams, left, strict=True):
-            axes[TERMS + slots] += x[:, None] * row
+        left, _ = np.linalg.qr(terms @ axes)
+        axes = terms.T @ left
     values, turn = np.linalg.eigh(axes.T @ axes)
     return np.ascontiguousarray((axes @ (turn / np.sqrt(np.maximum(values, 1e-9))))[:, ::-1][:, :size])
 
 
+def _row_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of up to ``ROWS`` texts, with their bytes and row starts."""
+    for batch, data, starts in text_slices(batches):
+        for first in range(0, batch.num_rows, ROWS):
+            part = batch.slice(first, ROWS)
+            own = starts[first:first + part.num_rows + 1]
+            yield part, data[own[0]:own[-1]], own - own[0]
+
+
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Square roots of the terms' shares, times their weights, at unit length."""
     total = counts.sum(axis=1, keepdims=True)
@@ -104,33 +123,44 @@ def train_quality(labelled: DataFrame, label: str = "quality", max_docs: int = 6
                   key: str = "doc_id") -> QualityModel:
     """Learn from the ``text`` and 0/1 ``label`` of at most about ``max_docs`` rows; null labels are left out.
 
-    The sample's term counts (about 1,400 numbers a text, and two for each of its n-grams) pass through the
-    driver, so ``max_docs`` bounds them.
+    About 3,400 numbers for each sampled text pass through the driver, so ``max_docs`` bounds its memory,
+    however long the texts are.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(key, "text", F.col(label).cast("int").alias("label"))
+    sample = stored(bounded_sample(rows, key, max_docs), "labelled-texts")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, starts in text_slices(batches):
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << SLOT_BITS, np.int64)
+        for _, data, starts in _row_blocks(batches):
+            held += np.bincount(gram_counts(data, starts)[0], minlength=len(held))
+        yield pa.record_batch({"slot": pa.array(np.flatnonzero(held)), "texts": pa.array(held[held > 0])})
+
+    held = sample.mapInArrow(holders, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
+    in_texts = np.zeros(1 << SLOT_BITS)
+    in_texts[held.column("slot").to_numpy()] = held.column("texts").to_numpy()
+    slot_weights = _rarity(in_texts, sample.count())
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, starts in _row_blocks(batches):
             counts = np.minimum(term_counts(data, starts), 0xFFFFFFFF).astype(np.uint32)
-            slots, n, ends = gram_counts(data, starts)
-            grams = [np.stack([slots[a:b], n[a:b]]).astype(np.uint32).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.record_batch({"label": batch.column("label"), "counts": pa.array([c.tobytes() for c in counts], pa.binary()),
-                                   "grams": pa.array(grams, pa.binary())})
+                                   "sketch": pa.array([x.tobytes() for x in gram_sketches(data, starts, slot_weights)], pa.binary())})
 
-    table = bounded_sample(rows, key, max_docs).mapInArrow(count, "label int, counts binary, grams binary").toArrow()
+    table = sample.mapInArrow(describe, "label int, counts binary, sketch binary").toArrow()
     if not table.num_rows:
-        return QualityModel(np.ones(TERMS + (1 << SLOT_BITS), np.float32), np.zeros((TERMS + (1 << SLOT_BITS), 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, TERMS).astype(np.float32)
+        return QualityModel(np.ones(TERMS + (1 << SLOT_BITS)), np.zeros((TERMS + SKETCH, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), 0.5)
+    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, TERMS)
     labels = table.column("label").to_numpy().astype(np.float32)
-    grams = [np.frombuffer(g.as_py(), np.uint32).reshape(2, -1).astype(np.int32) for g in table.column("grams")]
-    held = np.zeros(1 << SLOT_BITS, np.int64)
-    for slots, _ in grams:
-        held[slots] += 1
-    weights = (np.log((len(counts) + 1) / (np.concatenate([(counts > 0).sum(axis=0), held]) + 1)) + 1).astype(np.float32)
-    layout, grams = _weighted(counts, weights[:TERMS]), [(slots, _gram_values(slots, n, weights)) for slots, n in grams]
-    axes = _axes(layout, grams, size)
-    x = layout @ axes[:TERMS] + np.stack([x @ axes[TERMS + slots] for slots, x in grams])
-    return QualityModel(weights, axes, _unit(x), labels, float(labels.mean()))
+    layout_weights = _rarity((counts > 0).sum(axis=0), len(counts))
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.float32).reshape(-1, SKETCH)
+    terms = np.hstack([_weighted(counts, layout_weights), sketches])
+    axes = _axes(terms, size)
+    return QualityModel(np.concatenate([layout_weights, slot_weights]), axes, _unit(terms @ axes), labels, float(labels.mean()))
+
+
+def _rarity(texts: np.ndarray, total: int) -> np.ndarray:
+    """Weights of terms by the number of texts that hold them."""
+    return np.log((total + 1) / (texts + 1)) + 1
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -158,16 +188,9 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, ke
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch, data, starts in text_slices(batches):
-            scores = np.empty(batch.num_rows)
-            for first in range(0, batch.num_rows, 1024):  # very short texts make many rows
-                last = min(first + 1024, batch.num_rows)
-                part, begins = data[starts[first]:starts[last]], starts[first:last + 1] - starts[first]
-                x = _weighted(term_counts(part, begins), model.weights[:TERMS]) @ model.axes[:TERMS]
-                slots, n, ends = gram_counts(part, begins)
-                for row, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                    x[row] += _gram_values(slots[a:b], n[a:b], model.weights) @ model.axes[TERMS + slots[a:b]]
-                scores[first:last] = vote(_unit(x), model, neighbours)
+        for batch, data, starts in _row_blocks(batches):
+            x = np.hstack([_weighted(term_counts(data, starts), model.weights[:TERMS]), gram_sketches(data, starts, model.weights[TERMS:])])
+            scores = vote(_unit(x @ model.axes), model, neighbours)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(np.clip(scores, 0, 1))})
 
     return (docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
