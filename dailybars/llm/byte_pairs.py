@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from dailybars.llm.common import gather_ragged, read_shared, write_shared
+from dailybars.llm.common import gather_ragged, read_shared, store_settings, write_shared
 from dailybars.workspace import new_run_dir
 
 #: The split pattern that goes with the byte-level rank files.
@@ -57,7 +57,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     file per block, named by its content and its place in the data: a task that runs again writes the same
     file or a new one, and blocks of equal content stay apart.
     """
-    path = new_run_dir(docs.sparkSession, "pieces")
+    path, settings = new_run_dir(docs.sparkSession, "pieces"), store_settings(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((ranks, pattern))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
             content = b"".join([len(keys).to_bytes(8, "little"), numbers.tobytes(), _planes(rank[flat])])
             own = f"{task} {next(closed)} ".encode()
             block = int.from_bytes(hashlib.sha256(own + content + "\0".join(places).encode()).digest()[:8], "little", signed=True)
-            write_shared(f"{path}/{block}.positions", content)
+            write_shared(f"{path}/{block}.positions", content, settings)
             pieces, step = np.array(list(places) or [""], dtype=object)[order if len(places) else [0]], 50_000
             for first in range(0, len(pieces), step):
                 part = pieces[first:first + step]
@@ -143,7 +143,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
         begins, lengths = np.empty(len(place), np.int64), np.empty(len(place), np.int64)
         begins[place], lengths[place] = np.cumsum(sizes) - sizes, sizes
 
-        content = read_shared(f"{path}/{block}.positions")
+        content = read_shared(f"{path}/{block}.positions", settings)
         rows = int.from_bytes(content[:8], "little")
         known, keys, counts = np.frombuffer(content, "<i8", 3 * rows, 8).reshape(3, rows)
         flat = _numbers(content[8 + 24 * rows:], int(counts.sum()))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.workspace import new_run_dir
@@ -180,29 +180,49 @@ def byte_grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return code
 
 
-def shared_file_system(path: str):
-    """The Arrow file system of a shared folder and the path within it, for files that tasks write and read."""
+def store_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's S3A settings, per-bucket ones included, which tasks need to open shared files in such a store."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix("fs.s3a."))
+
+
+def shared_file_system(path: str, settings: dict[str, str]):
+    """The Arrow file system of a shared folder and the path within it, for files that tasks write and read.
+
+    ``settings`` come from :func:`store_settings`. Without keys, the machine's own credentials count.
+    """
     from pyarrow import fs
 
+    scheme, _, rest = path.partition("://")
+    if scheme in ("s3a", "s3"):
+        of = lambda name: settings.get(f"bucket.{rest.partition('/')[0]}.{name}") or settings.get(name) or None
+        protocol, _, host = (of("endpoint") or "").rpartition("://")
+        options = {"access_key": of("access.key"), "secret_key": of("secret.key"), "session_token": of("session.token"),
+                   "region": of("endpoint.region"), "endpoint_override": host or None,
+                   "scheme": protocol or ("http" if of("connection.ssl.enabled") == "false" else "https"),
+                   "force_virtual_addressing": bool(host) and of("path.style.access") != "true"}
+        return fs.S3FileSystem(**{name: value for name, value in options.items() if value is not None}), rest
     if path.startswith("file:"):
         path = "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path)
 
 
-def write_shared(path: str, content: bytes) -> None:
+def write_shared(path: str, content: bytes, settings: dict[str, str]) -> None:
     """Write a file whole or not at all: a task that is run twice leaves one complete copy."""
     import uuid
 
-    system, path = shared_file_system(path)
-    system.create_dir(path.rpartition("/")[0], recursive=True)
-    with system.open_output_stream(part := f"{path}.{uuid.uuid4().hex}") as out:
+    system, path = shared_file_system(path, settings)
+    whole = system.type_name == "s3"  # such a store shows a file only once it is complete
+    if not whole:
+        system.create_dir(path.rpartition("/")[0], recursive=True)
+    with system.open_output_stream(part := path if whole else f"{path}.{uuid.uuid4().hex}") as out:
         out.write(content)
-    system.move(part, path)
+    if not whole:
+        system.move(part, path)
 
 
-def read_shared(path: str) -> bytes:
+def read_shared(path: str, settings: dict[str, str]) -> bytes:
     """The bytes of a file in a shared folder."""
-    system, path = shared_file_system(path)
+    system, path = shared_file_system(path, settings)
     with system.open_input_stream(path) as source:
         return source.read()
 

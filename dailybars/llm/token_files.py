@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailybars.llm.common import LOWER_BYTES, gather_ragged, hash_spans, read_shared, row_runs, stored, text_slices, write_shared
+from dailybars.llm.common import LOWER_BYTES, gather_ragged, hash_spans, read_shared, row_runs, store_settings, stored, text_slices, write_shared
 from dailybars.llm.wavelet import WaveletMatrix
 
 #: Bytes of text after which a task closes a shard and starts the next; one text may be longer.
@@ -96,7 +96,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     keys first, and rows that repeat a key in the order of their texts. Null texts are empty. Columns
     of the result: ``shard, path, docs, tokens, start`` (tokens in the shards before).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared, settings = docs.sparkSession.sparkContext.broadcast(tokenizer_json), store_settings(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(shared.value)
@@ -113,7 +113,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
             known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
             extra = {"lengths": counts + 1, "keys": batch.column("doc_id").fill_null(0).to_numpy(), "known": known}
             name = f"{part:08d}-{number:06d}"
-            write_shared(f"{path}/{name}.tokens", WaveletMatrix.build(tokens, bits).to_bytes(extra))
+            write_shared(f"{path}/{name}.tokens", WaveletMatrix.build(tokens, bits).to_bytes(extra), settings)
             number += 1
             held.clear()
             return pa.record_batch({"shard": [name], "path": [f"{path}/{name}.tokens"], "docs": [len(counts)], "tokens": [len(tokens)]})
@@ -145,11 +145,12 @@ def _spread(shards: DataFrame) -> DataFrame:
 
 def read_token_files(shards: DataFrame) -> DataFrame:
     """Every document of the shards: ``doc_id, start`` (ids of all documents before it) and its ``ids`` (little-endian, 32 bits)."""
+    settings = store_settings(shards.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                matrix, extra = WaveletMatrix.from_bytes(read_shared(row["path"]))
+                matrix, extra = WaveletMatrix.from_bytes(read_shared(row["path"], settings))
                 tokens, ends = matrix.tokens(), np.cumsum(extra["lengths"])
                 keys = pa.array(extra["keys"], mask=extra["known"] == 0)
                 for first in range(0, len(ends), 2000):
@@ -167,11 +168,12 @@ def read_token_files(shards: DataFrame) -> DataFrame:
 
 def find_token(shards: DataFrame, token: int) -> DataFrame:
     """Every occurrence of ``token``: ``doc_id, position`` (in the document), found by select without decoding the files."""
+    settings = store_settings(shards.sparkSession)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                matrix, extra = WaveletMatrix.from_bytes(read_shared(path))
+                matrix, extra = WaveletMatrix.from_bytes(read_shared(path, settings))
                 at, ends = matrix.occurrences(token), np.cumsum(extra["lengths"])
                 doc = np.searchsorted(ends, at, side="right")
                 yield pa.record_batch({"doc_id": pa.array(extra["keys"][doc], mask=extra["known"][doc] == 0),
