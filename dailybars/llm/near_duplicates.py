@@ -7,7 +7,8 @@ groups are opened and compared set by set. No matching pair is lost.
 The matrix's tokens are signatures of segments. Two sets with Jaccard similarity t or more differ in at
 most ``(1 - t) / (1 + t) * (|A| + |B|)`` n-grams. Cutting the range of n-gram hashes into a few more
 segments than that leaves some segments equal, and their signatures are equal tokens. A segment holds
-several n-grams, so a passage that thousands of texts share makes no common tokens. Below a similarity of
+several n-grams, so a passage that thousands of texts share makes no common tokens. Segments without n-grams
+are alike in unrelated texts, so they make no tokens either, and a set needs as many fewer. Below a similarity of
 ``LEAST_FOR_SEGMENTS`` too few segments would be equal. There, and at 1, the tokens are a set's first n-grams in
 the order of their hashes: so many that two matching sets share at least one.
 """
@@ -82,25 +83,46 @@ def ngram_sets(data: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.
 
 
 def signatures(ngrams: np.ndarray, similarity: float) -> np.ndarray:
-    """The tokens of a set: one per segment, for its own size class and the next. The low byte names the class.
+    """One signature per segment of a set, for its own size class and the next. The low byte names the class.
 
-    Without segments the tokens are n-grams, and the low byte is 0.
+    Without segments the signatures are n-grams, and the low byte is 0.
     """
+    return np.concatenate([found for found, _, _ in _signatures_by_class(ngrams, similarity)])
+
+
+def set_tokens(ngrams: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a set, and beside each how many of its class the set shares with every match, at least.
+
+    These are its signatures without those of segments that hold no n-gram. A match can share no more of these
+    than the set has, which lowers the number. Where nothing would be left, the set keeps them all: two such
+    sets share them, and any other match shares a token with n-grams.
+    """
+    tokens, needs = [], []
+    for found, filled, equal in _signatures_by_class(ngrams, similarity):
+        need = equal - int(np.count_nonzero(~filled))
+        tokens.append(found[filled] if need > 0 else found)
+        needs.append(np.full(len(tokens[-1]), max(need, 1), np.int32))
+    return np.concatenate(tokens), np.concatenate(needs)
+
+
+def _signatures_by_class(ngrams: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each size class a set is compared in: signatures, which of them hold n-grams, and how many are equal in every match."""
     if not uses_segments(similarity):
         first = ngrams[:len(ngrams) - math.ceil(similarity * len(ngrams) - 1e-9) + 1]
-        return np.unique((first * np.uint64(0xC2B2AE3D27D4EB4F)) & ~np.uint64(255)).view(np.int64)
-    level, out = int(size_class(np.array([len(ngrams)]), similarity)[0]), []
+        found = np.unique((first * np.uint64(0xC2B2AE3D27D4EB4F)) & ~np.uint64(255)).view(np.int64)
+        yield found, np.ones(len(found), bool), 1
+        return
+    level = int(size_class(np.array([len(ngrams)]), similarity)[0])
     mixed = ngrams * np.uint64(0xC2B2AE3D27D4EB4F)
     total = np.concatenate([[np.uint64(0)], np.cumsum(mixed ^ (mixed >> np.uint64(31)), dtype=np.uint64)])
     for scheme in (level, level + 1):
-        count, _ = segments_of(scheme, similarity)
+        count, equal = segments_of(scheme, similarity)
         bounds = (np.arange(1, count) * (2.0 ** 64 / count)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(ngrams, bounds), [len(ngrams)]])
         label = (np.arange(count, dtype=np.uint64) + np.uint64(scheme << 32)) * np.uint64(0xD6E8FEB86659FD93)
         token = (total[cuts[1:]] - total[cuts[:-1]]) ^ label
         token = (token ^ (token >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-        out.append((token ^ (token >> np.uint64(29))) & ~np.uint64(255) | np.uint64(scheme))
-    return np.concatenate(out).view(np.int64)
+        yield ((token ^ (token >> np.uint64(29))) & ~np.uint64(255) | np.uint64(scheme)).view(np.int64), np.diff(cuts) > 0, equal
 
 
 def _set_id(ngrams: np.ndarray) -> int:
@@ -179,24 +201,23 @@ def _cluster(docs: DataFrame, words: int, similarity: float, key: str, text: str
         seen: set[int] = set()  # copies of a text within a task send their tokens once
         for _, data, starts in text_slices(batches):
             full = {_set_id(s): s for s in ngram_sets(data, starts, words) if len(s)}
-            tokens = {i: signatures(s, similarity) for i, s in full.items() if i not in seen}
+            tokens = {i: set_tokens(s, similarity) for i, s in full.items() if i not in seen}
             seen.update(tokens)
             if tokens:
-                sizes = [len(t) for t in tokens.values()]
+                sizes = [len(t) for t, _ in tokens.values()]
                 yield pa.record_batch({"set_id": np.repeat(np.fromiter(tokens, np.int64, len(tokens)), sizes),
-                                       "token": np.concatenate(list(tokens.values()))})
+                                       "token": np.concatenate([t for t, _ in tokens.values()]),
+                                       "needed": np.concatenate([n for _, n in tokens.values()])})
 
     sizes = stored(rows.mapInArrow(measure, "doc_id long, n_shingles long, set_id long"), "set-sizes")
 
     # tokens that more than one set has
     holders = Window.partitionBy("token")
-    shared = stored(rows.select("text").mapInArrow(tokenise, "set_id long, token long")
+    shared = stored(rows.select("text").mapInArrow(tokenise, "set_id long, token long, needed int")
                     .withColumn("anchor", F.min("set_id").over(holders)).withColumn("top", F.max("set_id").over(holders))
                     .where("anchor != top").drop("top").distinct(), "shared-tokens")
     level = F.col("token").bitwiseAND(255)
-    levels = min(int(math.log(1 << 40) / -math.log(similarity)) + 2, 256) if uses_segments(similarity) else 0
-    needed = F.element_at(F.array(*[F.lit(segments_of(i, similarity)[1]) for i in range(levels)]), F.col("level").cast("int") + 1) if levels else F.lit(1)
-    active = (shared.groupBy("set_id", level.alias("level")).agg(F.min("anchor").alias("anchor"), F.count("*").alias("n")).where(F.col("n") >= needed)
+    active = (shared.groupBy("set_id", level.alias("level"), "needed").agg(F.min("anchor").alias("anchor"), F.count("*").alias("n")).where("n >= needed")
               .groupBy("set_id").agg(F.min("anchor").alias("anchor")))
 
     # groups: sets in the order of the smallest set they share a token with, cut to a bounded size
@@ -217,17 +238,18 @@ def _cluster(docs: DataFrame, words: int, similarity: float, key: str, text: str
 
     # The matrix, and the groups whose union of tokens holds enough of a set's. Tokens found in many groups
     # are left out and the bound is lowered by their number; sets with too many of them ask with all tokens.
-    placed = stored(shared.join(homes, "set_id").select("token", level.alias("level"), "set_id", "home"), "placed-tokens")
+    placed = stored(shared.join(homes, "set_id").select("token", level.alias("level"), "needed", "set_id", "home"), "placed-tokens")
     matrix = placed.select("token", F.col("home").alias("group")).distinct()
     reach = matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
     asked = placed.join(reach, "token", "left").withColumn("wide", F.coalesce(F.col("groups") > WIDE, F.lit(False)))
-    needs = (asked.groupBy("set_id", "level").agg(F.sum(F.col("wide").cast("int")).alias("wide_tokens"), F.count("*").alias("n"))
-             .where(F.col("n") >= needed)
-             .select("set_id", "level", (needed > F.col("wide_tokens")).alias("narrow"),
-                     F.when(needed > F.col("wide_tokens"), needed - F.col("wide_tokens")).otherwise(needed).alias("need")))
+    needs = (asked.groupBy("set_id", "level", "needed").agg(F.sum(F.col("wide").cast("int")).alias("wide_tokens"), F.count("*").alias("n"))
+             .where("n >= needed")
+             .select("set_id", "level", F.expr("needed > wide_tokens").alias("narrow"),
+                     F.expr("if(needed > wide_tokens, needed - wide_tokens, needed)").alias("need")))
     asking = (asked.where("groups > 1").join(needs, ["set_id", "level"]).where("not (narrow and wide)")
               .select("token", "set_id", "level", "home", "need"))
-    visits = stored(asking.join(matrix, "token").where("group != home").groupBy("set_id", "group", "level", "need")
+    # of two matching sets in different groups, the one in the later group asks
+    visits = stored(asking.join(matrix, "token").where("group < home").groupBy("set_id", "group", "level", "need")
                     .agg(F.count("*").alias("n")).where("n >= need").select("set_id", "group").distinct()
                     .join(active.select("set_id", "size"), "set_id"), "visits")
 

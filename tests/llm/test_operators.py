@@ -80,6 +80,20 @@ def test_matching_sets_share_enough_signatures(similarity):
             assert any(n >= near_duplicates.segments_of(i, similarity)[1] for i, n in enumerate(levels) if n)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_only_like_sets_share_tokens(similarity):
+    rng = np.random.default_rng(5)
+    for size in (1, 2, 7, 40, 300, 3000):
+        for _ in range(20):
+            base, unlike = (np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)) for _ in range(2))
+            near = np.unique(np.concatenate([base[int(size * (1 - similarity) / 2):], unlike[:int(size * (1 - similarity) / 4)]]))
+            (tokens, needs), (other, _), (far, _) = (near_duplicates.set_tokens(s, similarity) for s in (base, near, unlike))
+            assert not len(np.intersect1d(tokens, far))
+            if len(np.intersect1d(base, near)) / len(np.union1d(base, near)) >= similarity:
+                need, shared = dict(zip(tokens & 255, needs)), np.bincount(np.intersect1d(tokens, other) & 255, minlength=256)
+                assert any(shared[level] >= n for level, n in need.items())
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
