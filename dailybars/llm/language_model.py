@@ -183,10 +183,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.nd
         yield joined()
 
 
-def train_network(encoded: DataFrame, vocabulary: Vocabulary, hidden: int = 16, rounds: int = 2, one_in: int = 8) -> np.ndarray:
-    """A network that has learned from every ``one_in``-th text of ``encoded``, chosen by hash, over ``rounds`` parts.
+def train_network(encoded: DataFrame, vocabulary: Vocabulary, hidden: int = 16, rounds: int = 2) -> np.ndarray:
+    """A network that has learned once from every text of ``encoded`` that is to be learned from.
 
-    What it learns from is a fixed share of the texts, so it grows with them. A copy of the network counts by its tokens.
+    The texts are dealt over ``rounds`` parts by hash. A copy of the network counts by its tokens.
     """
     context = encoded.sparkSession.sparkContext
     shape = Shape(vocabulary.words, hidden)
@@ -214,7 +214,7 @@ def train_network(encoded: DataFrame, vocabulary: Vocabulary, hidden: int = 16,
                 yield pa.record_batch({"part": pa.array(np.arange(len(parts)), pa.int32()), "pool": pa.array(np.full(len(parts), pool), pa.int32()),
                                        "tokens": np.full(len(parts), tokens), "numbers": pa.array(parts, pa.binary())})
 
-        texts = encoded.where(F.col("learn") & (F.pmod(F.xxhash64("row"), F.lit(one_in * rounds)) == turn)).select("ids", "n_tokens")
+        texts = encoded.where(F.col("learn") & (F.pmod(F.xxhash64("row"), F.lit(rounds)) == turn)).select("ids", "n_tokens")
         # in two steps, so that no group holds the copies of all tasks
         found = (texts.mapInArrow(learn, schema).groupBy("part", "pool").applyInArrow(mean, schema)
                  .groupBy("part").applyInArrow(mean, schema).toArrow().sort_by("part"))

@@ -199,7 +199,7 @@ class Learner:
         """One pass over texts laid end to end, each closed by ``end``, in lanes side by side; the mean loss of a token."""
         lanes = int(np.clip(len(ids) // 4096, 1, 128))
         length = len(ids) // lanes
-        grid = ids[:lanes * length].reshape(lanes, length).T  # what is left over is shorter than a lane
+        grid = ids[:lanes * length].reshape(lanes, length).T
         before = np.vstack([np.full((1, lanes), end, grid.dtype), grid[:-1]])
         state, total = np.zeros((lanes, self.shape.hidden), np.float32), 0.0
         for t in range(0, length, steps):
@@ -213,4 +213,6 @@ class Learner:
             for c, weights, bias in words:
                 self._move("to_word", weights, c)
                 self._move("word_bias", bias, c)
-        return total / max(1, lanes * length)
+        if lanes * length < len(ids):  # fewer tokens than lanes are left over
+            total += self.learn(ids[lanes * length:], end) * (len(ids) - lanes * length)
+        return total / max(1, len(ids))

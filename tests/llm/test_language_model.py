@@ -63,6 +63,15 @@ def test_texts_scored_together_score_as_alone(network):
     np.testing.assert_allclose(together, alone, rtol=1e-4)
 
 
+def test_every_text_is_learned_from(spark):
+    vocabulary = language_model.Vocabulary.build(np.arange(5, dtype=np.uint64) << np.uint64(60), np.array([9, 8, 7, 6, 5]), 5, 35, 5)
+    start = start_network(Shape(vocabulary.words), vocabulary.shares)
+    ids = np.array([1, 2, 3, 4, 0], np.uint16).tobytes()  # invented text: four words and an end
+    for row in range(4):
+        one = spark.createDataFrame([(row, True, bytearray(ids), 5)], "row long, learn boolean, ids binary, n_tokens long")
+        assert not np.array_equal(language_model.train_network(one, vocabulary), start)
+
+
 def test_likelihoods(spark):
     # invented texts: two "languages" whose words follow each other, then odd rows
     random = np.random.default_rng(8)
