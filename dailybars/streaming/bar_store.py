@@ -6,6 +6,9 @@ rewrites at most ``FILE_ROWS`` rows a day. Readers take the latest complete list
 one and none in part, whatever is being written. A batch that comes again finds its list and changes nothing;
 a table therefore belongs to one stream and its checkpoint.
 
+New rows for a day that still fits one file are written alone first and then joined to the open file by one task,
+so late bars do not send the rows already stored through a shuffle.
+
 Files that no list names any more stay until the store's owner removes them, since someone may still be
 reading them.
 """
@@ -13,8 +16,9 @@ reading them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,6 +31,9 @@ BARS = BarColumns()
 
 FILE_ROWS = 1_000_000
 
+#: Days whose new rows are joined to their open file at the same time.
+JOINED_AT_ONCE = 16
+
 LIST = "day string, file string, n_rows long, batch long"
 
 #: Partition column of the stored files; the bars keep their own date.
@@ -69,6 +76,12 @@ def read_bar_store(spark: SparkSession, store: str, schema: StructType) -> DataF
     return _read(spark, schema, [r["file"] for r in stored_files(spark, store).select("file").collect()])
 
 
+def _files_under(spark: SparkSession, folder: str, schema: StructType, day: Column) -> DataFrame:
+    """``day, file, n_rows`` of the files just written under a folder."""
+    rows = spark.read.schema(StructType(schema.fields)).option("recursiveFileLookup", True).parquet(folder)
+    return rows.select(day.alias("day"), F.col("_metadata.file_path").alias("file")).groupBy("day", "file").agg(F.count("*").alias("n_rows"))
+
+
 def store_batch(batch: DataFrame, batch_id: int, store: str, cols: BarColumns = BARS, file_rows: int = FILE_ROWS) -> None:
     """Add a batch's rows to the table, once; repeated rows stay repeated and no value changes."""
     spark = batch.sparkSession
@@ -77,20 +90,29 @@ def store_batch(batch: DataFrame, batch_id: int, store: str, cols: BarColumns =
         return
     current = stored_files(spark, store)
     day = F.coalesce(F.col(cols.date).cast("string"), F.lit(""))
-    touched = batch.groupBy(day.alias("day")).agg(F.count("*").alias("added"))
-    reopened = current.where(F.col("n_rows") < file_rows).join(touched, "day", "left_semi")
-    rows = batch.unionByName(_read(spark, batch.schema, [r["file"] for r in reopened.select("file").collect()]))
+    opened = current.where(F.col("n_rows") < file_rows).groupBy("day").agg(F.collect_list("file").alias("files"), F.sum("n_rows").alias("kept"))
+    touched = batch.groupBy(day.alias("day")).agg(F.count("*").alias("added")).join(opened, "day", "left").collect()
     # each part of a day is one file; parts are dealt by hash, so a little over FILE_ROWS on average fills nearly all
-    totals = (touched.join(reopened.groupBy("day").agg(F.sum("n_rows").alias("kept")), "day", "left")
-              .select(F.col("day").alias(DAY), F.greatest(F.floor((F.col("added") + F.coalesce("kept", F.lit(0))) / (file_rows * 1.05)), F.lit(1)).alias("parts")))
-    spread = (rows.withColumn(DAY, day).join(totals, DAY)
-              .withColumn("part", F.pmod(F.xxhash64(*batch.columns), F.col("parts"))))
+    parts = {r["day"]: max(int((r["added"] + (r["kept"] or 0)) / (file_rows * 1.05)), 1) for r in touched}
+    reopened = {r["day"]: r["files"] for r in touched if r["files"]}
+    # where all fits one file, the new rows alone are shuffled and then joined to the open file
+    joined = {d: files for d, files in reopened.items() if parts[d] == 1}
+    rows = batch.unionByName(_read(spark, batch.schema, [f for d, files in reopened.items() if d not in joined for f in files]))
+    deal = F.broadcast(spark.createDataFrame(list(parts.items()), f"{DAY} string, parts long"))
+    spread = rows.withColumn(DAY, day).join(deal, DAY).withColumn("part", F.pmod(F.xxhash64(*batch.columns), F.col("parts")))
     attempt = f"{store}/files/{batch_id}-{uuid.uuid4().hex}"
     spread.repartition(DAY, "part").drop("part", "parts").write.partitionBy(DAY).parquet(attempt)
-    written = (spark.read.schema(StructType(batch.schema.fields)).parquet(attempt)
-               .select(F.coalesce(F.col(cols.date).cast("string"), F.lit("")).alias("day"), F.col("_metadata.file_path").alias("file"))
-               .groupBy("day", "file").agg(F.count("*").alias("n_rows")).withColumn("batch", F.lit(batch_id).cast("long")))
-    kept = current.join(reopened.select("file"), "file", "left_anti").select("day", "file", "n_rows", "batch")
+    written = _files_under(spark, attempt, batch.schema, day)
+    if joined:
+        fresh = written.where(F.col("day").isin(list(joined))).select("day", "file").collect()
+        for r in fresh:
+            joined[r["day"]] = [*joined[r["day"]], r["file"]]
+        with ThreadPoolExecutor(JOINED_AT_ONCE) as pool:  # one small task a day
+            list(pool.map(lambda job: _read(spark, batch.schema, job[1]).coalesce(1).write.parquet(f"{attempt}-joined/{job[0]}"),
+                          enumerate(joined.values())))
+        written = written.where(~F.col("day").isin(list(joined))).unionByName(_files_under(spark, f"{attempt}-joined", batch.schema, day))
+    written = written.withColumn("batch", F.lit(batch_id).cast("long"))
+    kept = current.where(~F.col("file").isin([f for files in reopened.values() for f in files])).select("day", "file", "n_rows", "batch")
     listed = f"{store}/file-lists/{batch_id}-{uuid.uuid4().hex}"
     kept.unionByName(written).coalesce(1).write.parquet(listed)
     if not create_marker(spark, f"{store}/lists/{number + 1}", f"{batch_id} {listed}"):

@@ -24,3 +24,16 @@ def test_batches_add_up_and_files_stay_few(spark, scratch):
         files.setdefault(row.day, []).append(row.n_rows)
     for day, sizes in files.items():
         assert len(sizes) <= -(-sum(sizes) // 40), (day, sizes)
+
+
+def test_late_bars_are_dealt_out_alone(spark, scratch, monkeypatch):
+    kind, moved = type(spark.range(1)), []
+    plain = kind.repartition
+    monkeypatch.setattr(kind, "repartition", lambda df, *by: moved.append(df.count()) or plain(df, *by))
+    # invented bars: a day, and three that come late
+    for batch, n in enumerate((50, 3)):
+        df = spark.createDataFrame([("a", "2025-02-03", i) for i in range(n)], SCHEMA)
+        store_batch(df, batch, f"{scratch}/store")
+    assert moved == [50, 3]
+    assert read_bar_store(spark, f"{scratch}/store", df.schema).count() == 53
+    assert [r["n_rows"] for r in stored_files(spark, f"{scratch}/store").collect()] == [53]
