@@ -6,8 +6,9 @@ part of the processed-dates ledger.  Each micro-batch:
 1. appends its complete bars to a bar table partitioned by day and batch
    (overwriting exactly that batch's partitions, so a replayed batch writes
    the same files again instead of adding rows);
-2. recomputes the daily aggregate of every day the batch touched, reading
-   only those days' partitions, and replaces those days in the daily table;
+2. stores the batch's own daily figures beside the bars, and replaces each
+   touched day in the daily table by the combined figures of all its batches,
+   so a few late bars do not cause a day's bars to be read again;
 3. rewrites the report of the touched days, and of each touched security's
    next traded day, whose change is measured against a touched one.
 
@@ -18,7 +19,8 @@ Only these days (bounded by the calendar) reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,9 @@ from pyspark.sql.types import StructType
 
 from dailybars.columns import BarColumns, ReportColumns
 from dailybars.operators.cleaning import drop_incomplete
-from dailybars.operators.daily import daily_aggregate, report_from_daily
+from dailybars.operators.daily import combine_daily, daily_aggregate, report_from_daily
+from dailybars.sinks.markers import create_marker, read_marker
+from dailybars.sources.files import path_exists
 
 BARS = BarColumns()
 REPORT = ReportColumns()
@@ -44,41 +48,57 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _add_missing_figures(spark: SparkSession, store: str, batch_id: int, schema: StructType, cols: BarColumns) -> None:
+    """Give the batches of a store that holds only bars so far their daily figures, once."""
+    marker = f"{store}/daily_by_batch_complete"
+    if read_marker(spark, marker) is not None:
+        return
+    if path_exists(spark, f"{store}/bars"):
+        bars = _read(spark, f"{store}/bars", schema)
+        for earlier in sorted(r[0] for r in bars.where(F.col(BATCH) != batch_id).select(BATCH).distinct().collect()):
+            _store_figures(bars.where(F.col(BATCH) == earlier), earlier, store, cols)
+    create_marker(spark, marker, "every batch has its figures")
+
+
+def _store_figures(bars: DataFrame, batch_id: int, store: str, cols: BarColumns) -> StructType:
+    """Write a batch's own daily figures, by day and batch; returns their schema."""
+    figures = daily_aggregate(bars.drop(BATCH), cols).withColumn(BATCH, F.lit(batch_id))
+    _overwrite_partitions(figures.repartition(cols.date), f"{store}/daily_by_batch", cols.date, BATCH)
+    return figures.schema
+
+
 def report_batch(batch: DataFrame, batch_id: int, store: str, cols: BarColumns = BARS,
                  report: ReportColumns = REPORT) -> None:
     """Fold one micro-batch of landed bars into the bar, daily and report tables under ``store``."""
     spark = batch.sparkSession
-    # One micro-batch (bounded by the files per trigger) is read once for both uses below.
-    complete = drop_incomplete(batch, cols).withColumn(BATCH, F.lit(batch_id)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = sorted(r[0] for r in complete.select(cols.date).distinct().collect())
-        if not touched:
-            return
-        bars_path, daily_path, report_path = f"{store}/bars", f"{store}/daily", f"{store}/report"
-        _overwrite_partitions(complete, bars_path, cols.date, BATCH)
-        bars_schema = complete.schema
-    finally:
-        complete.unpersist()
-
-    day_bars = _read(spark, bars_path, bars_schema).where(F.col(cols.date).isin(touched))
-    daily = daily_aggregate(day_bars.drop(BATCH), cols)
-    _overwrite_partitions(daily, daily_path, cols.date)
-
-    daily_schema = daily.schema
-    all_daily = _read(spark, daily_path, daily_schema)
-    first, day = touched[0], F.col(cols.date)
-    changed = day_bars.where(F.col(BATCH) == batch_id).select(cols.isin, cols.date).distinct().withColumn("_changed", F.lit(True))
+    complete = drop_incomplete(batch, cols).withColumn(BATCH, F.lit(batch_id))
+    _add_missing_figures(spark, store, batch_id, complete.schema, cols)
+    with ThreadPoolExecutor(2) as pool:  # a batch of few files leaves cores free for both
+        bars = pool.submit(_overwrite_partitions, complete, f"{store}/bars", cols.date, BATCH)
+        schema = pool.submit(_store_figures, complete, batch_id, store, cols).result()
+        bars.result()
+    figures = _read(spark, f"{store}/daily_by_batch", schema)
+    touched = sorted(r[0] for r in figures.where(F.col(BATCH) == batch_id).select(cols.date).distinct().collect())
+    if not touched:
+        return
+
+    daily_path, report_path, day = f"{store}/daily", f"{store}/report", F.col(cols.date)
+    daily = combine_daily(figures.where(day.isin(touched)), cols)
+    _overwrite_partitions(daily.repartition(cols.date), daily_path, cols.date)
+
+    all_daily = _read(spark, daily_path, daily.schema)
+    first = touched[0]
+    changed = figures.where(day.isin(touched) & (F.col(BATCH) == batch_id)).select(cols.isin, cols.date, F.lit(True).alias("_changed"))
     before = F.lag("_changed").over(Window.partitionBy(cols.isin).orderBy(cols.date))
     restated = sorted(r[0] for r in all_daily.where(day >= first).select(cols.isin, cols.date)
                       .join(changed, [cols.isin, cols.date], "left").withColumn("_before", before)
                       .where("_changed or _before").select(cols.date).distinct().collect())
     earlier = (all_daily.where(day < first)
-               .groupBy(cols.isin).agg(F.max_by(F.struct(*all_daily.columns), day).alias("_r"))
-               .select("_r.*"))
-    window_rows = all_daily.where((day >= first) & (day <= restated[-1])).unionByName(earlier)
+               .groupBy(cols.isin).agg(F.max(F.struct(cols.date, "open")).alias("_r"))
+               .select(cols.isin, "_r.*"))
+    window_rows = all_daily.where((day >= first) & (day <= restated[-1])).unionByName(earlier, allowMissingColumns=True)
     rows = report_from_daily(window_rows, first, cols, report).where(day.isin(restated))
-    _overwrite_partitions(rows, report_path, cols.date)
+    _overwrite_partitions(rows.repartition(cols.date), report_path, cols.date)
 
 
 def read_streamed_report(spark: SparkSession, store: str, cols: BarColumns = BARS,

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from dailybars.operators.cleaning import drop_incomplete
 from dailybars.operators.daily import daily_report
+from dailybars.streaming import daily_report_stream as stream
 from dailybars.streaming.daily_report_stream import read_streamed_report, start_daily_report_stream
 from tests.bars_fixture import EDGE_BARS, GOLDEN_BARS, bars_df
 
@@ -41,3 +43,33 @@ def test_late_bars_leave_other_days_alone(spark, scratch):
     kept = {f.split("Date=")[1][:10] for f in before & files()}
     assert kept == {f"2021-04-{d}" for d in (12, 14, 16, 17)}
     assert rows(read_streamed_report(spark, store)) == rows(daily_report(on_time.unionByName(late), None))
+
+
+def test_only_new_bars_are_aggregated(spark, scratch, monkeypatch):
+    aggregated, plain = [], stream.daily_aggregate
+    monkeypatch.setattr(stream, "daily_aggregate", lambda bars, *a: aggregated.append(bars.count()) or plain(bars, *a))
+    late = bars_df(spark, [("AT0000A0E9W5", "SANT", "2021-04-17", "09:00", 19.0, 19.0, 18.0, 20.0, 5)])
+    on_time = bars_df(spark, GOLDEN_BARS)
+    for number, batch in enumerate((on_time, late)):
+        stream.report_batch(batch, number, scratch)
+    stream.report_batch(late, 1, scratch)  # delivered again
+    assert aggregated == [len(GOLDEN_BARS), 1, 1]
+    assert rows(read_streamed_report(spark, scratch)) == rows(daily_report(on_time.unionByName(late), None))
+
+
+def test_store_that_holds_only_bars(spark, scratch):
+    on_time = bars_df(spark, GOLDEN_BARS)
+    late = bars_df(spark, [("AT0000A0E9W5", "SANT", "2021-04-15", "09:00", 19.0, 19.0, 18.0, 20.0, 5)])
+    for number, earlier in enumerate((on_time.where("Date <= '2021-04-17'"), on_time.where("Date > '2021-04-17'"))):
+        drop_incomplete(earlier).withColumn("batch", F.lit(number)).write.mode("append").partitionBy("Date", "batch").parquet(f"{scratch}/bars")
+        stream.daily_aggregate(earlier).write.mode("append").partitionBy("Date").parquet(f"{scratch}/daily")
+    stream.report_batch(late, 2, scratch)
+    expected = [r for r in rows(daily_report(on_time.unionByName(late), None)) if r[1] <= "2021-04-16"]
+    assert rows(read_streamed_report(spark, scratch)) == expected
+
+
+def test_first_batch_without_complete_bars(spark, scratch):
+    bars = bars_df(spark, GOLDEN_BARS)
+    stream.report_batch(bars.limit(0), 0, scratch)
+    stream.report_batch(bars, 1, scratch)
+    assert rows(read_streamed_report(spark, scratch)) == rows(daily_report(bars, None))
