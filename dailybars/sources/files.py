@@ -153,15 +153,23 @@ def first_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``file, header``: the first line of every file that has one.
 
     It is the line with the smallest row id among those of the file's first
-    block; a partial aggregate reduces the scan to one candidate per file
-    and task before the shuffle.
+    block.  All lines are read, so a hash stands for each of them: Spark then
+    keeps one pair of numbers per file and task, and need not sort the lines.
+    The few texts behind the hashes are read from one file each.
     """
-    lines = (spark.read.option("recursiveFileLookup", True).text(pattern)
-             .select("value", F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("rid")))
-    return (lines.where(F.col("block") == 0).groupBy("file")
-            .agg(F.rtrim(F.min_by("value", "rid"), F.lit("\r")).alias("header")))
+    def lines(path) -> DataFrame:
+        text = spark.read.option("recursiveFileLookup", True).text(path)
+        return text.where(F.col("_metadata.file_block_start") == 0).select(
+            "value", F.xxhash64("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+
+    first = materialize(lines(pattern).withColumn("rid", F.monotonically_increasing_id())
+                        .groupBy("file").agg(F.min_by("line", "rid").alias("line")))
+    example = {r["line"]: r["file"] for r in first.groupBy("line").agg(F.min("file").alias("file")).collect()}
+    if not example:
+        return spark.createDataFrame([], "file string, header string")
+    texts = (lines([literal_path(f) for f in example.values()]).where(F.col("line").isin(list(example)))
+             .select("line", F.rtrim("value", F.lit("\r")).alias("header")).dropDuplicates(["line"]).collect())
+    return first.join(F.broadcast(spark.createDataFrame(texts, "line long, header string")), "line").select("file", "header")
 
 
 def header_names(header: str, sep: str) -> list[str]:
@@ -207,7 +215,7 @@ def read_bar_files(spark: SparkSession, pattern: str, header: list[str] | None =
     if header is not None:
         layouts = {sep.join(header): header_names(sep.join(header), sep)}
     else:
-        headers = materialize(first_lines(spark, pattern))
+        headers = first_lines(spark, pattern)
         layouts = {r["header"]: header_names(r["header"], sep) for r in headers.select("header").distinct().collect()}
     if not layouts:
         return empty_bars(spark, cols, wanted)

@@ -10,6 +10,7 @@ from dailybars.errors import SourceRootError, WrongFormatError
 from dailybars.sinks import writers
 from dailybars.sources import files
 from tests.bars_fixture import GOLDEN_BARS
+from tests.test_plans import plan_text
 
 HEADER = "ISIN,Mnemonic,Date,Time,StartPrice,EndPrice,MinPrice,MaxPrice,TradedVolume"
 
@@ -190,3 +191,16 @@ def test_csv_round_trip_keeps_special_doubles(spark, scratch):
     path = writers.guarded_write(df, f"{scratch}/special.csv", "csv")
     back = {r[0]: r[1] for r in files.read_csv(spark, path, schema=df.schema).collect()}
     assert back["A"] == float("inf") and back["B"] == float("-inf") and back["C"] != back["C"] and back["D"] is None
+
+
+def test_header_lookup_does_not_sort_lines(spark, scratch, monkeypatch):
+    write_text(f"{scratch}/2021-04-16/a b.csv", HEADER + "\r\nX1,M,2021-04-16,09:00,1.5,2,1,3,10\r\n")
+    write_text(f"{scratch}/2021-04-16/b.csv", HEADER + "\nX2,M,2021-04-16,09:01,1.5,2,1,3,20\n")
+    write_text(f"{scratch}/2021-04-16/c.csv", "ISIN,Date\nX3,2021-04-16\n")
+    write_text(f"{scratch}/2021-04-16/d.csv", "")
+    plans, materialize = [], files.materialize
+    monkeypatch.setattr(files, "materialize", lambda df: plans.append(plan_text(df, "simple")) or materialize(df))
+    found = {os.path.basename(r["file"]): r["header"] for r in files.first_lines(spark, f"{scratch}/2021-04-16*").collect()}
+    assert found == {"a%20b.csv": HEADER, "b.csv": HEADER, "c.csv": "ISIN,Date"}
+    assert files.read_dated_bars(spark, scratch, ["2021-04-16"]).count() == 3
+    assert plans and not any("Sort" in plan for plan in plans)
